@@ -2,6 +2,9 @@
 
 import math
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -9,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardline.schemas import WAREHOUSE_TABLES
 
+# What a large cluster does: joins shuffle, and shuffles keep many partitions.
+AS_AT_SCALE = {"autoBroadcastJoinThreshold": -1, "adaptive.coalescePartitions.enabled": "false"}
+
 
 def local_session(folder: Path, cores: int = 4) -> SparkSession:
     """A session that keeps all its files in ``folder``. Its time zone is deliberately not UTC."""
@@ -31,6 +37,32 @@ def data_folder(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
+def lines_of(folder: Path | str) -> list[str]:
+    """The lines of a written folder, with its files in name order."""
+    parts = sorted(Path(folder).glob("part-*"))
+    return [line for part in parts for line in part.read_text().splitlines()]
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str | int]) -> Iterator[None]:
+    """Change ``spark.sql.*`` settings for the duration of a block."""
+    before = {name: spark.conf.get(f"spark.sql.{name}") for name in values}
+    for name, value in values.items():
+        spark.conf.set(f"spark.sql.{name}", value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(f"spark.sql.{name}", value)
+
+
 def run_sql(sql: str, folder: str):
     """The result of DuckDB SQL over a warehouse folder, as an Arrow table."""
     with duckdb.connect() as connection:

@@ -11,6 +11,11 @@ def entry(idx: Column, value: Column) -> Column:
     return F.struct(idx.cast("int").alias("idx"), value.cast("double").alias("value"))
 
 
+def collect_entries(idx: Column, value: Column) -> Column:
+    """The aggregate that makes sparse features of a group's rows, skipping null indices."""
+    return F.sort_array(F.collect_list(F.when(idx.isNotNull(), entry(idx, value))))
+
+
 def dot(features: Column, weights: Column) -> Column:
     """The dot product with a dense array. Positions beyond its end weigh 0."""
     return F.aggregate(

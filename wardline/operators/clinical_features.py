@@ -79,12 +79,17 @@ def feature_vectors(tuples: DataFrame) -> tuple[DataFrame, DataFrame]:
     return index_tuples(tuples, index), index
 
 
-def feature_moments(tuples: DataFrame) -> DataFrame:
+def count_patients(tuples: DataFrame) -> int:
+    """How many patients have a feature."""
+    return tuples.select("patient_id").distinct().count()
+
+
+def feature_moments(tuples: DataFrame, patients: int | None = None) -> DataFrame:
     """Each feature's ``mean`` and sample ``deviation`` over all patients, absent entries being 0.
 
     The zeros are never made: they enter as a second group when two groups' moments are pooled.
     """
-    patients = tuples.select("patient_id").distinct().count()
+    patients = patients or count_patients(tuples)
     present = F.count("*").cast("double")
     present_mean = F.avg("feature_value")
     squares = present * (
@@ -101,13 +106,11 @@ def standardize(tuples: DataFrame, moments: DataFrame) -> DataFrame:
     scaler = number_features(moments)
     width = scaler.count()
     scaler = broadcast_if_small(scaler)
-    known = F.when(F.isnotnull("idx"), sparse.entry(F.col("idx"), F.col("feature_value")))
+    indexed = tuples.join(scaler.select(*FEATURE, "idx"), FEATURE, "left")
     dense = vector_to_array(sparse.to_vector(F.col("features"), width))
     z_score = F.zeroifnull(F.try_divide(F.col("value") - F.col("mean"), "deviation"))
     return (
-        tuples.join(scaler.select(*FEATURE, "idx"), FEATURE, "left")
-        .groupBy("patient_id")
-        .agg(F.sort_array(F.collect_list(known)).alias("features"))
+        collect_sparse(indexed, keep_empty=True)
         .select("patient_id", F.posexplode(dense).alias("idx", "value"))
         .join(scaler, "idx")
         .select("patient_id", *FEATURE, z_score.alias("z_score"))

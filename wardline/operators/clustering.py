@@ -25,6 +25,8 @@ CLUSTER_SEED = 6250
 ITERATIONS = 20
 START_WEIGHT = 0.5
 
+_MIXTURE_NOISE = 1e-3
+
 
 def principal_points(tuples: DataFrame, components: int = COMPONENTS) -> tuple[DataFrame, int]:
     """Patients as stored points on their own principal components, and the number of those."""
@@ -82,16 +84,22 @@ def gaussian_mixture(
 
     Spark adds 2e-16 to every density. In ten dimensions that swamps the densities of all outlying
     patients, who would belong to every component equally. Shrinking the points leaves the mixture
-    as it is but lifts the densities by a factor of 1e100, far above that floor.
+    as it is but lifts the densities by a factor of 1e100, far above that floor. Spark also has no
+    floor on variances, so the fit sees the points with a little noise, which keeps a component of
+    identical patients from turning singular.
     """
     deviations = points.agg(Summarizer.std(array_to_vector("point"))).first()[0].toArray()
     if deviations.any():
-        shrink = 1e-100 ** (1 / len(deviations)) / float(deviations.max())
-        vectors = points.withColumn(
-            "features", array_to_vector(F.transform("point", lambda x: x * shrink))
-        )
-        model = GaussianMixture(k=k, maxIter=iterations, seed=seed).fit(vectors)
-        fitted = model.transform(vectors).withColumn("memberships", vector_to_array("probability"))
+        spread = float(deviations.max())
+        shrink = 1e-100 ** (1 / len(deviations)) / spread
+
+        def shrunk(noise: Column | float) -> DataFrame:
+            point = F.transform("point", lambda x: (x + noise) * shrink)
+            return points.withColumn("features", array_to_vector(point))
+
+        estimator = GaussianMixture(k=k, maxIter=iterations, seed=seed)
+        model = estimator.fit(shrunk(F.randn(seed) * _MIXTURE_NOISE * spread))
+        fitted = model.transform(shrunk(0)).withColumn("memberships", vector_to_array("probability"))
     else:
         fitted = points.withColumn("memberships", array_literal([1 / k] * k))
     memberships = F.col("memberships")

@@ -4,8 +4,6 @@ Features stay in long form, one row per patient and code, until ``collect_sparse
 patient's entries. That group is never larger than the vocabulary, however many events it counts.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -97,14 +95,15 @@ def encode_features(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return counts.join(fitted, "event_id").select(*counts.columns, "idx", scaled)
 
 
-def collect_sparse(encoded: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-    """One row per patient with ``features``: their entries that have an ``idx``, in its order."""
-    entries = F.collect_list(sparse.entry(F.col("idx"), F.col("feature_value")))
-    return (
-        encoded.where(F.col("idx").isNotNull())
-        .groupBy(*(keys or _patient_columns(encoded)))
-        .agg(F.sort_array(entries).alias("features"))
-    )
+def collect_sparse(encoded: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One row per patient with ``features``: their entries that have an ``idx``, in its order.
+
+    A patient without such entries is left out, unless ``keep_empty`` is set.
+    """
+    if not keep_empty:
+        encoded = encoded.where(F.isnotnull("idx"))
+    entries = sparse.collect_entries(F.col("idx"), F.col("feature_value"))
+    return encoded.groupBy(*_patient_columns(encoded)).agg(entries.alias("features"))
 
 
 def build_samples(

@@ -62,39 +62,41 @@ def gradient_step(batch: DataFrame, weights: np.ndarray, settings: Sequence[Sett
 
     An empty batch changes nothing.
     """
-    label = F.col("label")
-    entries = batch.withColumn("margins", margins(weights)).select(
-        "label", "margins", F.posexplode_outer("features").alias("position", "entry")
+    label, margin = F.col("label"), F.col("margin")
+    scored = batch.select(
+        "label", "features", F.posexplode(margins(weights)).alias("model", "margin")
+    ).select(
+        "model",
+        "features",
+        (label - sigmoid(margin)).alias("residual"),
+        (predicted_label(sigmoid(margin)) == label).alias("right"),
+        log_loss(margin, label).alias("loss"),
     )
-    once_per_sample = F.zeroifnull("position") == 0
-    each = [F.col("margins")[model] for model in range(len(settings))]
-    sums = {
-        "gradient": [F.sum((label - sigmoid(z)) * F.col("entry.value")) for z in each],
-        "correct": [
-            F.count_if(once_per_sample & (predicted_label(sigmoid(z)) == label)) for z in each
-        ],
-        "loss": [F.sum(F.when(once_per_sample, log_loss(z, label))) for z in each],
-    }
-    totals = (
-        entries.groupBy(F.zeroifnull("entry.idx").alias("idx"))
+    first_entry = F.zeroifnull("position") == 0
+    sums = (
+        scored.select("*", F.posexplode_outer("features").alias("position", "entry"))
+        .groupBy("model", F.zeroifnull("entry.idx").alias("idx"))
         .agg(
-            F.count_if(once_per_sample).alias("samples"),
-            *[F.array(*map(F.zeroifnull, parts)).alias(name) for name, parts in sums.items()],
+            F.zeroifnull(F.sum(F.col("residual") * F.col("entry.value"))).alias("gradient"),
+            F.count_if(first_entry).alias("samples"),
+            F.count_if(first_entry & F.col("right")).alias("correct"),
+            F.sum(F.when(first_entry, F.col("loss")).otherwise(0.0)).alias("loss"),
         )
         .toArrow()
     )
-    gradient, correct, loss = (
-        totals[name].combine_chunks().flatten().to_numpy().reshape(-1, len(settings)).T
-        for name in sums
-    )
-    samples = int(totals["samples"].to_numpy().sum())
-    if samples == 0:
-        return Step(weights, 0, correct.sum(axis=1), np.full(len(settings), np.nan))
 
+    def by_cell(name: str) -> np.ndarray:
+        cells = np.zeros_like(weights)
+        cells[sums["model"].to_numpy(), sums["idx"].to_numpy()] = sums[name].to_numpy()
+        return cells
+
+    samples = int(by_cell("samples")[0].sum())
+    correct = by_cell("correct").sum(axis=1).astype(np.int64)
+    if samples == 0:
+        return Step(weights, 0, correct, np.full(len(settings), np.nan))
     eta, mu = np.array(settings, dtype=float).T[:, :, None]
-    moved = weights.copy()
-    moved[:, totals["idx"].to_numpy()] += eta * gradient / samples
-    return Step(moved * (1 - 2 * eta * mu), samples, correct.sum(axis=1), loss.sum(axis=1) / samples)
+    moved = (weights + eta * by_cell("gradient") / samples) * (1 - 2 * eta * mu)
+    return Step(moved, samples, correct, by_cell("loss").sum(axis=1) / samples)
 
 
 def gradient_pass(

@@ -8,17 +8,19 @@ to one constant per component.
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.stat import Correlation
+import pyarrow as pa
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions import sparse
-from wardline.operators.clinical_features import FEATURE, feature_moments
+from wardline.operators.clinical_features import FEATURE, count_patients, feature_moments
 from wardline.operators.features import collect_sparse
 from wardline.workspace import local_table
 
 COMPONENTS = 10
-# The correlation matrix of this many features takes 512 MiB in each task that adds to it.
+# The correlation matrix of this many features takes 512 MiB.
 MAX_FEATURES = 8192
 
 
@@ -78,17 +80,26 @@ def _reciprocal(deviations: np.ndarray) -> np.ndarray:
     return np.divide(1, deviations, out=np.zeros(len(deviations)), where=deviations > 0)
 
 
-def _correlations(tuples: DataFrame, index: DataFrame, width: int) -> np.ndarray:
-    # Unit variances keep Spark from taking a feature with tiny readings for a constant.
+def _correlations(tuples: DataFrame, moments: pa.Table, patients: int) -> np.ndarray:
+    """The correlation matrix of features that vary, from one pass over sparse vectors."""
+    means, deviations = moments["mean"].to_numpy(), moments["deviation"].to_numpy()
+    # A mean can dwarf its deviation, and cancel away the precision, only if every patient has the
+    # feature. Such a feature is centred, which adds no entries.
+    shifts = np.where(np.abs(means) > deviations * np.sqrt(patients), means, 0.0)
+    index = local_table(
+        tuples.sparkSession,
+        moments.select([*FEATURE, "deviation"]).to_pydict()
+        | {"shift": shifts, "idx": np.arange(len(means))},
+        "kind string, term string, deviation double, shift double, idx int",
+    )
     scaled = tuples.join(F.broadcast(index), FEATURE).withColumn(
-        "feature_value", F.col("feature_value") / F.col("deviation")
+        "feature_value", (F.col("feature_value") - F.col("shift")) / F.col("deviation")
     )
-    vector = sparse.to_vector(F.col("features"), width).alias("vector")
-    vectors = collect_sparse(scaled).select(vector).persist()
-    try:
-        return Correlation.corr(vectors, "vector").first()[0].toArray()
-    finally:
-        vectors.unpersist()
+    vector = sparse.to_vector(F.col("features"), len(means)).alias("vector")
+    vectors = MLUtils.convertVectorColumnsFromML(collect_sparse(scaled).select(vector))
+    products = RowMatrix(vectors, patients, len(means)).computeGramianMatrix().toArray()
+    offsets = (means - shifts) / deviations
+    return (products - patients * np.outer(offsets, offsets)) / (patients - 1)
 
 
 def fit_principal_space(tuples: DataFrame, components: int = COMPONENTS) -> PrincipalSpace:
@@ -96,7 +107,9 @@ def fit_principal_space(tuples: DataFrame, components: int = COMPONENTS) -> Prin
 
     The tuples are read several times, so pass stored ones.
     """
-    moments = feature_moments(tuples).orderBy("term", "kind").limit(MAX_FEATURES + 1).toArrow()
+    patients = count_patients(tuples)
+    ordered = feature_moments(tuples, patients).orderBy("term", "kind")
+    moments = ordered.limit(MAX_FEATURES + 1).toArrow()
     if moments.num_rows > MAX_FEATURES:
         raise ValueError(f"More than {MAX_FEATURES} features; narrow them with candidate lists")
     deviations = moments["deviation"].to_numpy()
@@ -105,13 +118,7 @@ def fit_principal_space(tuples: DataFrame, components: int = COMPONENTS) -> Prin
     components = min(components, moments.num_rows)
     loadings, variances = np.zeros((moments.num_rows, components)), np.zeros(components)
     if len(varying):
-        index = local_table(
-            tuples.sparkSession,
-            moments.take(varying).select([*FEATURE, "deviation"]).to_pydict()
-            | {"idx": np.arange(len(varying))},
-            "kind string, term string, deviation double, idx int",
-        )
-        values, vectors = np.linalg.eigh(_correlations(tuples, index, len(varying)))
+        values, vectors = np.linalg.eigh(_correlations(tuples, moments.take(varying), patients))
         found = min(components, len(varying))
         leading = vectors[:, ::-1][:, :found]
         largest = leading[np.abs(leading).argmax(axis=0), np.arange(found)]

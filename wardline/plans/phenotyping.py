@@ -10,7 +10,7 @@ from wardline.operators import clinical_features, clustering, phenotype
 from wardline.operators.clustering import OnlineKMeans, assign_clusters
 from wardline.operators.pca import COMPONENTS
 from wardline.sources import clinic
-from wardline.sources.delimited import load_csv_as_table
+from wardline.sources.delimited import read_delimited
 from wardline.workspace import concurrently, materialize
 
 EXPORT_FILES = {
@@ -80,16 +80,15 @@ def phenotype_clustering_report(
     clusters: int = clustering.CLUSTERS,
     components: int = COMPONENTS,
     seed: int = clustering.CLUSTER_SEED,
+    multiline: bool = False,
 ) -> DataFrame:
     """Report how well three clusterings agree with the diabetes labels.
 
     ``data_folder`` holds ``diagnoses.csv``, ``lab_results.csv`` and ``medication_orders.csv`` with
     headers, and ``<kind>_candidates.txt`` for ``diagnosis``, ``lab`` and ``medication``.
     """
-    exports = [
-        load_csv_as_table(spark, f"{data_folder}/{name}", f"clinic_{kind}_export", schema)
-        for kind, (name, schema) in zip(clinic.KINDS, EXPORT_FILES.items())
-    ]
+    read = partial(read_delimited, spark, header=True, multiline=multiline, drop_malformed=True)
+    exports = [read(f"{data_folder}/{name}", schema) for name, schema in EXPORT_FILES.items()]
     records = materialize(clinic.load_clinical_tables(*exports).records())
     lists = {kind: f"{data_folder}/{name}" for kind, name in CANDIDATE_FILES.items()}
     candidates = materialize(clinic.read_code_sets(spark, lists))

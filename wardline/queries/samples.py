@@ -11,7 +11,7 @@ from wardline.queries.deliveries import DECIMAL_PATTERN_SQL
 from wardline.sources.svmlight import parse_svmlight, valid_samples
 from wardline.sources.text import write_lines
 from wardline.sources.warehouse import read_table
-from wardline.workspace import concurrently, materialize, scratch_folder
+from wardline.workspace import concurrently, materialize, scratch_folder, spread
 
 SAMPLE_CTES = rf"""
 tokenized AS (
@@ -41,12 +41,16 @@ entries AS (SELECT line_id, idx, value FROM written_pairs SEMI JOIN samples USIN
 _DRAW_SQL = "('0x' || md5(concat_ws(':', seed, stream, line_id))[:13])::BIGINT / 2 ** 52"
 
 
-def samples(spark: SparkSession, folder: str, *sample_sets: str) -> DataFrame:
-    """The valid samples of the named sets, or of all sets."""
+def _parsed_lines(spark: SparkSession, folder: str, *sample_sets: str) -> DataFrame:
     lines = read_table(spark, folder, "sample_lines")
     if sample_sets:
         lines = lines.where(F.col("sample_set").isin(*sample_sets))
-    return valid_samples(parse_svmlight(lines))
+    return parse_svmlight(spread(lines))
+
+
+def samples(spark: SparkSession, folder: str, *sample_sets: str) -> DataFrame:
+    """The valid samples of the named sets, or of all sets."""
+    return valid_samples(_parsed_lines(spark, folder, *sample_sets))
 
 
 PARSE_SVMLIGHT_SAMPLES_SQL = f"""
@@ -66,7 +70,7 @@ def parse_svmlight_samples(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
     """Every sample line as a label and feature lists. Invalid lines also go to a quarantine."""
-    parsed = parse_svmlight(read_table(spark, folder, "sample_lines"))
+    parsed = _parsed_lines(spark, folder)
     parsed = materialize(parsed.withColumn("line_text", F.when(~parsed.valid, parsed.line_text)))
     parsed.where(~F.col("valid")).select("line_id", "sample_set", "line_text").write.parquet(
         f"{output or scratch_folder(spark)}/quarantine", mode="overwrite"
@@ -85,7 +89,7 @@ FROM (SELECT *, 6505 AS seed, 0 AS stream FROM samples)
 def train_test_split(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write each valid line, unchanged, to a training or a testing folder."""
     output = output or scratch_folder(spark)
-    lines = parse_svmlight(read_table(spark, folder, "sample_lines")).where("valid")
+    lines = _parsed_lines(spark, folder).where("valid")
     lines = materialize(
         sampling.train_test_split(lines.select("line_id", "label", "line_text"), "line_id")
     )

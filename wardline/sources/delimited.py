@@ -10,6 +10,19 @@ from pyspark.sql import functions as F
 from wardline import schemas
 from wardline.operators.ordering import sort_evenly
 
+# As the null marker, this keeps a quoted empty string apart from an empty field.
+_NO_SUCH_TEXT = "\0"
+
+
+def _reading_every_column(table: DataFrame) -> DataFrame:
+    """Make the same lines count as malformed whatever a later query selects.
+
+    Spark counts a line's fields only if all columns are read. This filter keeps every row, but
+    needs every column.
+    """
+    fields = [table[f"`{column}`"].cast("string") for column in table.columns]
+    return table.where(F.octet_length(F.concat_ws("", *fields)) >= 0)
+
 
 def read_delimited(
     spark: SparkSession,
@@ -18,15 +31,24 @@ def read_delimited(
     header: bool = False,
     sep: str = ",",
     multiline: bool = False,
+    drop_malformed: bool = False,
 ) -> DataFrame:
-    """A typed scan of a file or folder, by position. Empty and unreadable fields are null.
+    """A typed scan of a file or folder, by position.
 
-    Set ``multiline`` if quoted fields hold line breaks; a file is then read by a single task.
+    Empty fields are null. So are missing and unreadable ones, unless ``drop_malformed`` drops their
+    lines. Set ``multiline`` if quoted fields hold line breaks; a file is then read by one task.
     """
-    # A null marker that never occurs keeps a quoted empty string apart from an empty field.
-    return spark.read.csv(
-        path, schema, sep=sep, header=header, escape='"', nullValue="\0", multiLine=multiline
+    table = spark.read.csv(
+        path,
+        schema,
+        sep=sep,
+        header=header,
+        escape='"',
+        nullValue=_NO_SUCH_TEXT,
+        multiLine=multiline,
+        mode="DROPMALFORMED" if drop_malformed else "PERMISSIVE",
     )
+    return _reading_every_column(table) if drop_malformed else table
 
 
 def write_delimited(
@@ -95,10 +117,7 @@ def load_csv_as_table(
     Columns are named by the header, or by position if ``schema`` is given. Lines with too few or
     too many fields are dropped.
     """
-    table = spark.read.csv(path, schema, header=True, escape='"', mode="DROPMALFORMED")
-    # Spark counts a line's fields only if all columns are read. This filter keeps every row but
-    # needs every column, so the same lines survive whatever a later query selects.
-    every_column = F.concat_ws("", *[table[f"`{column}`"] for column in table.columns])
-    table = table.where(F.octet_length(every_column) >= 0)
+    lines = spark.read.csv(path, schema, header=True, escape='"', mode="DROPMALFORMED")
+    table = _reading_every_column(lines)
     table.createOrReplaceTempView(f"`{name or default_view_name(path)}`")
     return table

@@ -24,7 +24,6 @@ WITH_PATIENT = ("patient_id", "label")
 UNLABELLED = ("patient_id",)
 
 _LEADING_FIELDS = {"patient_id": (INTEGER, "bigint"), "label": (DECIMAL, "double")}
-_BLANKS = " \t"
 
 
 def parse_svmlight(
@@ -38,12 +37,11 @@ def parse_svmlight(
     A line is valid if its label equals 0 or 1, its indices are distinct and within the width, and
     its values are finite. An invalid line has null in the other added columns.
     """
-    blank = f"[{_BLANKS}]"
-    head = f"{blank}++".join(_LEADING_FIELDS[name][0] for name in layout)
-    form = rf"{blank}*+{head}(?:{blank}++[0-9]++:{DECIMAL})*+{blank}*+"
-    text = F.col("line_text")
+    head = " ++".join(_LEADING_FIELDS[name][0] for name in layout)
+    form = rf" *+{head}(?: ++[0-9]++:{DECIMAL})*+ *+"
+    text = F.replace("line_text", F.lit("\t"), F.lit(" "))
     tokenized = lines.withColumn(
-        "_tokens", F.when(matches(text, form), F.split(F.btrim(text, F.lit(_BLANKS)), f"{blank}+"))
+        "_tokens", F.when(matches(text, form), F.array_remove(F.split(text, " "), ""))
     )
 
     def pair(token: Column) -> Column:

@@ -65,6 +65,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Give costly per-row work every core when a file scan has too few splits for that."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def local_table(spark: SparkSession, columns: Mapping[str, Sequence], schema: str) -> DataFrame:
     """A DataFrame of model-sized local data, given column by column."""
     return spark.createDataFrame(pa.table(dict(columns)), schema)
