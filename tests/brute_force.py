@@ -154,7 +154,8 @@ def forest_probabilities(x, y, unseen, trees, min_leaf=1):
 def dense_features(sql: str, folder: str):
     """Feature tuples as a frame with a row per patient and a column per kind and term."""
     tuples = run_sql(sql, folder).to_pandas()
-    return tuples.pivot(index="patient_id", columns=["kind", "term"], values="feature_value")
+    matrix = tuples.pivot(index="patient_id", columns=["kind", "term"], values="feature_value")
+    return matrix.sort_index(axis="columns", level=["term", "kind"])
 
 
 class Components(NamedTuple):
@@ -172,7 +173,7 @@ def principal_components(x, k=10) -> Components:
     mean, deviation = x.mean(axis=0), x.std(axis=0, ddof=1)
     deviation[deviation == 0] = np.inf
     _, singular, rows = np.linalg.svd((x - mean) / deviation, full_matrices=False)
-    signed = [row * np.sign(row[np.abs(row).argmax()]) for row in rows[:k]]
+    signed = [row * np.sign(row[np.abs(row).round(7).argmax()]) for row in rows[:k]]
     return Components(mean, deviation, np.transpose(signed), singular**2 / (len(x) - 1))
 
 

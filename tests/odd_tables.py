@@ -15,6 +15,7 @@ from wardline.schemas import WAREHOUSE_TABLES
 NAN = float("nan")
 CODES = [f"{family}{number}" for family in ("DIAG", "DRUG", "LAB") for number in range(1, 13)]
 ODD_CODES = ["lab1", "LAB1 ", "PROC7", "", "DIAGé", "DIAG\U0001f600", "DIAGＡ", 'LAB,"x"\\', None]
+ODD_TIMES = [None, "", "07/19/2016", "2021-02-30T10:00:00Z", "2021-02-03T10:00:00"]
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -91,7 +92,7 @@ def _samples(rng: random.Random, positions: list[int]) -> dict[str, list[tuple]]
 def _clinic(rng: random.Random) -> dict[str, list[tuple]]:
     def stamp() -> str | None:
         if rng.random() < 0.1:
-            return rng.choice([None, "", "07/19/2016", "2021-02-30T10:00:00Z", "2021-02-03T10:00:00"])
+            return rng.choice(ODD_TIMES)
         zone = rng.choice(["Z", "-08", "-0500", "+05:30", "+14:00"])
         return f"{day(start + rng.randrange(900))}T{rng.randrange(24):02}:15:00{zone}"
 
@@ -158,7 +159,12 @@ def _deliveries() -> list[tuple]:
         ],
         ("events", 22): ["8,LAB3,no such day,2023-02-29,1"],
         ("mortality", 8): ["4,2018-06-01,1", "1,2024-01-01,1", "501,2020-03-01,1,", "9,,1", ""],
-        ("mortality", 15): ["4,2017-06-01,1", "6,2015-01-01,1", "8,2024-01-01,0", "8,2024-01-01,1 "],
+        ("mortality", 15): [
+            "4,2017-06-01,1",
+            "6,2015-01-01,1",
+            "8,2024-01-01,0",
+            "8,2024-01-01,1 ",
+        ],
         ("lab_results", 8): [
             header,
             'p1,2024-01-02T10:00:00Z,"Glucose, ""Rapid""","1,200"',

@@ -61,8 +61,8 @@ def test_criteria_can_be_replaced(spark):
 
 
 def test_features_are_counts_and_lab_means(spark):
-    history = [*map(diagnosis, "aab"), *map(drug, "abb"), lab("a", 42), lab("a", 24), lab("b", 7475)]
-    patient = records(spark, {"p": history})
+    labs = [lab("a", 42), lab("a", 24), lab("b", 7475)]
+    patient = records(spark, {"p": [*map(diagnosis, "aab"), *map(drug, "abb"), *labs]})
     expected = {
         ("diagnosis", "a"): 2.0,
         ("diagnosis", "b"): 1.0,

@@ -3,12 +3,13 @@
 from functools import cache
 
 import numpy as np
-import pytest
 
 from tests import brute_force as exact
 from tests.support import run_sql
+from wardline.operators import pca
 from wardline.queries import clinic, clusters
 from wardline.sources.model_store import load_centers
+from wardline.workspace import materialize
 
 
 @cache
@@ -19,7 +20,8 @@ def expected_points(folder: str) -> tuple[list[str], np.ndarray]:
 
 
 def wide(coordinates):
-    return coordinates.toPandas().pivot(index="patient_id", columns="component", values="coordinate")
+    table = coordinates.toPandas()
+    return table.pivot(index="patient_id", columns="component", values="coordinate")
 
 
 def test_components(spark, folder):
@@ -113,3 +115,10 @@ def test_cluster_count_sweep(spark, folder):
         np.testing.assert_allclose(rows.cost, members.T @ distances.min(axis=1), atol=1e-6)
         np.testing.assert_allclose(rows.purity, counts.max(axis=1).sum() / len(points))
         assert exact.gain_of_one_more_iteration(points, np.stack(rows.center)) < 0.03
+
+
+def test_wide_vocabularies_get_the_same_components_by_iteration(spark, folder):
+    tuples = materialize(clinic.all_feature_tuples(spark, folder))
+    dense, iterated = pca.fit_principal_space(tuples), pca.fit_principal_space(tuples, max_dense=0)
+    np.testing.assert_allclose(iterated.variances, dense.variances)
+    np.testing.assert_allclose(iterated.loadings, dense.loadings, atol=1e-7)

@@ -58,7 +58,12 @@ def test_the_median_interpolates(tables):
 
 def test_index_dates(tables):
     data = tables(
-        [(1, "A", day(0), 1.0), (2, "A", day(0), 1.0), (2, None, day(9), None), (3, "A", None, 1.0)],
+        [
+            (1, "A", day(0), 1.0),
+            (2, "A", day(0), 1.0),
+            (2, None, day(9), None),
+            (3, "A", None, 1.0),
+        ],
         [(1, date(2000, 1, 30), 1), (1, date(2001, 1, 1), 1), (4, None, 1)],
     )
     expected = [(1, 1, date(1999, 12, 31)), (2, 0, day(9)), (3, 0, None), (4, 1, None)]

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import AS_AT_SCALE, assert_matches_sql, assert_rows, lines_of, settings
-from wardline import cli, schemas
+from wardline import schemas
 from wardline.operators import features, sgd
 from wardline.plans import (
     classification,
@@ -266,16 +266,16 @@ def test_a_refresh_that_stops_and_repeats_equals_a_rebuild(spark, odd_folder, ou
     events, mortality = hospital_tables(spark, odd_folder)
     lines = read_table(spark, odd_folder, "export_lines")
     first_week = lines.where(F.day("delivered_on") == 8)
-    deliveries.refresh_count_features(events, mortality, first_week, out)
+    deliveries.refresh_feature_store(events, mortality, first_week, out)
+
+    def stop_at_the_ledger(log, batch, rows, write=BatchLog.write):
+        (stop if "ledger" in log.path else write)(log, batch, rows)
 
-    write = BatchLog.write
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(
-            BatchLog, "write", lambda log, *rest: (stop if "ledger" in log.path else write)(log, *rest)
-        )
-        deliveries.refresh_count_features(events, mortality, lines, out)
+        patch.setattr(BatchLog, "write", stop_at_the_ledger)
+        deliveries.refresh_feature_store(events, mortality, lines, out)
     for _ in range(2):
-        store = deliveries.refresh_count_features(events, mortality, lines, out)
+        store = deliveries.refresh_feature_store(events, mortality, lines, out)
 
     def extended(table, parse, feed):
         added = parse(feeds.feed_lines(lines, feed)).where("accepted")
@@ -287,21 +287,3 @@ def test_a_refresh_that_stops_and_repeats_equals_a_rebuild(spark, odd_folder, ou
     )
     stored = store.features.read().select(*rebuilt.columns)
     assert_rows(stored, [tuple(row) for row in rebuilt.collect()])
-
-
-def test_command_line_runs_a_job(spark, files, capsys):
-    cli.main(["registry-cohort-statistics", files["dataset"]])
-    assert "record_length" in capsys.readouterr().out
-
-
-def test_command_line_options_follow_the_parameters():
-    words = ["train-sgd-model", "in", "model", "--eta", "0.5", "--feature-count", "9"]
-    assert vars(cli.build_parser().parse_args(words)) == {
-        "show": 50,
-        "job": linear_models.train_sgd_model,
-        "samples_path": "in",
-        "model_path": "model",
-        "eta": 0.5,
-        "mu": 0.0,
-        "feature_count": 9,
-    }

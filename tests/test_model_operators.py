@@ -70,7 +70,8 @@ def test_sharded_descent_lands_near_the_sequential_pass(train, odd_folder):
     expected = exact.sequential_sgd(*exact.load_samples(odd_folder, "train")[1:])
     (weights,) = weights_of(sgd.train_sgd(train, "line_id"))
     assert np.linalg.norm(weights - expected) < 0.05 * np.linalg.norm(expected)
-    np.testing.assert_allclose(weights_of(sgd.train_sgd(train.repartition(5), "line_id"))[0], weights)
+    (repartitioned,) = weights_of(sgd.train_sgd(train.repartition(5), "line_id"))
+    np.testing.assert_allclose(repartitioned, weights)
 
 
 def test_a_gradient_step_goes_downhill_and_an_empty_batch_takes_none(spark):
@@ -85,9 +86,12 @@ def test_a_gradient_step_goes_downhill_and_an_empty_batch_takes_none(spark):
 def test_margins_are_the_same_inline_and_joined(spark, max_inline):
     rows = [(1, 0, []), (2, 1, [(0, 2.0), (3, 1.0), (9, 5.0)])] * 2
     weights = spark.createDataFrame([(8, 3, -1.0), (4, 0, 0.5), (4, 3, 2.0)], schemas.MODEL_WEIGHTS)
-    scored, model_ids = linear.with_margins(spark.createDataFrame(rows, SAMPLES), weights, max_inline)
+    table = spark.createDataFrame(rows, SAMPLES)
+    scored, model_ids = linear.with_margins(table, weights, max_inline)
     assert model_ids == [4, 8]
-    assert_rows(scored, [(1, 0, [0.0, 0.0]), (2, 1, [3.0, -1.0])] * 2)
+    assert_rows(scored.drop("features"), [(1, 0, [0.0, 0.0]), (2, 1, [3.0, -1.0])] * 2)
+    by_matrix = linear.with_matrix_margins(table, np.array([[0.5, 0, 0, 2]]), max_inline)
+    assert_rows(by_matrix.select("line_id", "margins"), [(1, [0.0]), (2, [3.0])] * 2)
 
 
 def test_a_sample_without_features_is_a_coin_toss_predicted_zero(spark):

@@ -1,7 +1,9 @@
 """Hot keys, global order and plan shapes: what has to hold for the jobs to scale."""
 
 from itertools import accumulate
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -112,6 +114,17 @@ def test_scratch_tables_go_to_the_configured_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in name for name in stored.inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_tables_only(spark):
+    def stored_file() -> Path:
+        return Path(urlparse(workspace.materialize(spark.range(3)).inputFiles()[0]).path)
+
+    outside = stored_file()
+    with workspace.scratch_scope(spark):
+        (inside,) = workspace.concurrently(spark, [stored_file])
+        assert inside.exists()
+    assert outside.exists() and not inside.exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

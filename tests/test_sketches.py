@@ -1,6 +1,5 @@
 """Estimates stay within their stated errors."""
 
-import numpy as np
 import pytest
 
 from tests.brute_force import roc_area

@@ -22,7 +22,8 @@ def test_delimited_round_trip_keeps_every_value(spark, tmp_path, header):
         (1, "", "two\nlines", None, 1e-300),
         (None, None, " ünï", None, None),
     ]
-    delimited.write_delimited(spark.createDataFrame(rows, schemas.EVENTS), str(tmp_path), ",", header)
+    events = spark.createDataFrame(rows, schemas.EVENTS)
+    delimited.write_delimited(events, str(tmp_path), header=header)
     again = delimited.read_delimited(spark, str(tmp_path), schemas.EVENTS, header, multiline=True)
     assert_rows(again, rows)
 
@@ -140,4 +141,4 @@ def test_keyed_table_follows_a_dictionary_through_replays_and_snapshots(spark, t
         assert dict(table.read(before=batch).collect()) == expected
         expected = {key: value for key, value in (expected | changes).items() if value != removed}
         assert dict(table.read().collect()) == expected
-    assert sorted(path.name for path in (tmp_path / "snapshots").iterdir()) == ["batch=1", "batch=3"]
+    assert sorted(path.name for path in tmp_path.glob("snapshots/*")) == ["batch=1", "batch=3"]

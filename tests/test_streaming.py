@@ -72,7 +72,11 @@ def test_ingest_stores_each_line_once(spark, odd_folder, tmp_path):
     assert job.quarantine.read().count() == 8
     assert_rows(
         job.read().drop("first_date", "last_date"),
-        [("events 8.csv", 4, 3, 1, 1), ("events 15.csv", 2, 4, 1, 1), ("events 22.csv", 0, 1, 0, 0)],
+        [
+            ("events 8.csv", 4, 3, 1, 1),
+            ("events 15.csv", 2, 4, 1, 1),
+            ("events 22.csv", 0, 1, 0, 0),
+        ],
     )
 
 
@@ -116,10 +120,10 @@ def test_risk_scores_equal_batch_scoring(spark, odd_folder, tmp_path):
         for name in ("scoring_events", "event_feature_map", "model_weights")
     )
     maxima = feature_queries.feature_vocabulary(spark, odd_folder).drop("idx")
+    vocabulary = features.map_features(maxima, feature_map)
     job = RiskScores(spark, str(tmp_path))
-    run_with_a_crash(job, lambda s: job.start(s, maxima, feature_map, weights), thirds(events))
+    run_with_a_crash(job, lambda stream: job.start(stream, vocabulary, weights), thirds(events))
 
-    vocabulary = maxima.join(feature_map, "event_id")
     encoded = features.encode_features(features.count_features(events), vocabulary)
     expected = linear.score_ensemble(features.collect_sparse(encoded), weights)
     assert_rows(job.read().drop("events"), rows_of(expected))

@@ -7,6 +7,8 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from importlib import import_module
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,11 +21,27 @@ from wardline.plans import (
     sample_files,
     studies,
 )
+from wardline.streaming import inboxes
+
+
+def run_query(spark: SparkSession, name: str, folder: str, output: str) -> DataFrame:
+    """Run a query of ``wardline.queries``, such as features.sparse_samples, on a warehouse folder.
+
+    Its rows go to ``result`` in the output folder, beside any files that it writes.
+    """
+    module, _, function = f"wardline.queries.{name}".rpartition(".")
+    query = getattr(import_module(module), function)
+    options = {"output": output} if "output" in inspect.signature(query).parameters else {}
+    query(spark, folder, **options).write.parquet(f"{output}/result", mode="overwrite")
+    return spark.read.parquet(f"{output}/result")
+
 
 JOBS = (
     cohort_reports.cohort_statistics_report,
     cohort_reports.registry_cohort_statistics,
     deliveries.ingest_event_files,
+    deliveries.merge_mortality_notices,
+    deliveries.refresh_count_features,
     sample_files.build_training_sets,
     sample_files.build_mapped_samples,
     linear_models.train_sgd_model,
@@ -38,6 +56,15 @@ JOBS = (
     phenotyping.phenotype_clustering_report,
     studies.ensemble_mortality_study,
     studies.classifier_mortality_study,
+    inboxes.stream_event_ingest,
+    inboxes.stream_patient_summaries,
+    inboxes.stream_top_codes,
+    inboxes.stream_window_features,
+    inboxes.stream_risk_scores,
+    inboxes.stream_phenotype_labels,
+    inboxes.stream_kmeans,
+    inboxes.stream_logistic_training,
+    run_query,
 )
 
 
@@ -45,10 +72,10 @@ def _add_arguments(parser: argparse.ArgumentParser, job: Callable[..., DataFrame
     _, *parameters = inspect.signature(job).parameters.values()
     for parameter in parameters:
         option = "--" + parameter.name.replace("_", "-")
-        kind = parameter.annotation if parameter.annotation in (int, float) else str
+        kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
         if parameter.default is parameter.empty:
             parser.add_argument(parameter.name, type=kind)
-        elif parameter.annotation is bool:
+        elif kind is bool:
             parser.add_argument(option, action="store_true")
         else:
             parser.add_argument(
@@ -77,7 +104,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     job, rows = arguments.pop("job"), arguments.pop("show")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("wardline").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"wardline {job.__name__}").getOrCreate()
+    builder = SparkSession.builder.appName(f"wardline {job.__name__}")
+    spark = builder.config("spark.ui.enabled", "false").getOrCreate()
     result = job(spark, **arguments)
     if rows:
         result.show(rows, truncate=80)

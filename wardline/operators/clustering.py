@@ -18,13 +18,14 @@ from wardline.functions.numeric import array_literal, first_position
 from wardline.operators import phenotype
 from wardline.operators.metrics import with_purity
 from wardline.operators.pca import COMPONENTS, fit_principal_space
-from wardline.workspace import concurrently, local_table, materialize
+from wardline.workspace import concurrently, materialize
 
 CLUSTERS = 3
 CLUSTER_SEED = 6250
 ITERATIONS = 20
 START_WEIGHT = 0.5
 
+_DENSITY_LIFT = 1e100
 _MIXTURE_NOISE = 1e-3
 
 
@@ -57,6 +58,8 @@ def fit_kmeans(
     points: DataFrame, k: int = CLUSTERS, iterations: int = ITERATIONS, seed: int = CLUSTER_SEED
 ) -> np.ndarray:
     """The centres of k-means; fewer than ``k`` only if there are fewer distinct points."""
+    if points.isEmpty():
+        return np.empty((0, 0))
     vectors = points.select(array_to_vector("point").alias("features"))
     centers = np.array(KMeans(k=k, maxIter=iterations, seed=seed).fit(vectors).clusterCenters())
     # Spark can end with too few centres or an idle one. The worst-served point then gets its own.
@@ -77,34 +80,37 @@ def fit_kmeans(
     return centers
 
 
-def gaussian_mixture(
-    points: DataFrame, k: int = CLUSTERS, iterations: int = ITERATIONS, seed: int = CLUSTER_SEED
-) -> DataFrame:
-    """Fit a mixture with full covariances; add ``memberships`` and the likeliest ``cluster``.
+def _memberships(points: DataFrame, k: int, iterations: int, seed: int) -> DataFrame:
+    """Fit Spark's mixture, working around two of its numerical limits.
 
-    Spark adds 2e-16 to every density. In ten dimensions that swamps the densities of all outlying
+    It adds 2e-16 to every density. In ten dimensions that swamps the densities of all outlying
     patients, who would belong to every component equally. Shrinking the points leaves the mixture
-    as it is but lifts the densities by a factor of 1e100, far above that floor. Spark also has no
-    floor on variances, so the fit sees the points with a little noise, which keeps a component of
-    identical patients from turning singular.
+    as it is but lifts the densities far above that floor. It also has no floor on variances, so the
+    fit sees the points with a little noise, lest a component of identical patients turn singular.
     """
-    deviations = points.agg(Summarizer.std(array_to_vector("point"))).first()[0].toArray()
-    if deviations.any():
-        spread = float(deviations.max())
-        shrink = 1e-100 ** (1 / len(deviations)) / spread
-
-        def shrunk(noise: Column | float) -> DataFrame:
-            point = F.transform("point", lambda x: (x + noise) * shrink)
-            return points.withColumn("features", array_to_vector(point))
-
-        estimator = GaussianMixture(k=k, maxIter=iterations, seed=seed)
-        model = estimator.fit(shrunk(F.randn(seed) * _MIXTURE_NOISE * spread))
-        fitted = model.transform(shrunk(0)).withColumn("memberships", vector_to_array("probability"))
-    else:
-        fitted = points.withColumn("memberships", array_literal([1 / k] * k))
-    memberships = F.col("memberships")
-    cluster = first_position(memberships, F.array_max(memberships)).alias("cluster")
-    return fitted.select(*points.columns, cluster, "memberships")
+    deviations = np.zeros(1)
+    if not points.isEmpty():
+        deviations = points.agg(Summarizer.std(array_to_vector("point"))).first()[0].toArray()
+    spread = float(deviations.max())
+    if spread == 0:
+        return points.withColumn("memberships", array_literal([1 / k] * k))
+    shrink = _DENSITY_LIFT ** (-1 / len(deviations)) / spread
+
+    def shrunk(noise: Column | float) -> DataFrame:
+        point = F.transform("point", lambda x: (x + noise) * shrink)
+        return points.withColumn("features", array_to_vector(point))
+
+    estimator = GaussianMixture(k=k, maxIter=iterations, seed=seed)
+    model = estimator.fit(shrunk(F.randn(seed) * _MIXTURE_NOISE * spread))
+    return model.transform(shrunk(0)).withColumn("memberships", vector_to_array("probability"))
+
+
+def gaussian_mixture(
+    points: DataFrame, k: int = CLUSTERS, iterations: int = ITERATIONS, seed: int = CLUSTER_SEED
+) -> DataFrame:
+    """Fit a mixture with full covariances; add the likeliest ``cluster`` and ``memberships``."""
+    cluster = first_position(F.col("memberships"), F.array_max("memberships")).alias("cluster")
+    return _memberships(points, k, iterations, seed).select(*points.columns, cluster, "memberships")
 
 
 @dataclass(frozen=True, eq=False)

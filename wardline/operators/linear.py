@@ -5,7 +5,7 @@ any rows with sparse ``features``; their other columns are carried along.
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions import sparse
@@ -13,7 +13,7 @@ from wardline.functions.numeric import array_literal, array_mean, predicted_labe
 from wardline.schemas import MODEL_WEIGHTS
 from wardline.workspace import local_table, materialize
 
-MAX_INLINE_WEIGHTS = 500_000
+MAX_INLINE_WEIGHTS = 250_000
 
 
 def weight_table(spark: SparkSession, matrix: np.ndarray) -> DataFrame:
@@ -23,29 +23,37 @@ def weight_table(spark: SparkSession, matrix: np.ndarray) -> DataFrame:
     return local_table(spark, columns, MODEL_WEIGHTS)
 
 
-def margins(matrix: np.ndarray) -> Column:
-    """The dot product of ``features`` with each row of a matrix."""
-    return F.transform(array_literal(matrix), lambda row: sparse.dot(F.col("features"), row))
+def with_matrix_margins(
+    samples: DataFrame, matrix: np.ndarray, max_inline: int = MAX_INLINE_WEIGHTS
+) -> DataFrame:
+    """Add ``margins``: the dot product of ``features`` with each row of a local matrix.
+
+    A matrix of up to ``max_inline`` weights travels with the tasks, which needs no shuffle. A
+    larger one is joined to the samples' entries.
+    """
+    if matrix.size > max_inline:
+        return _joined_margins(samples, weight_table(samples.sparkSession, matrix))[0]
+    products = F.transform(array_literal(matrix), lambda row: sparse.dot(F.col("features"), row))
+    return samples.withColumn("margins", products)
 
 
 def with_margins(
     samples: DataFrame, weights: DataFrame, max_inline: int = MAX_INLINE_WEIGHTS
 ) -> tuple[DataFrame, list[int]]:
-    """Replace ``features`` by ``margins``, one per model. Also returns the ascending model ids.
+    """Add ``margins``, one per model of a weight table. Also returns the ascending model ids.
 
-    Models of up to ``max_inline`` weights in all travel with the tasks, and scoring needs no
-    shuffle. Larger ones are joined to the samples' entries.
+    No more than ``max_inline`` weights are ever fetched; a larger table stays distributed.
     """
     head = weights.select("model_id", "idx", "weight").limit(max_inline + 1).toArrow()
     owners, positions, values = (column.to_numpy() for column in head.columns)
     model_ids, rows = np.unique(owners, return_inverse=True)
     width = int(positions.max(initial=-1)) + 1
-    if max(head.num_rows, len(model_ids) * width) <= max_inline:
-        matrix = np.zeros((len(model_ids), width))
-        usable = positions >= 0
-        matrix[rows[usable], positions[usable]] = values[usable]
-        return samples.withColumn("margins", margins(matrix)).drop("features"), model_ids.tolist()
-    return _joined_margins(samples, weights)
+    if max(head.num_rows, len(model_ids) * width) > max_inline:
+        return _joined_margins(samples, weights)
+    matrix = np.zeros((len(model_ids), width))
+    usable = positions >= 0
+    matrix[rows[usable], positions[usable]] = values[usable]
+    return with_matrix_margins(samples, matrix, max_inline), model_ids.tolist()
 
 
 def weights_by_position(weights: DataFrame) -> tuple[DataFrame, list[int]]:
@@ -60,25 +68,22 @@ def weights_by_position(weights: DataFrame) -> tuple[DataFrame, list[int]]:
 
 def _joined_margins(samples: DataFrame, weights: DataFrame) -> tuple[DataFrame, list[int]]:
     by_position, model_ids = weights_by_position(weights)
-    carried = [name for name in samples.columns if name != "features"]
-    sums = [
-        F.zeroifnull(F.sum(F.col("_value") * F.col("_weights")[i])) for i in range(len(model_ids))
-    ]
-    scored = (
-        materialize(samples.withColumn("_sample", F.monotonically_increasing_id()))
-        .select("_sample", *carried, F.inline_outer("features").alias("_idx", "_value"))
-        .join(materialize(by_position).toDF("_idx", "_weights"), "_idx", "left")
-        .groupBy("_sample", *carried)
-        .agg(F.array(*sums).alias("margins"))
+    numbered = materialize(samples.withColumn("_sample", F.monotonically_increasing_id()))
+    sums = [F.sum(F.col("value") * F.col("weights")[model]) for model in range(len(model_ids))]
+    margins = (
+        numbered.select("_sample", F.inline_outer("features"))
+        .join(materialize(by_position), "idx", "left")
+        .groupBy("_sample")
+        .agg(F.array(*map(F.zeroifnull, sums)).alias("margins"))
     )
-    return scored.drop("_sample"), model_ids
+    return numbered.join(margins, "_sample").drop("_sample"), model_ids
 
 
 def with_probabilities(samples: DataFrame, weights: DataFrame) -> tuple[DataFrame, list[int]]:
     """Replace ``features`` by ``probabilities``, one per model. Also returns the model ids."""
     scored, model_ids = with_margins(samples, weights)
-    probabilities = F.transform("margins", sigmoid)
-    return scored.withColumn("probabilities", probabilities).drop("margins"), model_ids
+    scored = scored.withColumn("probabilities", F.transform("margins", sigmoid))
+    return scored.drop("features", "margins"), model_ids
 
 
 def _with_prediction(scored: DataFrame) -> DataFrame:

@@ -107,7 +107,7 @@ def approx_roc_auc(
     """``positives, negatives, approx_auc`` of ``probability`` per group, without sorting scores.
 
     The area comes from a fixed histogram of the log odds. Only pairs that share a bin can be
-    misjudged, which bounds the error; a group whose bound is too wide is computed exactly.
+    misranked, which bounds the error; a group whose bound is too wide is computed exactly.
     """
     probability = F.col("probability")
     logit = F.log(probability + 1e-300) - F.log(1 - probability + 1e-300)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.numeric import log_loss, predicted_label, sigmoid
-from wardline.operators.linear import MAX_INLINE_WEIGHTS, margins
+from wardline.operators.linear import with_matrix_margins
 from wardline.workspace import materialize
 
 BATCHES = 10
@@ -35,16 +35,6 @@ class Step(NamedTuple):
     log_loss: np.ndarray
 
 
-def zero_weights(models: int, width: int) -> np.ndarray:
-    """The starting weights. They travel with every task, so their number is limited."""
-    if models * width > MAX_INLINE_WEIGHTS:
-        raise ValueError(
-            f"{models} models of width {width} exceed {MAX_INLINE_WEIGHTS} weights; "
-            "wardline.operators.sgd trains models of any size"
-        )
-    return np.zeros((models, width))
-
-
 def batch_number(key: str, batches: int = BATCHES) -> Column:
     """A sample's batch: its integer key modulo the number of batches."""
     return F.pmod(key, F.lit(batches)).cast("int").alias("batch")
@@ -63,9 +53,10 @@ def gradient_step(batch: DataFrame, weights: np.ndarray, settings: Sequence[Sett
     An empty batch changes nothing.
     """
     label, margin = F.col("label"), F.col("margin")
-    scored = batch.select(
-        "label", "features", F.posexplode(margins(weights)).alias("model", "margin")
-    ).select(
+    per_model = with_matrix_margins(batch, weights).select(
+        "label", "features", F.posexplode_outer("margins").alias("model", "margin")
+    )
+    scored = per_model.select(
         "model",
         "features",
         (label - sigmoid(margin)).alias("residual"),

@@ -20,9 +20,8 @@ _POSITION_MASK = 2**33 - 1
 
 def sort_evenly(rows: DataFrame, order_by: Sequence[str | Column]) -> DataFrame:
     """Sort globally, letting a long run of equal keys span several partitions."""
-    return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order_by, "_origin").drop(
-        "_origin"
-    )
+    tagged = rows.withColumn("_origin", F.spark_partition_id())
+    return tagged.orderBy(*order_by, "_origin").drop("_origin")
 
 
 def with_row_numbers(

@@ -1,8 +1,7 @@
 """Principal components of standardised clinic features.
 
-Centring would make every patient's vector dense. It is avoided on both sides: the covariance of
-standardised features is the correlation of the sparse ones, and in a projection the means add up
-to one constant per component.
+Centring would make every patient's vector dense. It is avoided on both sides: in the fit the means
+are taken out of the summed products, and in a projection they add up to one constant per component.
 """
 
 from dataclasses import dataclass
@@ -17,11 +16,20 @@ from pyspark.sql import functions as F
 from wardline.functions import sparse
 from wardline.operators.clinical_features import FEATURE, count_patients, feature_moments
 from wardline.operators.features import collect_sparse
-from wardline.workspace import local_table
+from wardline.operators.joins import MAX_BROADCAST_ROWS
+from wardline.operators.linear import with_matrix_margins
+from wardline.workspace import local_table, materialize
 
 COMPONENTS = 10
-# The correlation matrix of this many features takes 512 MiB.
-MAX_FEATURES = 8192
+# A fitted space is held locally and broadcast, so it has at most this many features.
+MAX_FEATURES = MAX_BROADCAST_ROWS
+# Up to this width the whole covariance matrix is formed; it then takes 128 MiB.
+MAX_DENSE_FEATURES = 4096
+
+_SPARE_DIRECTIONS = 6
+_MAX_BASIS_BLOCKS = 12
+_MAX_PASSES = 300
+_PRECISION = 1e-9
 
 
 @dataclass(frozen=True, eq=False)
@@ -41,7 +49,7 @@ class PrincipalSpace:
 
     def project(self, tuples: DataFrame) -> DataFrame:
         """``patient_id, point``. Features that were constant or unseen in the fit add nothing."""
-        weights = self.loadings * _reciprocal(self.deviations)[:, None]
+        weights = self.loadings / np.where(self.deviations > 0, self.deviations, np.inf)[:, None]
         table = local_table(
             tuples.sparkSession,
             {"kind": self.kinds, "term": self.terms, "weights": weights.tolist()},
@@ -76,33 +84,89 @@ class PrincipalSpace:
         return local_table(spark, columns, schema)
 
 
-def _reciprocal(deviations: np.ndarray) -> np.ndarray:
-    return np.divide(1, deviations, out=np.zeros(len(deviations)), where=deviations > 0)
-
-
-def _correlations(tuples: DataFrame, moments: pa.Table, patients: int) -> np.ndarray:
-    """The correlation matrix of features that vary, from one pass over sparse vectors."""
-    means, deviations = moments["mean"].to_numpy(), moments["deviation"].to_numpy()
-    # A mean can dwarf its deviation, and cancel away the precision, only if every patient has the
-    # feature. Such a feature is centred, which adds no entries.
-    shifts = np.where(np.abs(means) > deviations * np.sqrt(patients), means, 0.0)
-    index = local_table(
-        tuples.sparkSession,
-        moments.select([*FEATURE, "deviation"]).to_pydict()
-        | {"shift": shifts, "idx": np.arange(len(means))},
-        "kind string, term string, deviation double, shift double, idx int",
-    )
-    scaled = tuples.join(F.broadcast(index), FEATURE).withColumn(
-        "feature_value", (F.col("feature_value") - F.col("shift")) / F.col("deviation")
-    )
-    vector = sparse.to_vector(F.col("features"), len(means)).alias("vector")
-    vectors = MLUtils.convertVectorColumnsFromML(collect_sparse(scaled).select(vector))
-    products = RowMatrix(vectors, patients, len(means)).computeGramianMatrix().toArray()
-    offsets = (means - shifts) / deviations
-    return (products - patients * np.outer(offsets, offsets)) / (patients - 1)
-
-
-def fit_principal_space(tuples: DataFrame, components: int = COMPONENTS) -> PrincipalSpace:
+@dataclass(frozen=True, eq=False)
+class _Standardized:
+    """The standardised matrix, held as sparse ``rows`` minus one dense row of ``offsets``."""
+
+    rows: DataFrame
+    offsets: np.ndarray
+    patients: int
+
+    @classmethod
+    def of(cls, tuples: DataFrame, varying: pa.Table, patients: int) -> "_Standardized":
+        means, deviations = varying["mean"].to_numpy(), varying["deviation"].to_numpy()
+        # A mean can dwarf its deviation, and cancel away the precision, only if every patient has
+        # the feature. Such a feature is centred at once, which adds no entries.
+        shifts = np.where(np.abs(means) > deviations * np.sqrt(patients), means, 0.0)
+        columns = varying.select([*FEATURE, "deviation"]).to_pydict()
+        index = local_table(
+            tuples.sparkSession,
+            columns | {"shift": shifts, "idx": np.arange(len(means))},
+            "kind string, term string, deviation double, shift double, idx int",
+        )
+        scaled = tuples.join(F.broadcast(index), FEATURE).withColumn(
+            "feature_value", (F.col("feature_value") - F.col("shift")) / F.col("deviation")
+        )
+        rows = collect_sparse(scaled).select("features")
+        return cls(rows, (means - shifts) / deviations, patients)
+
+    def all_components(self) -> tuple[np.ndarray, np.ndarray]:
+        """Eigenvalues and eigenvectors of the covariance, largest first, from a single pass."""
+        width = len(self.offsets)
+        vectors = self.rows.select(sparse.to_vector(F.col("features"), width).alias("vector"))
+        matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors), self.patients, width)
+        return _eigen(self._centred(matrix.computeGramianMatrix().toArray(), self.offsets))
+
+    def leading_components(self, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """The first ``count`` of them, by block Lanczos iteration with one pass per step."""
+        rows = materialize(self.rows)
+        block = count + _SPARE_DIRECTIONS
+        basis = images = np.empty((len(self.offsets), 0))
+        residuals = np.random.default_rng(0).standard_normal((len(self.offsets), block))
+        for _ in range(_MAX_PASSES):
+            fresh = np.linalg.qr(np.hstack([basis, residuals]))[0][:, basis.shape[1] :]
+            basis = np.hstack([basis, fresh])
+            images = np.hstack([images, self._covariance_times(rows, fresh)])
+            values, rotation = _eigen(basis.T @ images)
+            rotation = rotation[:, : _MAX_BASIS_BLOCKS * block]
+            basis, images = basis @ rotation, images @ rotation
+            residuals = images[:, :block] - basis[:, :block] * values[:block]
+            if np.linalg.norm(residuals[:, :count]) <= _PRECISION * values[0]:
+                return values[:count], basis[:, :count]
+        raise ArithmeticError(f"The components have not settled after {_MAX_PASSES} passes")
+
+    def _covariance_times(self, rows: DataFrame, directions: np.ndarray) -> np.ndarray:
+        each = range(directions.shape[1])
+        sums = (
+            with_matrix_margins(rows, directions.T)
+            .select("margins", F.inline("features"))
+            .groupBy("idx")
+            .agg(*[F.sum(F.col("value") * F.col("margins")[i]) for i in each])
+            .toArrow()
+            .sort_by("idx")
+        )
+        return self._centred(np.column_stack(sums.columns[1:]), self.offsets @ directions)
+
+    def _centred(self, products: np.ndarray, other_means: np.ndarray) -> np.ndarray:
+        of_means = self.patients * np.outer(self.offsets, other_means)
+        return (products - of_means) / (self.patients - 1)
+
+
+def _eigen(symmetric: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    values, vectors = np.linalg.eigh(symmetric)
+    return values[::-1], vectors[:, ::-1]
+
+
+def _with_stable_signs(vectors: np.ndarray) -> np.ndarray:
+    """Make each column's largest entry positive; of several as large, the first."""
+    sizes = np.abs(vectors)
+    largest = (sizes >= sizes.max(axis=0) - _PRECISION).argmax(axis=0)
+    return vectors * np.sign(vectors[largest, np.arange(vectors.shape[1])])
+
+
+def fit_principal_space(
+    tuples: DataFrame, components: int = COMPONENTS, max_dense: int = MAX_DENSE_FEATURES
+) -> PrincipalSpace:
     """Fit the leading components, each signed so that its largest loading is positive.
 
     The tuples are read several times, so pass stored ones.
@@ -117,13 +181,12 @@ def fit_principal_space(tuples: DataFrame, components: int = COMPONENTS) -> Prin
 
     components = min(components, moments.num_rows)
     loadings, variances = np.zeros((moments.num_rows, components)), np.zeros(components)
-    if len(varying):
-        values, vectors = np.linalg.eigh(_correlations(tuples, moments.take(varying), patients))
-        found = min(components, len(varying))
-        leading = vectors[:, ::-1][:, :found]
-        largest = leading[np.abs(leading).argmax(axis=0), np.arange(found)]
-        loadings[varying, :found] = leading * np.sign(largest)
-        variances[:found] = values[::-1][:found].clip(min=0)
+    if found := min(components, len(varying)):
+        matrix = _Standardized.of(tuples, moments.take(varying), patients)
+        dense = len(varying) <= max_dense
+        values, vectors = matrix.all_components() if dense else matrix.leading_components(found)
+        loadings[varying, :found] = _with_stable_signs(vectors[:, :found])
+        variances[:found] = values[:found].clip(min=0)
 
     kinds, terms = moments["kind"].to_pylist(), moments["term"].to_pylist()
     return PrincipalSpace(kinds, terms, moments["mean"].to_numpy(), deviations, loadings, variances)
@@ -131,6 +194,5 @@ def fit_principal_space(tuples: DataFrame, components: int = COMPONENTS) -> Prin
 
 def coordinates(points: DataFrame) -> DataFrame:
     """Points in long form: ``patient_id, component, coordinate``, with components from 1."""
-    return points.select("patient_id", F.posexplode("point").alias("axis", "coordinate")).select(
-        "patient_id", (F.col("axis") + 1).alias("component"), "coordinate"
-    )
+    axes = points.select("patient_id", F.posexplode("point").alias("axis", "coordinate"))
+    return axes.select("patient_id", (F.col("axis") + 1).alias("component"), "coordinate")

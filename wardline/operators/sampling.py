@@ -6,7 +6,7 @@ on how the rows are ordered or partitioned.
 
 from fractions import Fraction
 from itertools import accumulate
-from math import ceil
+from math import ceil, isqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,8 +22,6 @@ ENSEMBLE_RATIO = 0.4
 FOLDS = 5
 TRIALS = 5
 
-_DRAW_BUCKETS = 2**20
-
 
 def train_test_split(
     samples: DataFrame, key: str, test_share: float = TEST_SHARE, seed: int = SAMPLING_SEED
@@ -78,18 +76,20 @@ def shuffle_tests(
     """For each trial, a condition that selects exactly ``ceil(test_share * n)`` random samples.
 
     Those are the samples with the smallest draws. A histogram of the draws shows which bucket
-    holds the last of them, and only that bucket, about a millionth of the rows, is sorted.
+    holds the last of them, and only that bucket is sorted. Histogram and bucket both have about
+    ``sqrt(n)`` rows.
     """
     if not 0 <= test_share <= 1:
         raise ValueError("test_share must lie between 0 and 1")
-    wanted = ceil(Fraction(str(test_share)) * samples.count())
+    size = samples.count()
+    wanted = ceil(Fraction(str(test_share)) * size)
     if wanted == 0:
         return [F.lit(False)] * trials
 
     draws = (
         samples.select(key, F.explode(F.sequence(F.lit(1), F.lit(trials))).alias("trial"))
         .withColumn("draw", uniform_draw(F.col(key), seed, F.col("trial")))
-        .withColumn("bucket", F.floor(F.col("draw") * _DRAW_BUCKETS))
+        .withColumn("bucket", F.floor(F.col("draw") * isqrt(size)))
     )
     trial = Window.partitionBy("trial")
     boundaries = (

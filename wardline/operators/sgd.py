@@ -11,7 +11,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.numeric import array_literal
@@ -83,18 +83,19 @@ def train_members(
     sizes = [counted.get(model, 0) for model in range(1, models + 1)]
     shards = shards or max(MIN_SHARDS, ceil(max(sizes) / SHARD_SAMPLES))
 
+    descend = _shard_pass(shard_step(eta, shards), mu)
     passes = (
         dealt.select("model_id", F.col(key).alias("key"), "label", "features")
         .withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards)))
         .groupBy("model_id", "shard")
-        .applyInArrow(_shard_pass(shard_step(eta, shards), mu), "model_id int, idx int, weight double")
+        .applyInArrow(descend, "model_id int, idx int, weight double")
     )
     zeros = dealt.sparkSession.range(models * width).select(
         (F.floor(F.col("id") / width) + 1).cast("int").alias("model_id"),
         (F.col("id") % width).cast("int").alias("idx"),
         F.lit(0.0).alias("weight"),
     )
-    sample_size: Column = F.element_at(array_literal(sizes, "bigint"), F.col("model_id"))
+    sample_size = F.element_at(array_literal(sizes, "bigint"), F.col("model_id"))
     return (
         passes.unionByName(zeros)
         .groupBy("model_id", "idx")

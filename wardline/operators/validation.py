@@ -144,7 +144,9 @@ def search_leaf_size(
         scored = materialize(forest.predict(validate).select("label", "probability"))
         return forest, roc_auc(scored, F.col("probability")).first().auc
 
-    forests, areas = zip(*concurrently(spark, [partial(attempt, size) for size in leaf_sizes]))
+    # Each growing forest caches its own binned copy of the samples, hence only two at a time.
+    attempts = [partial(attempt, size) for size in leaf_sizes]
+    forests, areas = zip(*concurrently(spark, attempts, at_once=2))
     best = max(range(len(areas)), key=lambda i: (areas[i] or 0.0, leaf_sizes[i]))
     report = local_table(spark, {"min_leaf": leaf_sizes, "auc": areas}, "min_leaf int, auc double")
     return report.select(
@@ -164,14 +166,13 @@ def sweep_gradient_settings(
     width: int = FEATURE_COUNT,
 ) -> DataFrame:
     """Train all settings in one shared mini-batch pass; report each one's loss and ROC area."""
-    start = minibatch.zero_weights(len(settings), width)
+    start = np.zeros((len(settings), width))
     weights = minibatch.gradient_pass(minibatch.split_batches(train, key), start, settings)
 
-    margins = linear.margins(weights)
     scored = materialize(
-        validate.select("label", F.posexplode(margins).alias("row", "margin")).select(
-            (F.col("row") + 1).alias("setting"), "label", "margin"
-        )
+        linear.with_matrix_margins(validate, weights)
+        .select("label", F.posexplode_outer("margins").alias("row", "margin"))
+        .select((F.col("row") + 1).alias("setting"), "label", "margin")
     )
     losses = scored.groupBy("setting").agg(
         F.avg(log_loss(F.col("margin"), F.col("label"))).alias("log_loss")

@@ -14,6 +14,7 @@ from wardline.operators.joins import lookup, with_key_rows
 
 PREDICTION_DAYS = 30
 OBSERVATION_DAYS = 2000
+ANCHORED_COLUMNS = ("patient_id", "event_id", "event_value", "label", "time_difference")
 
 
 def merge_timelines(partial: DataFrame) -> DataFrame:
@@ -47,9 +48,8 @@ def timelines(events: DataFrame, mortality: DataFrame) -> DataFrame:
 def index_date(prediction_days: int = PREDICTION_DAYS) -> Column:
     """The index date of a timeline row; null if the date that it rests on is unknown."""
     before_death = F.date_sub("death_date", prediction_days)
-    return F.when(F.col("label") == 1, before_death).otherwise(F.col("last_date")).alias(
-        "index_date"
-    )
+    dead = F.col("label") == 1
+    return F.when(dead, before_death).otherwise(F.col("last_date")).alias("index_date")
 
 
 def index_dates(
@@ -76,7 +76,7 @@ def anchor_events(
     anchored = anchor_to_timelines(
         conform_events(events), timelines(events, mortality), prediction_days
     )
-    return anchored.select("patient_id", "event_id", "event_value", "label", "time_difference")
+    return anchored.select(*ANCHORED_COLUMNS)
 
 
 def observation_window(anchored: DataFrame, days: int = OBSERVATION_DAYS) -> DataFrame:
@@ -98,8 +98,9 @@ def observed_events(
     observation_days: int = OBSERVATION_DAYS,
 ) -> DataFrame:
     """The anchored events that features are made of: in the window, with a code and a value."""
-    anchored = anchor_events(events, mortality, prediction_days)
-    return drop_missing(observation_window(anchored, observation_days))
+    countable = conform_events(drop_missing(events))
+    anchored = anchor_to_timelines(countable, timelines(events, mortality), prediction_days)
+    return observation_window(anchored, observation_days).select(*ANCHORED_COLUMNS)
 
 
 def events_in_window(

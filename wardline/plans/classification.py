@@ -20,7 +20,7 @@ def compare_classifiers(
 ) -> DataFrame:
     """Report the quality of logistic regression, a linear SVM and a decision tree.
 
-    Each is judged on the training file and, if there is one, on the validation file.
+    Each is measured on the training file and, if there is one, on the validation file.
     """
     train = read_svmlight(spark, train_path, width=feature_count)
     sample_sets = {"train": train}

@@ -5,10 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline import schemas
 from wardline.operators import cohorts, statistics
-from wardline.sources.delimited import DatasetFolder, read_delimited, write_delimited
-from wardline.workspace import concurrently, materialize
+from wardline.sources.delimited import DatasetFolder, read_hospital_files, write_delimited
+from wardline.workspace import concurrently, materialize, materialize_all
 
 MEASURE_REPORTS = {
     "event_count": ["avg", "min", "max"],
@@ -27,8 +26,7 @@ def cohort_statistics_report(
     replaces the views ``hospital_events``, ``hospital_mortality``, ``alive_events`` and
     ``dead_events``. Returns all figures as ``cohort, report, item, amount``.
     """
-    events = read_delimited(spark, events_path, schemas.EVENTS, multiline=multiline)
-    mortality = read_delimited(spark, mortality_path, schemas.MORTALITY)
+    events, mortality = read_hospital_files(spark, events_path, mortality_path, multiline)
     events.createOrReplaceTempView("hospital_events")
     mortality.createOrReplaceTempView("hospital_mortality")
 
@@ -37,10 +35,12 @@ def cohort_statistics_report(
     cohorts.alive_events(labelled).drop("label").createOrReplaceTempView("alive_events")
     cohorts.dead_events(labelled).drop("label").createOrReplaceTempView("dead_events")
 
-    measures = statistics.cohort_statistics(events, mortality).withColumnRenamed("measure", "report")
+    measures = statistics.cohort_statistics(events, mortality)
     codes = statistics.top_codes(statistics.code_counts(labelled))
-    codes = codes.withColumnRenamed("family", "report").replace(CODE_REPORTS, subset=["report"])
-    measures, codes = concurrently(spark, [partial(materialize, t) for t in (measures, codes)])
+    measures, codes = materialize_all(
+        measures.withColumnRenamed("measure", "report"),
+        codes.withColumnRenamed("family", "report").replace(CODE_REPORTS, subset=["report"]),
+    )
 
     def write(report: str, cohort: str) -> None:
         chosen = (F.col("report") == report) & (F.col("cohort") == cohort)

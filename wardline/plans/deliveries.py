@@ -7,13 +7,14 @@ been delivered.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline import schemas
 from wardline.operators.cohorts import deaths
 from wardline.operators.joins import broadcast_if_small
 from wardline.plans.feature_store import FeatureStore
 from wardline.sources import deliveries
 from wardline.sources.batch_tables import BatchLog, KeyedTable
+from wardline.sources.delimited import read_delimited, read_hospital_files
 from wardline.sources.deliveries import EVENT_FIELDS, LINE_KEY, QUARANTINE
-from wardline.sources.text import read_numbered_lines
 from wardline.workspace import concurrently, materialize
 
 
@@ -37,8 +38,7 @@ def ingest_event_files(
     spark: SparkSession, events_path: str, output: str, table: str = "delivered_events"
 ) -> DataFrame:
     """Load headerless, unquoted event files into a typed table, setting unusable lines aside."""
-    lines = read_numbered_lines(spark, events_path).withColumnRenamed("file_path", "file_name")
-    return ingest_event_lines(lines, table, output)
+    return ingest_event_lines(deliveries.read_delivery(spark, events_path, "events"), table, output)
 
 
 class DeathRegistry:
@@ -74,12 +74,15 @@ class DeathRegistry:
 
     def merge_deliveries(self, lines: DataFrame) -> None:
         """Merge the lines of each ``delivered_on`` day in turn."""
+        lines = materialize(lines, partition_by=["delivered_on"])
         for (day,) in sorted(lines.select("delivered_on").distinct().collect()):
             self.merge(lines.where(F.col("delivered_on") == day))
 
     def compared_with_start(self) -> DataFrame:
         """The registry with each row's ``action``: inserted, updated or unchanged."""
-        start = self.table.read(before=1).select("patient_id", F.struct("death_date").alias("start"))
+        start = self.table.read(before=1).select(
+            "patient_id", F.struct("death_date").alias("start")
+        )
         action = (
             F.when(F.isnull("start"), "inserted")
             .when(F.col("start.death_date").eqNullSafe(F.col("death_date")), "unchanged")
@@ -89,7 +92,20 @@ class DeathRegistry:
         return current.select("patient_id", "death_date", action.alias("action"))
 
 
-def refresh_count_features(
+def merge_mortality_notices(
+    spark: SparkSession, mortality_path: str, notices_path: str, store: str
+) -> DataFrame:
+    """Upsert files of death notices into the registry kept in ``store``.
+
+    The first run starts the registry from the headerless CSV at ``mortality_path``.
+    """
+    registry = DeathRegistry(spark, store)
+    registry.initialize(read_delimited(spark, mortality_path, schemas.MORTALITY))
+    registry.merge(deliveries.read_delivery(spark, notices_path, "mortality"))
+    return registry.compared_with_start()
+
+
+def refresh_feature_store(
     events: DataFrame, mortality: DataFrame, lines: DataFrame, folder: str
 ) -> FeatureStore:
     """Bring the feature store in ``folder`` up to date with delivered lines of both feeds.
@@ -116,3 +132,24 @@ def refresh_count_features(
         store.apply(batch, materialize(accepted), notices.where("accepted"))
         ledger.write(batch, fresh.select("file_name").distinct())
     return store
+
+
+def refresh_count_features(
+    spark: SparkSession,
+    events_path: str,
+    mortality_path: str,
+    new_events_path: str,
+    notices_path: str,
+    store: str,
+    multiline: bool = False,
+) -> DataFrame:
+    """Update the count features kept in ``store`` with delivered files, and list what changed.
+
+    The first run starts the store from the headerless CSV at the first two paths. Files that were
+    taken in before are skipped, so the delivery folders can simply keep growing.
+    """
+    lines = deliveries.read_delivery(spark, new_events_path, "events").unionByName(
+        deliveries.read_delivery(spark, notices_path, "mortality")
+    )
+    known = read_hospital_files(spark, events_path, mortality_path, multiline)
+    return refresh_feature_store(*known, lines, store).changes_since(0)

@@ -57,9 +57,10 @@ class FeatureStore:
         )
         arrived = windows.timelines(events, mortality)
         known = self._patients.read(before=batch, only=arrived.select("patient_id"))
+        merged = windows.merge_timelines(arrived.unionByName(known))
         writers = [
             partial(self._daily.write, batch, daily),
-            partial(self._patients.merge, batch, windows.merge_timelines(arrived.unionByName(known))),
+            partial(self._patients.merge, batch, merged),
         ]
         concurrently(events.sparkSession, writers)
 

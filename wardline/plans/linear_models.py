@@ -2,6 +2,7 @@
 
 from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,9 +79,7 @@ def descend_in_passes(
         return load_weights(spark, f"{output}/pass={number}")
 
     def one_pass(number: int) -> None:
-        start = minibatch.zero_weights(1, width)
-        if number > 1:
-            start = weight_vector(saved(number - 1), width)
+        start = weight_vector(saved(number - 1), width) if number > 1 else np.zeros((1, width))
         weights = minibatch.gradient_pass(stored, start, [setting])
         save_weights(linear.weight_table(spark, weights), f"{output}/pass={number}")
 

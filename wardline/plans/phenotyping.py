@@ -2,7 +2,7 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline import schemas
@@ -11,7 +11,7 @@ from wardline.operators.clustering import OnlineKMeans, assign_clusters
 from wardline.operators.pca import COMPONENTS
 from wardline.sources import clinic
 from wardline.sources.delimited import read_delimited
-from wardline.workspace import concurrently, materialize
+from wardline.workspace import concurrently, materialize_all
 
 EXPORT_FILES = {
     "diagnoses.csv": schemas.DIAGNOSES,
@@ -21,8 +21,10 @@ EXPORT_FILES = {
 CANDIDATE_FILES = {kind: f"{kind}_candidates.txt" for kind in clinic.KINDS}
 
 
-def cluster_three_ways(tuples: DataFrame, k: int, components: int, seed: int) -> DataFrame:
-    """``patient_id, method, cluster`` by k-means, a Gaussian mixture and one online update."""
+def cluster_three_ways(
+    tuples: DataFrame, k: int, components: int, seed: int
+) -> dict[str, DataFrame]:
+    """Each patient's ``cluster`` by k-means, by a Gaussian mixture and by one online update."""
     points, dimensions = clustering.principal_points(tuples, components)
     start = OnlineKMeans.random(dimensions, k, seed=seed)
     methods = {
@@ -30,11 +32,20 @@ def cluster_three_ways(tuples: DataFrame, k: int, components: int, seed: int) ->
         "gaussian_mixture": lambda: clustering.gaussian_mixture(points, k, seed=seed),
         "online_kmeans": lambda: assign_clusters(points, start.update(points).centers),
     }
-    assignments = [
-        clustered.select("patient_id", F.lit(method).alias("method"), "cluster")
-        for method, clustered in zip(methods, concurrently(tuples.sparkSession, methods.values()))
+    return dict(zip(methods, concurrently(tuples.sparkSession, methods.values())))
+
+
+def _agreement(k: int) -> list[Column]:
+    """Aggregates that compare ``cluster`` with ``phenotype``."""
+    of_class = [F.col("phenotype") == label for label in phenotype.CLASS_NAMES]
+    table = [[F.count_if((F.col("cluster") == i) & test) for test in of_class] for i in range(k)]
+    patients = F.count("*")
+    return [
+        patients.alias("patients"),
+        F.try_divide(F.greatest(*map(F.count_if, of_class)), patients).alias("majority_share"),
+        F.array(*[count for cluster in table for count in cluster]).alias("counts"),
+        F.try_divide(sum(F.greatest(*cluster) for cluster in table), patients).alias("purity"),
     ]
-    return reduce(DataFrame.unionByName, assignments)
 
 
 def compare_clusterings(
@@ -50,28 +61,21 @@ def compare_clusterings(
     the purity that one single cluster would reach. The labels play no part in any fit.
     """
     spark = records.sparkSession
-    derived = clinical_features.feature_tuples(records), phenotype.phenotype_labels(records)
-    tuples, labels = concurrently(spark, [partial(materialize, table) for table in derived])
+    tuples, labels = materialize_all(
+        clinical_features.feature_tuples(records), phenotype.phenotype_labels(records)
+    )
     feature_sets = {"all": tuples, "filtered": clinical_features.filter_terms(tuples, candidates)}
+    fits = [partial(cluster_three_ways, t, k, components, seed) for t in feature_sets.values()]
 
-    def clustered(name: str) -> DataFrame:
-        assignments = cluster_three_ways(feature_sets[name], k, components, seed)
-        return assignments.withColumn("feature_set", F.lit(name))
-
-    assignments = concurrently(spark, [partial(clustered, name) for name in feature_sets])
-    of_class = [F.col("phenotype") == label for label in phenotype.CLASS_NAMES]
-    table = [[F.count_if((F.col("cluster") == i) & test) for test in of_class] for i in range(k)]
-    patients = F.count("*")
-    return (
-        clustering.label_clusters(reduce(DataFrame.unionByName, assignments), labels)
-        .groupBy("feature_set", "method")
-        .agg(
-            patients.alias("patients"),
-            (F.greatest(*map(F.count_if, of_class)) / patients).alias("majority_share"),
-            F.array(*[count for cluster in table for count in cluster]).alias("counts"),
-            (sum(F.greatest(*cluster) for cluster in table) / patients).alias("purity"),
+    agreement = _agreement(k)
+    reports = [
+        clustering.label_clusters(clustered, labels).agg(
+            F.lit(feature_set).alias("feature_set"), F.lit(method).alias("method"), *agreement
         )
-    )
+        for feature_set, clusterings in zip(feature_sets, concurrently(spark, fits))
+        for method, clustered in clusterings.items()
+    ]
+    return reduce(DataFrame.unionByName, reports)
 
 
 def phenotype_clustering_report(
@@ -89,7 +93,8 @@ def phenotype_clustering_report(
     """
     read = partial(read_delimited, spark, header=True, multiline=multiline, drop_malformed=True)
     exports = [read(f"{data_folder}/{name}", schema) for name, schema in EXPORT_FILES.items()]
-    records = materialize(clinic.load_clinical_tables(*exports).records())
     lists = {kind: f"{data_folder}/{name}" for kind, name in CANDIDATE_FILES.items()}
-    candidates = materialize(clinic.read_code_sets(spark, lists))
+    records, candidates = materialize_all(
+        clinic.load_clinical_tables(*exports).records(), clinic.read_code_sets(spark, lists)
+    )
     return compare_clusterings(records, candidates, clusters, components, seed)

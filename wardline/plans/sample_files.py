@@ -6,11 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline import schemas
 from wardline.operators import cohorts, features, sampling, windows
 from wardline.operators.ordering import with_row_numbers
 from wardline.sources import svmlight
-from wardline.sources.delimited import DatasetFolder, read_delimited, write_delimited
+from wardline.sources.delimited import DatasetFolder, read_hospital_files, write_delimited
 from wardline.sources.model_store import save_vocabulary
 from wardline.sources.svmlight import sample_line, write_svmlight
 from wardline.workspace import concurrently, materialize
@@ -46,8 +45,7 @@ def build_training_sets(
     Reads headerless CSV. Writes ``samples``, ``training``, ``testing``, the ``vocabulary`` and each
     stage as a sorted CSV folder. Returns ``patient_id, label, line, split``.
     """
-    raw = read_delimited(spark, events_path, schemas.EVENTS, multiline=multiline)
-    mortality = read_delimited(spark, mortality_path, schemas.MORTALITY)
+    raw, mortality = read_hospital_files(spark, events_path, mortality_path, multiline)
     events = materialize(cohorts.conform_events(raw))
     anchored = materialize(windows.anchor_events(events, mortality, prediction_days))
     observed = windows.drop_missing(windows.observation_window(anchored, observation_days))
@@ -112,7 +110,10 @@ def build_mapped_samples(
         "scaled_features": encoded.select("patient_id", "idx", "feature_value"),
     }
     writers = [
-        *[partial(write_delimited, t, f"{output}/{name}", header=True) for name, t in stages.items()],
+        partial(write_delimited, rows, f"{output}/{name}", header=True)
+        for name, rows in stages.items()
+    ]
+    writers += [
         partial(save_vocabulary, vocabulary, f"{output}/fitted_vocabulary"),
         partial(write_svmlight, samples, f"{output}/samples"),
         partial(write_svmlight, samples, f"{output}/samples_with_ids", svmlight.WITH_PATIENT),

@@ -11,7 +11,12 @@ from wardline.plans.linear_models import ROC_CURVE
 from wardline.plans.resume import ResumableRun, input_fingerprint
 from wardline.plans.sample_files import split_writers
 from wardline.sources import model_store
-from wardline.sources.delimited import DatasetFolder, read_delimited, write_delimited
+from wardline.sources.delimited import (
+    DatasetFolder,
+    read_delimited,
+    read_hospital_files,
+    write_delimited,
+)
 from wardline.sources.svmlight import WITH_PATIENT, read_svmlight, write_svmlight
 from wardline.workspace import concurrently, materialize
 
@@ -83,7 +88,7 @@ def classifier_study(
     output: str,
     width: int = schemas.FEATURE_COUNT,
 ) -> DataFrame:
-    """Write a training file, fit three classifiers from it and judge them on a validation file."""
+    """Write a training file, fit three classifiers from it and test them on a validation file."""
     spark = events.sparkSession
 
     def write_samples() -> None:
@@ -121,8 +126,7 @@ def ensemble_mortality_study(
     multiline: bool = False,
 ) -> DataFrame:
     """Run the whole ensemble study, resumably, on headerless event and mortality CSV."""
-    events = read_delimited(spark, events_path, schemas.EVENTS, multiline=multiline)
-    mortality = read_delimited(spark, mortality_path, schemas.MORTALITY)
+    events, mortality = read_hospital_files(spark, events_path, mortality_path, multiline)
     return ensemble_study(events, mortality, output, models, ratio, eta, mu, seed)
 
 

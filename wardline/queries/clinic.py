@@ -63,7 +63,8 @@ findings AS (
 histories AS (
     SELECT patient_id, bool_or(dx1) AS dx1, bool_or(dx2) AS dx2, bool_or(related) AS related,
         bool_or(rx1) AS rx1, bool_or(rx2) AS rx2, bool_or(abnormal) AS abnormal,
-        min(record_date) FILTER (findings.rx2) < min(record_date) FILTER (findings.rx1) AS rx2_first,
+        min(record_date) FILTER (findings.rx2) < min(record_date) FILTER (findings.rx1)
+            AS rx2_first,
         count(*) FILTER (glucose) AS glucose_tests, max(lab_value) FILTER (glucose) AS max_glucose
     FROM findings GROUP BY patient_id
 ),

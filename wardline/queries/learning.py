@@ -3,9 +3,8 @@
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wardline.operators import classifiers, features, sampling, validation
+from wardline.operators import classifiers, features, validation
 from wardline.operators.classifiers import Classifier
 from wardline.operators.minibatch import Setting
 from wardline.plans import studies

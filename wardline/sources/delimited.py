@@ -51,6 +51,16 @@ def read_delimited(
     return _reading_every_column(table) if drop_malformed else table
 
 
+def read_hospital_files(
+    spark: SparkSession, events_path: str, mortality_path: str, multiline: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The event log and the death registry, from headerless CSV."""
+    return (
+        read_delimited(spark, events_path, schemas.EVENTS, multiline=multiline),
+        read_delimited(spark, mortality_path, schemas.MORTALITY),
+    )
+
+
 def write_delimited(
     rows: DataFrame, path: str, sep: str = ",", header: bool = False, order_by: Sequence[str] = ()
 ) -> None:

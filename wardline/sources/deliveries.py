@@ -4,16 +4,23 @@ These feeds have no quoting: a line is split at every comma and nothing is trimm
 a job; one that cannot be used has ``accepted`` false and belongs in a quarantine.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.parsing import empty_to_null, parse_date, parse_decimal, parse_long
+from wardline.sources.text import read_numbered_lines
 
 LINE_KEY = ("file_name", "line_no")
 QUARANTINE = "file_name string, line_no bigint, line_text string"
 EVENT_FIELDS = ("patient_id", "event_id", "event_description", "event_date", "event_value")
 
 
+def read_delivery(spark: SparkSession, path: str, feed: str) -> DataFrame:
+    """The files of one feed as ``file_name, line_no, line_text, feed``."""
+    lines = read_numbered_lines(spark, path).withColumnRenamed("file_path", "file_name")
+    return lines.select(*LINE_KEY, "line_text", F.lit(feed).alias("feed"))
+
+
 def feed_lines(lines: DataFrame, feed: str) -> DataFrame:
     """The delivered lines of one feed."""
     return lines.where(F.col("feed") == feed)

@@ -1,6 +1,7 @@
 """Small files and listings on any file system that Spark can reach."""
 
 import json
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -17,13 +18,18 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed when the application ends."""
-    system, location = _locate(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
+class TemporaryFolder:
+    """A new folder with a random name, which is removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/wardline-{uuid.uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

@@ -91,11 +91,14 @@ def read_svmlight(
 
     With ``numbered``, each sample has its ``line_id`` through the files in name order.
     """
+
+    def parse(lines: DataFrame) -> DataFrame:
+        return parse_svmlight(lines, layout, width, index_base).drop("line_text")
+
     if numbered:
-        lines = read_numbered_lines(spark, path).select("line_id", "line_text")
+        parsed = read_numbered_lines(spark, path, parse).drop("file_path", "line_no")
     else:
-        lines = read_lines(spark, path)
-    parsed = materialize(parse_svmlight(lines, layout, width, index_base).drop("line_text"))
+        parsed = materialize(parse(read_lines(spark, path)))
     skipped = parsed.where(~F.col("valid")).count()
     level = logging.WARNING if skipped else logging.INFO
     log.log(level, "Skipped %d invalid sample lines in %s", skipped, path)

@@ -1,5 +1,7 @@
 """Text files whose line order matters."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,37 +14,38 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).toDF("line_text")
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_path, line_no, line_id, line_text`` for every line of a file or folder.
+def read_numbered_lines(
+    spark: SparkSession, path: str, parse: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """``file_path, line_text, line_no, line_id`` for every line of a file or folder.
 
     ``line_no`` counts from 1 within a file and ``line_id`` through all files in path order. Large
     files are still read in parallel blocks; only one row per block is ordered to find the offsets.
+    The lines are stored once, after ``parse``, which must keep every row and may drop the text.
     """
-    block = ["file_path", "block_start"]
-    lines = materialize(
-        spark.read.text(path).select(
-            F.lit(path).alias("source"),
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line_text"),
-        )
+    block = ["file_path", "_block"]
+    scan = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("value").alias("line_text"),
+        F.lit(path).alias("_source"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_serial"),
     )
+    lines = materialize(parse(scan) if parse else scan)
 
     def shift(scope: str) -> Column:
         through_block = F.sum("lines").over(Window.partitionBy(scope).orderBy(*block))
         return through_block - F.col("last_serial")
 
     shifts = materialize(
-        lines.groupBy("source", *block)
-        .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
-        .select(*block, shift("file_path").alias("in_file"), shift("source").alias("in_source"))
+        lines.groupBy("_source", *block)
+        .agg(F.count("*").alias("lines"), F.max("_serial").alias("last_serial"))
+        .select(*block, shift("file_path").alias("line_no"), shift("_source").alias("line_id"))
     )
-    return lines.join(broadcast_if_small(shifts), block).select(
-        "file_path",
-        (F.col("serial") + F.col("in_file")).alias("line_no"),
-        (F.col("serial") + F.col("in_source")).alias("line_id"),
-        "line_text",
+    return (
+        lines.join(broadcast_if_small(shifts), block)
+        .withColumns({name: F.col("_serial") + F.col(name) for name in ("line_no", "line_id")})
+        .drop("_source", "_block", "_serial")
     )
 
 

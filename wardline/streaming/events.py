@@ -28,9 +28,8 @@ class EventIngest(StreamingJob):
         counters = ", ".join(f"{name} bigint" for name in self._COUNTERS)
         self.events = BatchLog(spark, f"{folder}/events", f"{schemas.EVENTS}, {origin}")
         self.quarantine = BatchLog(spark, f"{folder}/quarantine", deliveries.QUARANTINE)
-        self._audit = BatchLog(
-            spark, f"{folder}/audit", f"file_name string, {counters}, first_date date, last_date date"
-        )
+        audit = f"file_name string, {counters}, first_date date, last_date date"
+        self._audit = BatchLog(spark, f"{folder}/audit", audit)
 
     def start(self, lines: DataFrame) -> StreamingQuery:
         """Follow a stream of ``file_name, line_no, delivered_on, line_text``."""

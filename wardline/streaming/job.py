@@ -5,6 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wardline.workspace import scratch_scope
+
 
 def read_file_stream(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
@@ -32,6 +34,10 @@ class StreamingJob(ABC):
         self.folder = folder
         self.interval = interval
 
+    @abstractmethod
+    def start(self, *inputs) -> StreamingQuery:
+        """Start following the job's input streams."""
+
     @abstractmethod
     def store_batch(self, rows: DataFrame, batch: int) -> None:
         """Store the effect of one micro-batch."""
@@ -40,12 +46,21 @@ class StreamingJob(ABC):
     def read(self) -> DataFrame:
         """The result as of the last complete batch."""
 
+    def run(self, *inputs) -> DataFrame:
+        """Start the job, wait until it ends and return its result."""
+        self.start(*inputs).awaitTermination()
+        return self.read()
+
+    def _process(self, rows: DataFrame, batch: int) -> None:
+        with scratch_scope(self.spark):
+            self.store_batch(rows, batch)
+
     def _start(self, rows: DataFrame, output_mode: str = "append") -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             rows.writeStream.outputMode(output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self.store_batch)
+            .foreachBatch(self._process)
             .trigger(**trigger)
             .start()
         )

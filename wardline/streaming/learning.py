@@ -85,7 +85,7 @@ class OnlineLogistic(StreamingJob):
     ):
         super().__init__(spark, folder, interval)
         self._setting = minibatch.Setting(eta, mu)
-        self._width = minibatch.zero_weights(1, width).size
+        self._width = width
         self._models = BatchLog(spark, f"{folder}/models", schemas.MODEL_WEIGHTS)
         self._progress = BatchLog(spark, f"{folder}/progress", self._PROGRESS)
 

@@ -21,20 +21,15 @@ class RiskScores(StreamingJob):
         schema = "patient_id bigint, events bigint, probability double, prediction int"
         self._scores = KeyedTable(spark, f"{folder}/scores", schema, ["patient_id"])
 
-    def start(
-        self, events: DataFrame, maxima: DataFrame, feature_map: DataFrame, weights: DataFrame
-    ) -> StreamingQuery:
+    def start(self, events: DataFrame, vocabulary: DataFrame, weights: DataFrame) -> StreamingQuery:
         """Follow a stream of events that are already cut to the observation windows.
 
-        With the training ``maxima`` fixed, a margin is a sum over events, so a patient's state is
-        one number per model. That state belongs to these models: give new ones a new folder.
+        The vocabulary fixes each code's position and maximum, so a margin is a sum over events and
+        a patient's state is one number per model. New models therefore need a new folder.
         """
         by_position, model_ids = linear.weights_by_position(weights)
-        codes = materialize(
-            maxima.select("event_id", "max_count")
-            .join(feature_map, "event_id")
-            .join(by_position, "idx", "left")
-        )
+        fitted = vocabulary.where(F.isnotnull("idx")).select("event_id", "idx", "max_count")
+        codes = materialize(fitted.join(by_position, "idx", "left"))
         margins = [
             F.zeroifnull(F.sum(F.col("weights")[model] / F.col("max_count")))
             for model in range(len(model_ids))

@@ -7,16 +7,18 @@ names.
 import re
 import tempfile
 import threading
-import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import partial
 from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.sources import files
+from wardline.sources.files import TemporaryFolder
 
 T = TypeVar("T")
 
@@ -24,6 +26,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
 _setup_lock = threading.Lock()
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,18 +37,30 @@ def shared_folder(spark: SparkSession) -> str:
         if not folder:
             if not re.fullmatch(r"local(\[.*\])?", context.master):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder all executors can reach")
-            folder = f"file://{tempfile.gettempdir()}/wardline-{uuid.uuid4().hex}"
-            files.make_temporary_folder(spark, folder)
+            folder = TemporaryFolder(spark, f"file://{tempfile.gettempdir()}").path
         if not context.getCheckpointDir():
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder under the shared folder that lasts until the application ends."""
-    folder = f"{shared_folder(spark)}/wardline-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, folder)
-    return folder
+    """A new, empty folder under the shared folder.
+
+    It lasts until the end of the enclosing ``scratch_scope``, or else of the application.
+    """
+    return TemporaryFolder(spark, _scope_folder.get() or shared_folder(spark)).path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made within a block when it ends, as an endless stream must."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    token = _scope_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -76,8 +91,18 @@ def local_table(spark: SparkSession, columns: Mapping[str, Sequence], schema: st
     return spark.createDataFrame(pa.table(dict(columns)), schema)
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def concurrently(
+    spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = MAX_CONCURRENT_ACTIONS
+) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    with ThreadPoolExecutor(at_once) as pool:
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [future.result() for future in futures]
+
+
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """Materialize independent tables side by side."""
+    return concurrently(tables[0].sparkSession, [partial(materialize, table) for table in tables])
