@@ -137,6 +137,7 @@ def test_separate_blobs_are_recovered(spark):
 
 def test_fewer_distinct_points_than_clusters(spark):
     assert len(clustering.fit_kmeans(points(spark, [(0, 0)] * 5 + [(1, 1)]))) == 2
+    assert len(clustering.fit_kmeans(points(spark, np.eye(4, 8)), k=10)) == 4
     alike = clustering.gaussian_mixture(points(spark, [(2, 2)] * 4))
     assert {row.cluster for row in alike.collect()} == {0}
 

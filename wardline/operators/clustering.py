@@ -61,7 +61,9 @@ def fit_kmeans(
     if points.isEmpty():
         return np.empty((0, 0))
     vectors = points.select(array_to_vector("point").alias("features"))
-    centers = np.array(KMeans(k=k, maxIter=iterations, seed=seed).fit(vectors).clusterCenters())
+    # Spark's block solver fails when there are fewer distinct points than clusters.
+    estimator = KMeans(k=k, maxIter=iterations, seed=seed, solver="row")
+    centers = np.array(estimator.fit(vectors).clusterCenters())
     # Spark can end with too few centres or an idle one. The worst-served point then gets its own.
     for _ in range(k):
         used, distance, farthest = (

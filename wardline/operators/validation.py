@@ -144,9 +144,9 @@ def search_leaf_size(
         scored = materialize(forest.predict(validate).select("label", "probability"))
         return forest, roc_auc(scored, F.col("probability")).first().auc
 
-    # Each growing forest caches its own binned copy of the samples, hence only two at a time.
+    # Each growing forest caches its own binned copy of the samples, hence only three at a time.
     attempts = [partial(attempt, size) for size in leaf_sizes]
-    forests, areas = zip(*concurrently(spark, attempts, at_once=2))
+    forests, areas = zip(*concurrently(spark, attempts, at_once=3))
     best = max(range(len(areas)), key=lambda i: (areas[i] or 0.0, leaf_sizes[i]))
     report = local_table(spark, {"min_leaf": leaf_sizes, "auc": areas}, "min_leaf int, auc double")
     return report.select(
