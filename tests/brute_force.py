@@ -117,7 +117,7 @@ def exact_svm(x, y, passes=150):
 
 def tree_probabilities(x, y, unseen, depth, rng=None, min_leaf=1):
     """Grow a greedy Gini tree on every threshold. With ``rng`` it is one tree of a forest."""
-    result = np.zeros(len(unseen))
+    result, by_feature = np.zeros(len(unseen)), x.T
 
     def grow(rows, targets, depth):
         result[targets] = y[rows].mean()
@@ -125,7 +125,11 @@ def tree_probabilities(x, y, unseen, depth, rng=None, min_leaf=1):
             return
         width = x.shape[1]
         tried = rng.choice(width, round(width**0.5), replace=False) if rng else np.arange(width)
-        columns = x[np.ix_(rows, tried)]
+        columns = by_feature[tried][:, rows].T
+        varying = columns.min(axis=0) < columns.max(axis=0)
+        if not varying.any():
+            return
+        tried, columns = tried[varying], columns[:, varying]
         order = columns.argsort(axis=0)
         values = np.take_along_axis(columns, order, axis=0)
         left = np.arange(1, len(rows))[:, None]
@@ -147,7 +151,7 @@ def tree_probabilities(x, y, unseen, depth, rng=None, min_leaf=1):
 
 
 def forest_probabilities(x, y, unseen, trees, min_leaf=1):
-    rng = np.random.default_rng(1)
+    rng, x = np.random.default_rng(1), np.asfortranarray(x)
     return np.mean([tree_probabilities(x, y, unseen, 30, rng, min_leaf) for _ in range(trees)], 0)
 
 

@@ -18,6 +18,7 @@ from wardline.plans import (
     sample_files,
     studies,
 )
+from wardline.plans.feature_store import FeatureStore
 from wardline.plans.resume import ResumableRun
 from wardline.queries import deliveries as delivery_queries
 from wardline.queries import features as feature_queries
@@ -144,18 +145,24 @@ def test_training_replaces_saved_models_and_evaluation_loads_them(spark, files,
     model = f"{out}/model"
     members = linear_models.train_bagged_ensemble(spark, files["samples"], model, feature_count=2)
     assert_rows(load_weights(spark, model), [tuple(row[:3]) for row in members.collect()])
-    curve = linear_models.evaluate_saved_ensemble(spark, model, files["samples"], f"{out}/roc")
+    curve = linear_models.evaluate_saved_ensemble(spark, model, files["samples"], out)
     assert curve.first().auc == 1
 
     linear_models.train_sgd_model(spark, files["samples"], model, feature_count=2)
     assert load_weights(spark, model).count() == 2
-    linear_models.evaluate_saved_model(spark, model, files["samples"], f"{out}/roc")
+    linear_models.evaluate_saved_model(spark, model, files["samples"], out)
     header, origin, *points = lines_of(f"{out}/roc")
     assert header == "point,threshold,true_positives,false_positives,tpr,fpr,auc"
     assert origin == "0,,0,0,0.0,0.0,1.0"
     assert [point.split(",")[2:4] for point in points] == [["10", "0"], ["10", "10"]]
 
 
+def test_a_model_never_replaces_a_folder_of_other_files(spark, files):
+    with pytest.raises(FileExistsError):
+        linear_models.train_sgd_model(spark, files["samples"], files["dataset"], feature_count=2)
+    assert Path(files["events"]).read_text() == EVENTS
+
+
 def test_minibatch_training_resumes_after_the_last_saved_pass(spark, files, out, caplog):
     def train(folder: str, passes: int) -> list:
         weights = linear_models.train_minibatch_model(
@@ -275,7 +282,7 @@ def test_a_refresh_that_stops_and_repeats_equals_a_rebuild(spark, odd_folder, ou
         patch.setattr(BatchLog, "write", stop_at_the_ledger)
         deliveries.refresh_feature_store(events, mortality, lines, out)
     for _ in range(2):
-        store = deliveries.refresh_feature_store(events, mortality, lines, out)
+        deliveries.refresh_feature_store(events, mortality, lines, out)
 
     def extended(table, parse, feed):
         added = parse(feeds.feed_lines(lines, feed)).where("accepted")
@@ -285,5 +292,5 @@ def test_a_refresh_that_stops_and_repeats_equals_a_rebuild(spark, odd_folder, ou
         extended(events, feeds.parse_event_lines, "events"),
         extended(mortality, feeds.parse_death_notices, "mortality"),
     )
-    stored = store.features.read().select(*rebuilt.columns)
+    stored = FeatureStore(spark, out).read().select(*rebuilt.columns)
     assert_rows(stored, [tuple(row) for row in rebuilt.collect()])

@@ -109,6 +109,11 @@ def test_a_sample_line_is_parsed_once_and_filtered_in_the_scan(spark, odd_folder
     assert "EqualTo(sample_set,train)" in plan
 
 
+def test_scoring_neither_shuffles_samples_nor_copies_the_weights_into_them(spark, odd_folder):
+    plan = plan_of(scoring.score_linear_models(spark, odd_folder))
+    assert "hashpartitioning" not in plan and "_matrix" not in plan
+
+
 def test_scratch_tables_go_to_the_configured_shared_folder(spark):
     stored = workspace.materialize(spark.range(3))
     assert all(spark.conf.get("spark.checkpoint.dir") in name for name in stored.inputFiles())

@@ -110,7 +110,7 @@ def test_clinic_exports_can_have_their_own_column_names(spark):
         spark.createDataFrame([], schemas.MEDICATION_ORDERS),
         {clinic.LAB: clinic.ExportColumns("Date_Resulted", "Test", "Result", patient="Member")},
     )
-    assert_rows(tables.labs, [("p", date(2020, 1, 2), "glucose", 1200.0)])
+    assert_rows(tables.labs, [("lab", "p", date(2020, 1, 2), "glucose", 1200.0)])
 
 
 def test_code_sets_are_normalised(spark, tmp_path):

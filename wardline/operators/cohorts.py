@@ -66,11 +66,16 @@ def with_cohort(patients: DataFrame, mortality: DataFrame) -> DataFrame:
     return patients.join(labels, "patient_id", "left").select(*patients.columns, cohort_name())
 
 
+def with_patient_facts(events: DataFrame, facts: DataFrame) -> DataFrame:
+    """Give each event its patient's row of ``facts``, however many events one patient has."""
+    return lookup(events, facts, "patient_id", scatter_by=["event_id"])
+
+
 def attach_outcome(events: DataFrame, mortality: DataFrame) -> DataFrame:
     """Add ``label``, 1 for the dead and 0 for the living, to every identified event."""
     events = identified(events)
     labels = with_key_rows(deaths(mortality).select("patient_id", "label"), events, "patient_id")
-    return lookup(events, labels.fillna({"label": 0}), "patient_id")
+    return with_patient_facts(events, labels.fillna({"label": 0}))
 
 
 def dead_events(labelled: DataFrame) -> DataFrame:

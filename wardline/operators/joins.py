@@ -1,5 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,14 +26,19 @@ def with_key_rows(facts: DataFrame, rows: DataFrame, key: str) -> DataFrame:
 
 
 def lookup(
-    rows: DataFrame, facts: DataFrame, key: str, min_hot_rows: int = MIN_HOT_KEY_ROWS
+    rows: DataFrame,
+    facts: DataFrame,
+    key: str,
+    scatter_by: Sequence[str] = (),
+    min_hot_rows: int = MIN_HOT_KEY_ROWS,
 ) -> DataFrame:
     """Left-join ``rows`` to ``facts``, which has one row per key and that key's ``key_rows``.
 
-    The facts of the heaviest keys are broadcast, and their rows pass through the shuffle join
-    under a stand-in key that scatters them over all tasks. Any other key has fewer than
-    ``min_hot_rows`` rows or less than ``1 / MAX_HOT_KEYS`` of them. Adaptive skew handling is no
-    substitute: it steps aside whenever a later aggregate could reuse the join's partitioning.
+    The facts of the heaviest keys are broadcast. Their rows pass through the shuffle join under a
+    stand-in key, which scatters them by input partition and by the ``scatter_by`` columns. Any
+    other key has fewer than ``min_hot_rows`` rows or less than ``1 / MAX_HOT_KEYS`` of them.
+    Adaptive skew handling is no substitute: it steps aside whenever a later aggregate could reuse
+    the join's partitioning.
     """
     columns = [name for name in facts.columns if name not in (key, "key_rows")]
     facts = materialize(facts.where(F.col(key).isNotNull()))
@@ -44,7 +51,7 @@ def lookup(
     cold = facts.select(F.col(key).alias("_route"), F.struct(*columns).alias("_cold"))
 
     scattered = F.col("_hot").isNotNull() | F.col(key).isNull()
-    stand_in = F.spark_partition_id().cast(rows.schema[key].dataType)
+    stand_in = F.hash(F.spark_partition_id(), *scatter_by).cast(rows.schema[key].dataType)
     found = F.when(scattered, F.col("_hot")).otherwise(F.col("_cold"))
     return (
         rows.join(F.broadcast(hot), key, "left")

@@ -33,8 +33,12 @@ def with_matrix_margins(
     """
     if matrix.size > max_inline:
         return _joined_margins(samples, weight_table(samples.sparkSession, matrix))[0]
-    products = F.transform(array_literal(matrix), lambda row: sparse.dot(F.col("features"), row))
-    return samples.withColumn("margins", products)
+    # As a literal, the matrix would be printed with every plan and shipped number by number.
+    held = local_table(samples.sparkSession, {"rows": [list(matrix)]}, "rows array<array<double>>")
+    products = F.transform("_matrix", lambda row: sparse.dot(F.col("features"), row))
+    return samples.withColumn("_matrix", held.scalar()).select(
+        *samples.columns, products.alias("margins")
+    )
 
 
 def with_margins(

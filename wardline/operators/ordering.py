@@ -24,6 +24,11 @@ def sort_evenly(rows: DataFrame, order_by: Sequence[str | Column]) -> DataFrame:
     return tagged.orderBy(*order_by, "_origin").drop("_origin")
 
 
+def sorted_copy(rows: DataFrame, order_by: Sequence[str | Column]) -> DataFrame:
+    """Sort once. Any filter or projection of the result can then be written as ordered files."""
+    return checkpoint(sort_evenly(rows, order_by))
+
+
 def with_row_numbers(
     rows: DataFrame, order_by: Sequence[str | Column], name: str = "row_no", start: int = 1
 ) -> DataFrame:

@@ -84,10 +84,12 @@ def train_members(
     shards = shards or max(MIN_SHARDS, ceil(max(sizes) / SHARD_SAMPLES))
 
     descend = _shard_pass(shard_step(eta, shards), mu)
+    shard = (F.col("model_id") - 1) * shards + F.pmod(F.hash(key), F.lit(shards))
+    # Placing shards by number keeps hash collisions from doubling the work of one task.
     passes = (
-        dealt.select("model_id", F.col(key).alias("key"), "label", "features")
-        .withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards)))
-        .groupBy("model_id", "shard")
+        dealt.select("model_id", shard.alias("shard"), F.col(key).alias("key"), "label", "features")
+        .repartitionById(max(MIN_SHARDS, ceil(sum(sizes) / SHARD_SAMPLES)), "shard")
+        .groupBy("shard")
         .applyInArrow(descend, "model_id int, idx int, weight double")
     )
     zeros = dealt.sparkSession.range(models * width).select(

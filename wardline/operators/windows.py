@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.operators.cohorts import conform_events, death_records, identified
-from wardline.operators.joins import lookup, with_key_rows
+from wardline.operators.cohorts import conform_events, death_records, identified, with_patient_facts
+from wardline.operators.joins import with_key_rows
 
 PREDICTION_DAYS = 30
 OBSERVATION_DAYS = 2000
@@ -64,7 +64,7 @@ def anchor_to_timelines(
 ) -> DataFrame:
     """Add ``label, index_date`` and ``time_difference``, the days before the index date."""
     facts = patients.select("patient_id", "label", index_date(prediction_days), "key_rows")
-    return lookup(rows, facts, "patient_id").withColumn(
+    return with_patient_facts(rows, facts).withColumn(
         "time_difference", F.datediff("index_date", "event_date")
     )
 
@@ -110,7 +110,7 @@ def events_in_window(
     events = conform_events(events)
     facts = with_key_rows(indexed.select("patient_id", "index_date"), events, "patient_id")
     return (
-        lookup(events, facts, "patient_id")
+        with_patient_facts(events, facts)
         .where(F.datediff("index_date", "event_date").between(0, days))
         .select("patient_id", "event_id", "event_value")
     )

@@ -27,7 +27,7 @@ def ingest_event_lines(lines: DataFrame, table: str, output: str) -> DataFrame:
     events = parsed.where("accepted").select(*EVENT_FIELDS)
     rejected = deliveries.rejected_lines(parsed)
     writers = [
-        lambda: events.write.saveAsTable(table, "parquet", "overwrite", path=f"{output}/events"),
+        lambda: events.write.saveAsTable(table, "parquet", "overwrite", path=f"{output}/accepted"),
         lambda: rejected.write.parquet(f"{output}/quarantine", mode="overwrite"),
     ]
     concurrently(lines.sparkSession, writers)
@@ -107,12 +107,14 @@ def merge_mortality_notices(
 
 def refresh_feature_store(
     events: DataFrame, mortality: DataFrame, lines: DataFrame, folder: str
-) -> FeatureStore:
+) -> DataFrame:
     """Bring the feature store in ``folder`` up to date with delivered lines of both feeds.
 
     The first call stores the counts of ``events`` and ``mortality`` as batch 0. Every call then
     takes in the files that the ledger does not list yet, as one batch. The ledger is written last:
     after a stop the unfinished batch is redone in place, and no line is counted twice.
+
+    Returns what the latest batch of deliveries changed.
     """
     spark = lines.sparkSession
     store = FeatureStore(spark, folder)
@@ -131,7 +133,8 @@ def refresh_feature_store(
         accepted = new_events.where("accepted").select(*EVENT_FIELDS).drop("event_description")
         store.apply(batch, materialize(accepted), notices.where("accepted"))
         ledger.write(batch, fresh.select("file_name").distinct())
-    return store
+    latest = ledger.batches()[-1]
+    return store.changes(latest).where(F.lit(latest > 0))
 
 
 def refresh_count_features(
@@ -152,4 +155,4 @@ def refresh_count_features(
         deliveries.read_delivery(spark, notices_path, "mortality")
     )
     known = read_hospital_files(spark, events_path, mortality_path, multiline)
-    return refresh_feature_store(*known, lines, store).changes_since(0)
+    return refresh_feature_store(*known, lines, store)

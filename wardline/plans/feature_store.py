@@ -40,10 +40,11 @@ class FeatureStore:
             "patient_id bigint, label int, last_date date, death_date date, key_rows bigint",
             ["patient_id"],
         )
-        self.features = KeyedTable(
+        self._features = KeyedTable(
             spark,
             f"{folder}/features",
-            "patient_id bigint, event_id string, label int, index_date date, event_count bigint",
+            "patient_id bigint, event_id string, label int, index_date date, event_count bigint, "
+            "old_count bigint",
             _KEY,
         )
 
@@ -64,32 +65,30 @@ class FeatureStore:
         ]
         concurrently(events.sparkSession, writers)
 
-        touched = self._patients.upserted(batch)
-        old = self.features.read(before=batch, only=touched.select("patient_id"))
+        touched = self._patients.changes(batch)
+        old = self._features.read(before=batch, only=touched.select("patient_id"))
         differing = (
             self._recount(batch, touched)
             .join(old.select(*_KEY, F.struct(*_VALUES).alias("old")), _KEY, "full")
             .where(~F.struct(*_VALUES).eqNullSafe(F.col("old")))
+            .withColumn("old_count", F.zeroifnull("old.event_count"))
         )
-        self.features.merge(batch, differing, deleted=F.isnull("event_count"))
+        self._features.merge(batch, differing, deleted=F.isnull("event_count"))
 
-    def changes_since(self, batch: int) -> DataFrame:
-        """``old_count, new_count, action`` of the counts that differ from those after a batch."""
-        keys = self.features.changed_keys(after=batch)
+    def read(self) -> DataFrame:
+        """``patient_id, event_id, label, index_date, event_count`` as they stand now."""
+        return self._features.read().drop("old_count")
 
-        def counts(table: DataFrame, name: str) -> DataFrame:
-            return table.select(*_KEY, F.col("event_count").alias(name))
-
-        old = counts(self.features.read(before=batch + 1, only=keys), "old_count")
-        new = counts(self.features.read(only=keys), "new_count")
+    def changes(self, batch: int) -> DataFrame:
+        """``old_count, new_count, action`` of the counts that one batch changed."""
         action = (
             F.when(F.col("old_count") == 0, "inserted")
             .when(F.col("new_count") == 0, "deleted")
             .otherwise("updated")
         )
         return (
-            old.join(new, _KEY, "full")
-            .fillna(0, ["old_count", "new_count"])
+            self._features.changes(batch)
+            .select(*_KEY, "old_count", F.zeroifnull("event_count").alias("new_count"))
             .where(F.col("old_count") != F.col("new_count"))
             .withColumn("action", action)
         )

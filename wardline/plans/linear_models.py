@@ -3,19 +3,19 @@
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.operators import linear, metrics, minibatch, sampling, sgd
 from wardline.plans.resume import ResumableRun, input_fingerprint
 from wardline.schemas import FEATURE_COUNT
-from wardline.sources.delimited import write_delimited
+from wardline.sources.delimited import read_delimited, write_delimited
 from wardline.sources.model_store import load_weights, save_weights, weight_vector
-from wardline.sources.svmlight import parse_svmlight, read_svmlight, valid_samples
-from wardline.sources.text import read_lines, read_numbered_lines
+from wardline.sources.svmlight import read_svmlight
+from wardline.sources.text import read_lines
 from wardline.workspace import materialize
 
-ROC_CURVE = (
+_ROC_CURVE = (
     "point bigint, threshold double, true_positives bigint, false_positives bigint, tpr double, "
     "fpr double, auc double"
 )
@@ -101,25 +101,34 @@ def train_minibatch_model(
     feature_count: int = FEATURE_COUNT,
 ) -> DataFrame:
     """Train a logistic model by resumable mini-batch passes over sample files."""
-    lines = read_numbered_lines(spark, samples_path)
-    samples = valid_samples(parse_svmlight(lines, width=feature_count))
+    samples = read_svmlight(spark, samples_path, width=feature_count, numbered=True)
     fingerprint = input_fingerprint(read_lines(spark, samples_path))
     setting = minibatch.Setting(eta, mu)
     return descend_in_passes(samples, output, passes, setting, batches, feature_count, fingerprint)
 
 
-def write_roc_curve(scored: DataFrame, path: str) -> DataFrame:
-    """Write the ROC points of ``probability`` in order, each with the area, and return them."""
-    curve = metrics.roc_curve(scored, metrics.tied_score())
-    write_delimited(curve, path, header=True, order_by=["point"])
+def write_roc_curve(scored: DataFrame, score: Column, output: str) -> DataFrame:
+    """Write the ROC points to ``roc`` in order, each with the area, and return them."""
+    curve = metrics.roc_curve(scored, score)
+    write_delimited(curve, f"{output}/roc", header=True, order_by=["point"])
     return curve
 
 
-def _first_model_id(weights: DataFrame, model_path: str) -> int:
-    model_id = weights.agg(F.min("model_id")).first()[0]
-    if model_id is None:
+def read_roc_area(spark: SparkSession, output: str) -> float | None:
+    """The area that ``write_roc_curve`` wrote."""
+    return read_delimited(spark, f"{output}/roc", _ROC_CURVE, header=True).first().auc
+
+
+def _evaluate(weights: DataFrame, samples_path: str, output: str, width: int) -> DataFrame:
+    samples = read_svmlight(weights.sparkSession, samples_path, width=width)
+    return write_roc_curve(linear.score_ensemble(samples, weights), metrics.tied_score(), output)
+
+
+def _saved_models(spark: SparkSession, model_path: str) -> DataFrame:
+    weights = load_weights(spark, model_path)
+    if weights.isEmpty():
         raise ValueError(f"No model is saved at {model_path}")
-    return model_id
+    return weights
 
 
 def evaluate_saved_model(
@@ -130,10 +139,9 @@ def evaluate_saved_model(
     feature_count: int = FEATURE_COUNT,
 ) -> DataFrame:
     """Write the exact ROC curve of a saved model; of the first one, if the folder has several."""
-    weights = load_weights(spark, model_path)
-    model = weights.where(F.col("model_id") == _first_model_id(weights, model_path))
-    samples = read_svmlight(spark, samples_path, width=feature_count)
-    return write_roc_curve(linear.score_ensemble(samples, model), output)
+    weights = _saved_models(spark, model_path)
+    first = weights.where(F.col("model_id") == weights.agg(F.min("model_id")).first()[0])
+    return _evaluate(first, samples_path, output, feature_count)
 
 
 def evaluate_saved_ensemble(
@@ -144,7 +152,4 @@ def evaluate_saved_ensemble(
     feature_count: int = FEATURE_COUNT,
 ) -> DataFrame:
     """Write the exact ROC curve of a saved ensemble's mean probability."""
-    weights = load_weights(spark, model_path)
-    _first_model_id(weights, model_path)
-    samples = read_svmlight(spark, samples_path, width=feature_count)
-    return write_roc_curve(linear.score_ensemble(samples, weights), output)
+    return _evaluate(_saved_models(spark, model_path), samples_path, output, feature_count)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.operators import cohorts, features, sampling, windows
-from wardline.operators.ordering import with_row_numbers
+from wardline.operators.ordering import sorted_copy, with_row_numbers
 from wardline.sources import svmlight
 from wardline.sources.delimited import DatasetFolder, read_hospital_files, write_delimited
 from wardline.sources.model_store import save_vocabulary
@@ -47,26 +47,31 @@ def build_training_sets(
     """
     raw, mortality = read_hospital_files(spark, events_path, mortality_path, multiline)
     events = materialize(cohorts.conform_events(raw))
-    anchored = materialize(windows.anchor_events(events, mortality, prediction_days))
+    by_code, by_index = ["patient_id", "event_id"], ["patient_id", "idx"]
+
+    # Each sorted table serves three folders; positions follow the codes, so both orders agree.
+    anchored = sorted_copy(
+        windows.anchor_events(events, mortality, prediction_days), [*by_code, "time_difference"]
+    )
     observed = windows.drop_missing(windows.observation_window(anchored, observation_days))
     counts = materialize(features.count_features(observed))
     vocabulary = features.build_vocabulary(counts)
-    encoded = features.encode_features(counts, vocabulary)
+    encoded = sorted_copy(features.encode_features(counts, vocabulary), by_index)
     samples = _in_patient_order(features.collect_sparse(encoded))
     samples = sampling.train_test_split(samples, "patient_id", test_share, seed)
 
-    def stage(name: str, rows: DataFrame, *order_by: str, sep: str = ",") -> Callable[[], None]:
-        return partial(write_delimited, rows, f"{output}/{name}", sep=sep, order_by=order_by)
-
-    by_code, by_index = ("patient_id", "event_id"), ("patient_id", "idx")
-    writers = [
-        stage("alive_events", cohorts.alive_events(anchored), *by_code, "time_difference"),
-        stage("dead_events", cohorts.dead_events(anchored), *by_code, "time_difference"),
-        stage("windowed_events", observed, *by_code, "time_difference"),
-        stage("counts", counts.select(*by_code, "event_count"), *by_code),
-        stage("indexed_counts", encoded.select(*by_index, "event_count"), *by_index),
-        stage("scaled_values", encoded.select(*by_index, "feature_value"), *by_index),
-        stage("vocabulary", vocabulary.select("idx", "event_id"), sep=" "),
+    stages = {
+        "alive_events": cohorts.alive_events(anchored),
+        "dead_events": cohorts.dead_events(anchored),
+        "windowed_events": observed,
+        "counts": encoded.select(*by_code, "event_count"),
+        "indexed_counts": encoded.select(*by_index, "event_count"),
+        "scaled_values": encoded.select(*by_index, "feature_value"),
+    }
+    positions = vocabulary.select("idx", "event_id")
+    writers = [partial(write_delimited, rows, f"{output}/{name}") for name, rows in stages.items()]
+    writers += [
+        partial(write_delimited, positions, f"{output}/vocabulary", sep=" "),
         partial(save_vocabulary, vocabulary, f"{output}/fitted_vocabulary"),
         partial(write_svmlight, samples, f"{output}/samples"),
         *split_writers(samples, output),

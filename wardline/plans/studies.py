@@ -6,17 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline import schemas
-from wardline.operators import features, linear, metrics, sampling, sgd, validation
-from wardline.plans.linear_models import ROC_CURVE
+from wardline.operators import features, linear, sampling, sgd, validation
+from wardline.plans.linear_models import read_roc_area, write_roc_curve
 from wardline.plans.resume import ResumableRun, input_fingerprint
 from wardline.plans.sample_files import split_writers
 from wardline.sources import model_store
-from wardline.sources.delimited import (
-    DatasetFolder,
-    read_delimited,
-    read_hospital_files,
-    write_delimited,
-)
+from wardline.sources.delimited import DatasetFolder, read_hospital_files
 from wardline.sources.svmlight import WITH_PATIENT, read_svmlight, write_svmlight
 from wardline.workspace import concurrently, materialize
 
@@ -69,15 +64,13 @@ def ensemble_study(
         scored = linear.score_ensemble(training.unionByName(testing), ensemble)
         scored.write.parquet(f"{output}/scores", mode="overwrite")
         held_out = scores().where(F.col("split") == "testing")
-        curve = metrics.roc_curve(held_out, F.col("probability"))
-        write_delimited(curve, f"{output}/roc", header=True, order_by=["point"])
+        write_roc_curve(held_out, F.col("probability"), output)
 
     run = ResumableRun(spark, output)
     run.stage("samples", write_samples, inputs=input_fingerprint(events, mortality), seed=seed)
     run.stage("ensemble", train, models=models, ratio=ratio, eta=eta, mu=mu)
     run.stage("evaluation", evaluate)
-    area = read_delimited(spark, f"{output}/roc", ROC_CURVE, header=True).first().auc
-    return scores().withColumn("auc", F.lit(area).cast("double"))
+    return scores().withColumn("auc", F.lit(read_roc_area(spark, output)).cast("double"))
 
 
 def classifier_study(

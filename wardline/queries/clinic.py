@@ -1,5 +1,7 @@
 """Clinic records, diabetes phenotypes and clinic features."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,8 +92,11 @@ def candidates(spark: SparkSession, folder: str) -> DataFrame:
     return clinic.candidate_terms(read_table(spark, folder, "candidate_codes"))
 
 
-def _evidence(spark: SparkSession, folder: str, criteria: Criteria) -> DataFrame:
-    return phenotype.diabetes_evidence(load_clinical_tables(spark, folder), criteria)
+def _evidence(
+    spark: SparkSession, folder: str, criteria: Criteria, kinds: Sequence[str] = clinic.KINDS
+) -> DataFrame:
+    records = load_clinical_tables(spark, folder).where(F.col("kind").isin(*kinds))
+    return phenotype.diabetes_evidence(records, criteria)
 
 
 T2DM_CASES_SQL = f"""
@@ -103,7 +108,8 @@ def t2dm_cases(
     spark: SparkSession, folder: str, criteria: Criteria = DEFAULT_CRITERIA
 ) -> DataFrame:
     """The type 2 diabetes cases, with the rule path that admits each."""
-    return phenotype.t2dm_cases(_evidence(spark, folder, criteria))
+    kinds = clinic.DIAGNOSIS, clinic.MEDICATION
+    return phenotype.t2dm_cases(_evidence(spark, folder, criteria, kinds))
 
 
 T2DM_CONTROLS_SQL = f"""
@@ -116,7 +122,8 @@ def t2dm_controls(
     spark: SparkSession, folder: str, criteria: Criteria = DEFAULT_CRITERIA
 ) -> DataFrame:
     """The patients shown to be free of diabetes, with their glucose tests."""
-    return phenotype.t2dm_controls(_evidence(spark, folder, criteria))
+    kinds = clinic.DIAGNOSIS, clinic.LAB
+    return phenotype.t2dm_controls(_evidence(spark, folder, criteria, kinds))
 
 
 T2DM_PHENOTYPE_SQL = f"WITH {PHENOTYPE_CTES} SELECT patient_id, phenotype FROM phenotypes"

@@ -103,7 +103,6 @@ def refresh_count_features(
 ) -> DataFrame:
     """Update stored count features with the delivered events and deaths; list what changed."""
     lines = read_table(spark, folder, "export_lines")
-    store = deliveries.refresh_feature_store(
+    return deliveries.refresh_feature_store(
         *hospital_tables(spark, folder), lines, output or scratch_folder(spark)
     )
-    return store.changes_since(0)

@@ -99,14 +99,9 @@ class KeyedTable:
             versions = versions.join(only, only.columns, "left_semi")
         return self._current(versions)
 
-    def upserted(self, batch: int) -> DataFrame:
-        """The rows that one batch wrote."""
-        return self._changes.read([batch]).where(~F.col("_deleted")).select(*self.columns)
-
-    def changed_keys(self, after: int) -> DataFrame:
-        """The keys written or removed after a batch, possibly repeated."""
-        later = [batch for batch in self._changes.batches() if batch > after]
-        return self._changes.read(later).select(*self.keys)
+    def changes(self, batch: int) -> DataFrame:
+        """The rows that one batch merged, whether as upserts or as deletes."""
+        return self._changes.read([batch]).select(*self.columns)
 
     def _parts(self, before: float) -> tuple[list[int], list[int]]:
         snapshot = self._snapshots.batches(before)[-1:]

@@ -31,30 +31,30 @@ STANDARD_COLUMNS = {
 
 
 class ClinicalTables(NamedTuple):
-    """Typed records: ``patient_id, record_date, term``, and ``lab_value`` for labs."""
+    """Typed records: ``kind, patient_id, record_date, term, lab_value``. Only labs have a value."""
 
     diagnoses: DataFrame
     labs: DataFrame
     medications: DataFrame
 
     def records(self) -> DataFrame:
-        """The three tables stacked, told apart by ``kind``."""
-        tagged = [table.withColumn("kind", F.lit(kind)) for kind, table in zip(KINDS, self)]
-        stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
-        return stacked.select("kind", "patient_id", "record_date", "term", "lab_value")
-
-
-def _typed(export: DataFrame, columns: ExportColumns) -> DataFrame:
-    fields = [
+        """The three tables stacked."""
+        return reduce(DataFrame.unionByName, self)
+
+
+def typed_records(export: DataFrame, kind: str, columns: ExportColumns) -> DataFrame:
+    """The usable rows of one export."""
+    reading = parse_lab_value(F.col(columns.value)) if kind == LAB else F.lit(None).cast("double")
+    usable = F.col(columns.patient).isNotNull() & (F.trim(columns.term) != "")
+    if kind == LAB:
+        usable &= reading.isNotNull()
+    return export.where(usable).select(
+        F.lit(kind).alias("kind"),
         F.col(columns.patient).alias("patient_id"),
         parse_utc_date(F.col(columns.date)).alias("record_date"),
         normalize_term(F.col(columns.term)).alias("term"),
-    ]
-    usable = export.where(F.col(columns.patient).isNotNull() & (F.trim(columns.term) != ""))
-    if columns.value is None:
-        return usable.select(*fields)
-    reading = parse_lab_value(F.col(columns.value)).alias("lab_value")
-    return usable.select(*fields, reading).where(F.col("lab_value").isNotNull())
+        reading.alias("lab_value"),
+    )
 
 
 def load_clinical_tables(
@@ -70,7 +70,7 @@ def load_clinical_tables(
     """
     names = STANDARD_COLUMNS | dict(columns or {})
     exports = zip(KINDS, (diagnoses, labs, medications))
-    return ClinicalTables(*[_typed(export, names[kind]) for kind, export in exports])
+    return ClinicalTables(*[typed_records(export, kind, names[kind]) for kind, export in exports])
 
 
 def candidate_terms(codes: DataFrame) -> DataFrame:

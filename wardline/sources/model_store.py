@@ -26,7 +26,10 @@ def _manifest(spark: SparkSession, path: str) -> dict:
 
 
 def save_weights(weights: DataFrame, path: str) -> None:
-    """Save one linear model, or all members of an ensemble, in one folder."""
+    """Save one linear model, or all members of an ensemble, in a folder that holds nothing else."""
+    held = files.glob(weights.sparkSession, f"{path}/[^_.]*")
+    if not all(name.endswith(".parquet") and "/part-" in name for name in held):
+        raise FileExistsError(f"{path} holds more than an earlier model, so it is not replaced")
     keys = [F.col(name).cast("bigint") for name in ("model_id", "idx")]
     weights.select(*keys, "weight").write.parquet(path, mode="overwrite")
 

@@ -167,4 +167,4 @@ class WindowFeatures(StreamingJob):
         self._store.apply(batch, rows.where(is_event), rows.where(~is_event))
 
     def read(self) -> DataFrame:
-        return self._store.features.read()
+        return self._store.read()
