@@ -119,17 +119,23 @@ def diabetes_evidence(records: DataFrame, criteria: Criteria = DEFAULT_CRITERIA)
     for prefix in _normalized(criteria.related_prefixes):
         related |= (F.col("kind") == DIAGNOSIS) & term.startswith(prefix)
 
-    return records.groupBy("patient_id").agg(
-        F.bool_or(listed(DIAGNOSIS, criteria.type1_diagnoses)).alias("type1_diagnosis"),
-        F.bool_or(listed(DIAGNOSIS, criteria.type2_diagnoses)).alias("type2_diagnosis"),
-        F.bool_or(related).alias("related_diagnosis"),
-        F.bool_or(type1_drug).alias("type1_drug"),
-        F.bool_or(type2_drug).alias("type2_drug"),
-        F.min(F.when(type1_drug, F.col("record_date"))).alias("first_type1_drug"),
-        F.min(F.when(type2_drug, F.col("record_date"))).alias("first_type2_drug"),
-        F.count_if(glucose).alias("glucose_tests"),
-        F.max(F.when(glucose, value)).alias("max_glucose"),
-        F.bool_or(abnormal).alias("abnormal_lab"),
+    findings = {
+        "type1_diagnosis": (F.bool_or, listed(DIAGNOSIS, criteria.type1_diagnoses)),
+        "type2_diagnosis": (F.bool_or, listed(DIAGNOSIS, criteria.type2_diagnoses)),
+        "related_diagnosis": (F.bool_or, related),
+        "type1_drug": (F.bool_or, type1_drug),
+        "type2_drug": (F.bool_or, type2_drug),
+        "first_type1_drug": (F.min, F.when(type1_drug, F.col("record_date"))),
+        "first_type2_drug": (F.min, F.when(type2_drug, F.col("record_date"))),
+        "glucose_tests": (F.count_if, glucose),
+        "max_glucose": (F.max, F.when(glucose, value)),
+        "abnormal_lab": (F.bool_or, abnormal),
+    }
+    # A projection is pushed into each stacked table, so only the dates of drug orders get parsed.
+    return (
+        records.select("patient_id", *[found.alias(name) for name, (_, found) in findings.items()])
+        .groupBy("patient_id")
+        .agg(*[merge(name).alias(name) for name, (merge, _) in findings.items()])
     )
 
 
