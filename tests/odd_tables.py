@@ -73,7 +73,7 @@ def _samples(rng: random.Random, positions: list[int]) -> dict[str, list[tuple]]
         texts.append(" ".join([str(label), *pairs]))
     valid = ["1", " 0\t5:1  0:.5 ", "1.0 3189:1e-1", "-0 007:+2.", "0 95:0", "1e0 5:-1", texts[0]]
     invalid = ["", " ", "2 5:1", "1 5:", "1 5:1 05:1", "1 3190:1", "1 -1:1", "0 5:nan", "0 5:1e999"]
-    invalid += ["x", "1 5:1:1", "1 99999999999:1", "1 5:1d", "5:1", "1 5:0x1p3", "1 5:1"]
+    invalid += ["x", "1 5:1:1", "1 99999999999:1", "1 5:1d", "5:1", "1 5:0x1p3", "1\xa05:1"]
     lines = [("validate" if i % 4 == 0 else "train", text) for i, text in enumerate(texts)]
     lines += [(name, text) for name in ("train", "validate") for text in valid + invalid]
     lines += [("holdout", "1 0:1"), ("holdout", "1 5:1e6")]

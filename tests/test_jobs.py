@@ -19,7 +19,7 @@ from wardline.plans import (
     studies,
 )
 from wardline.plans.feature_store import FeatureStore
-from wardline.plans.resume import ResumableRun
+from wardline.plans.resume import ResumableRun, input_fingerprint
 from wardline.queries import deliveries as delivery_queries
 from wardline.queries import features as feature_queries
 from wardline.sources import deliveries as feeds
@@ -235,6 +235,18 @@ def test_a_stage_is_redone_if_it_stopped_or_anything_before_it_changed(spark, ou
     assert [run(1), run(1), run(2)] == [["second"], [], ["first", "second"]]
 
 
+def test_rewriting_an_input_file_changes_the_fingerprint(spark, tmp_path):
+    def fingerprint() -> str:
+        return input_fingerprint(spark.read.text(str(tmp_path)))
+
+    export = tmp_path / "week [1] 100%.csv"
+    export.write_text("one line")
+    before = fingerprint()
+    assert fingerprint() == before
+    export.write_text("another line")
+    assert fingerprint() != before
+
+
 def test_ensemble_study_resumes_without_rebuilding_its_samples(spark, files, out, monkeypatch):
     arguments = spark, files["events"], files["mortality"], out
     with monkeypatch.context() as patch, pytest.raises(Stopped):

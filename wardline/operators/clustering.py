@@ -27,6 +27,7 @@ START_WEIGHT = 0.5
 
 _DENSITY_LIFT = 1e100
 _MIXTURE_NOISE = 1e-3
+_MIXTURE_STARTS = 3
 
 
 def principal_points(tuples: DataFrame, components: int = COMPONENTS) -> tuple[DataFrame, int]:
@@ -90,8 +91,8 @@ def _memberships(points: DataFrame, k: int, iterations: int, seed: int) -> DataF
     as it is but lifts the densities far above that floor. It also has no floor on variances, so the
     fit sees the points with a little noise, lest a component of identical patients turn singular.
     """
-    deviations = np.zeros(1)
-    if not points.isEmpty():
+    size, deviations = points.count(), np.zeros(1)
+    if size:
         deviations = points.agg(Summarizer.std(array_to_vector("point"))).first()[0].toArray()
     spread = float(deviations.max())
     if spread == 0:
@@ -102,8 +103,13 @@ def _memberships(points: DataFrame, k: int, iterations: int, seed: int) -> DataF
         point = F.transform("point", lambda x: (x + noise) * shrink)
         return points.withColumn("features", array_to_vector(point))
 
-    estimator = GaussianMixture(k=k, maxIter=iterations, seed=seed)
-    model = estimator.fit(shrunk(F.randn(seed) * _MIXTURE_NOISE * spread))
+    # An unlucky start leaves a component with too few points to estimate its covariance.
+    noisy, fits = shrunk(F.randn(seed) * _MIXTURE_NOISE * spread), []
+    for start in range(_MIXTURE_STARTS):
+        fits.append(GaussianMixture(k=k, maxIter=iterations, seed=seed + start).fit(noisy))
+        if min(fits[-1].weights) * size > len(deviations):
+            break
+    model = max(fits, key=lambda fit: min(fit.weights))
     return model.transform(shrunk(0)).withColumn("memberships", vector_to_array("probability"))
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardline.operators.joins import broadcast_if_small
 from wardline.operators.ordering import with_running_totals
 from wardline.workspace import materialize
 
@@ -129,7 +130,8 @@ def approx_roc_auc(
     )
     doubtful = estimates.where("doubtful").select(*group_by)
     if not doubtful.isEmpty():
-        exact = roc_auc(scored.join(doubtful, list(group_by), "left_semi"), probability, group_by)
+        unsettled = scored.join(broadcast_if_small(doubtful), list(group_by), "left_semi")
+        exact = roc_auc(unsettled, probability, group_by)
         estimates = estimates.join(exact, list(group_by), "left").withColumn(
             "approx_auc", F.coalesce("auc", "approx_auc")
         )

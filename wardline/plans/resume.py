@@ -1,21 +1,32 @@
 """Skipping the stages that an interrupted run had finished."""
 
-import hashlib
 import logging
+import re
 import uuid
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardline.sources import files
 
 log = logging.getLogger(__name__)
 
+_GLOB_CHARACTERS = re.compile(r"[][{}*?\\]")
+
 
 def input_fingerprint(*inputs: DataFrame) -> str:
-    """A digest that changes when a file is added to or removed from the inputs."""
-    names = sorted(name for table in inputs for name in table.inputFiles())
-    return hashlib.sha256("\n".join(names).encode()).hexdigest()
+    """A digest that changes when an input file is added, removed or rewritten.
+
+    No file is opened. Inputs that come from no files never match an earlier run.
+    """
+    locations = {location for table in inputs for location in table.inputFiles()}
+    if not locations:
+        return uuid.uuid4().hex
+    paths = [_GLOB_CHARACTERS.sub(r"\\\g<0>", unquote(location)) for location in locations]
+    listing = inputs[0].sparkSession.read.format("binaryFile").load(paths)
+    return str(listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
 
 
 class ResumableRun:

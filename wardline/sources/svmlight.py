@@ -15,7 +15,7 @@ from wardline.functions.numeric import is_finite
 from wardline.functions.parsing import DECIMAL, INTEGER, matches
 from wardline.schemas import FEATURE_COUNT
 from wardline.sources.text import read_lines, read_numbered_lines, write_lines
-from wardline.workspace import materialize
+from wardline.workspace import materialize, spread
 
 log = logging.getLogger(__name__)
 
@@ -98,7 +98,7 @@ def read_svmlight(
     if numbered:
         parsed = read_numbered_lines(spark, path, parse).drop("file_path", "line_no")
     else:
-        parsed = materialize(parse(read_lines(spark, path)))
+        parsed = materialize(parse(spread(read_lines(spark, path))))
     skipped = parsed.where(~F.col("valid")).count()
     level = logging.WARNING if skipped else logging.INFO
     log.log(level, "Skipped %d invalid sample lines in %s", skipped, path)
