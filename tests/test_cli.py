@@ -1,4 +1,4 @@
-"""The command line. All patients are made up for the tests."""
+"""The command line. All patients and broken lines are made up for the tests."""
 
 import shutil
 
@@ -63,18 +63,35 @@ def test_deliveries_update_the_stored_tables(run, tmp_path):
 @pytest.mark.parametrize(
     "command, rows",
     [
-        ("stream-event-ingest @export_lines @store", 3),
         ("stream-patient-summaries @patient_events @store", 50),
         ("stream-top-codes @patient_events @mortality @store", 30),
         ("stream-window-features @patient_events @mortality @store", 50),
         ("stream-phenotype-labels @diagnoses @lab_results @medication_orders @store", 50),
-        ("stream-logistic-training @sample_lines @store --files-per-batch 1", 1),
     ],
 )
 def test_streams_work_through_their_inboxes(run, inboxes, command, rows):
     assert len(run(command)) == rows
 
 
+def test_raw_event_files_are_ingested_as_they_arrive(spark, run, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for name, text in {"a.csv": "1,LAB1,,2020-01-01,\nbroken\n", "b.csv": "stray header\n"}.items():
+        (tmp_path / "inbox" / name).write_text(text)
+        audit = run("stream-event-ingest @inbox @store")
+
+    assert sorted(row[1:5] for row in audit) == [["0", "1", "0", "0"], ["1", "1", "1", "1"]]
+    rejected = spark.read.parquet(f"{tmp_path}/store/quarantine").select("line_text", "line_no")
+    assert dict(rejected.collect()) == {"broken": 2, "stray header": 1}
+
+
+def test_online_training_takes_one_step_per_file(run, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for name in "ab":
+        (tmp_path / "inbox" / name).write_text("1 0:1\n0 1:1\nbroken\n")
+    progress = run("stream-logistic-training @inbox @store --files-per-batch 1")
+    assert sorted(row[:3] for row in progress) == [["0", "2", "1"], ["1", "2", "2"]]
+
+
 def test_a_saved_query_result_feeds_a_stream(run, inboxes, odd_folder):
     assert run(f"run-query features.feature_vocabulary {odd_folder} @fit")
     assert run("stream-risk-scores @scoring_events @fit/fitted_vocabulary @model_weights @store")

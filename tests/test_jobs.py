@@ -223,16 +223,24 @@ def test_clustering_report_from_a_data_folder(spark, tmp_path):
         assert row.purity == 1 or row.method != "kmeans"
 
 
-def test_a_stage_is_redone_if_it_stopped_or_anything_before_it_changed(spark, out):
-    def run(size: int, second=lambda: None) -> list[str]:
-        done, chain = [], ResumableRun(spark, out)
-        chain.stage("first", lambda: done.append("first"), size=size)
-        chain.stage("second", lambda: (second(), done.append("second")))
+def test_a_stage_is_redone_if_it_stopped_lost_files_or_its_basis_changed(spark, tmp_path):
+    def run(size: int, before_second=lambda: None) -> list[str]:
+        done, chain = [], ResumableRun(spark, str(tmp_path))
+
+        def write(name: str) -> None:
+            (tmp_path / name).mkdir(exist_ok=True)
+            (tmp_path / name / "part").write_text(name)
+            done.append(name)
+
+        chain.stage("first", lambda: write("first"), ["first"], size=size)
+        chain.stage("second", lambda: (before_second(), write("second")), ["second"])
         return done
 
     with pytest.raises(Stopped):
         run(1, stop)
     assert [run(1), run(1), run(2)] == [["second"], [], ["first", "second"]]
+    (tmp_path / "second" / "part").unlink()
+    assert run(2) == ["second"]
 
 
 def test_rewriting_an_input_file_changes_the_fingerprint(spark, tmp_path):

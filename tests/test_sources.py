@@ -63,7 +63,7 @@ def test_lines_are_numbered_across_blocks_and_files(spark, tmp_path):
         numbered = read_numbered_lines(spark, str(tmp_path)).orderBy("line_id").collect()
 
     assert [row.line_id for row in numbered] == list(range(1, 403))
-    assert [(row.file_path[-5:], row.line_no, row.line_text) for row in numbered] == [
+    assert [(row.file_name[-5:], row.line_no, row.line_text) for row in numbered] == [
         (name, *line) for name, lines in texts.items() for line in enumerate(lines, start=1)
     ]
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.numeric import log_loss, predicted_label, sigmoid
 from wardline.operators.linear import with_matrix_margins
-from wardline.workspace import materialize
+from wardline.workspace import materialize, scratch_scope
 
 BATCHES = 10
 
@@ -95,5 +95,6 @@ def gradient_pass(
 ) -> np.ndarray:
     """The weights after one step on each batch in turn."""
     for batch in batches:
-        weights = gradient_step(batch, weights, settings).weights
+        with scratch_scope(batch.sparkSession):
+            weights = gradient_step(batch, weights, settings).weights
     return weights

@@ -18,7 +18,7 @@ from wardline.operators.clinical_features import FEATURE, count_patients, featur
 from wardline.operators.features import collect_sparse
 from wardline.operators.joins import MAX_BROADCAST_ROWS
 from wardline.operators.linear import with_matrix_margins
-from wardline.workspace import local_table, materialize
+from wardline.workspace import local_table, materialize, scratch_scope
 
 COMPONENTS = 10
 # A fitted space is held locally and broadcast, so it has at most this many features.
@@ -126,7 +126,8 @@ class _Standardized:
         for _ in range(_MAX_PASSES):
             fresh = np.linalg.qr(np.hstack([basis, residuals]))[0][:, basis.shape[1] :]
             basis = np.hstack([basis, fresh])
-            images = np.hstack([images, self._covariance_times(rows, fresh)])
+            with scratch_scope(rows.sparkSession):
+                images = np.hstack([images, self._covariance_times(rows, fresh)])
             values, rotation = _eigen(basis.T @ images)
             rotation = rotation[:, : _MAX_BASIS_BLOCKS * block]
             basis, images = basis @ rotation, images @ rotation

@@ -85,10 +85,11 @@ def train_members(
 
     descend = _shard_pass(shard_step(eta, shards), mu)
     shard = (F.col("model_id") - 1) * shards + F.pmod(F.hash(key), F.lit(shards))
+    tasks = min(models * shards, int(dealt.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     # Placing shards by number keeps hash collisions from doubling the work of one task.
     passes = (
         dealt.select("model_id", shard.alias("shard"), F.col(key).alias("key"), "label", "features")
-        .repartitionById(max(MIN_SHARDS, ceil(sum(sizes) / SHARD_SAMPLES)), "shard")
+        .repartitionById(tasks, "shard")
         .groupBy("shard")
         .applyInArrow(descend, "model_id int, idx int, weight double")
     )

@@ -86,7 +86,7 @@ def descend_in_passes(
     run = ResumableRun(spark, output)
     settings = setting._asdict() | {"inputs": inputs, "batches": batches, "width": width}
     for number in range(1, passes + 1):
-        run.stage(f"pass_{number}", partial(one_pass, number), **settings)
+        run.stage(f"pass_{number}", partial(one_pass, number), [f"pass={number}"], **settings)
     return saved(passes).select(F.col("idx").cast("int"), "weight")
 
 
@@ -119,18 +119,15 @@ def read_roc_area(spark: SparkSession, output: str) -> float | None:
     return read_delimited(spark, f"{output}/roc", _ROC_CURVE, header=True).first().auc
 
 
-def _evaluate(weights: DataFrame, samples_path: str, output: str, width: int) -> DataFrame:
+def _evaluate(weights: DataFrame, samples_path: str, output: str, feature_count: int) -> DataFrame:
+    last_position = weights.agg(F.max("idx")).first()[0]
+    if last_position is None:
+        raise ValueError("The model folder holds no weights")
+    width = max(feature_count, last_position + 1)
     samples = read_svmlight(weights.sparkSession, samples_path, width=width)
     return write_roc_curve(linear.score_ensemble(samples, weights), metrics.tied_score(), output)
 
 
-def _saved_models(spark: SparkSession, model_path: str) -> DataFrame:
-    weights = load_weights(spark, model_path)
-    if weights.isEmpty():
-        raise ValueError(f"No model is saved at {model_path}")
-    return weights
-
-
 def evaluate_saved_model(
     spark: SparkSession,
     model_path: str,
@@ -139,7 +136,7 @@ def evaluate_saved_model(
     feature_count: int = FEATURE_COUNT,
 ) -> DataFrame:
     """Write the exact ROC curve of a saved model; of the first one, if the folder has several."""
-    weights = _saved_models(spark, model_path)
+    weights = load_weights(spark, model_path)
     first = weights.where(F.col("model_id") == weights.agg(F.min("model_id")).first()[0])
     return _evaluate(first, samples_path, output, feature_count)
 
@@ -152,4 +149,4 @@ def evaluate_saved_ensemble(
     feature_count: int = FEATURE_COUNT,
 ) -> DataFrame:
     """Write the exact ROC curve of a saved ensemble's mean probability."""
-    return _evaluate(_saved_models(spark, model_path), samples_path, output, feature_count)
+    return _evaluate(load_weights(spark, model_path), samples_path, output, feature_count)

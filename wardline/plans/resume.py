@@ -3,7 +3,7 @@
 import logging
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,8 +32,9 @@ def input_fingerprint(*inputs: DataFrame) -> str:
 class ResumableRun:
     """A chain of stages, each of which leaves a marker once its output is complete.
 
-    A marker records the stage's settings and which run of the previous stage it built on. A stage
-    is skipped only if both still hold, so redoing one redoes all that follow.
+    A marker records the stage's settings, the size of its output and which run of the previous
+    stage it built on. A stage is skipped only if all that still holds, so redoing one stage redoes
+    those that follow.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -41,16 +42,22 @@ class ResumableRun:
         self._folder = folder
         self._previous = None
 
-    def stage(self, name: str, work: Callable[[], object], **settings: str | float) -> None:
-        """Run ``work``, which must replace its own output, unless it is already done."""
+    def stage(
+        self, name: str, work: Callable[[], object], outputs: Sequence[str], **settings: str | float
+    ) -> None:
+        """Run ``work``, which must replace the subfolders ``outputs``, unless it is done."""
+
+        def state() -> dict:
+            sizes = [files.folder_size(self._spark, f"{self._folder}/{sub}") for sub in outputs]
+            return {"settings": settings, "after": self._previous, "sizes": sizes}
+
         path = f"{self._folder}/_stages/{name}.json"
-        basis = {"settings": settings, "after": self._previous}
         marker = files.read_json(self._spark, path)
-        if marker and marker["basis"] == basis:
+        if marker and marker["state"] == state():
             log.info("Stage %s is already finished", name)
         else:
             files.write_json(self._spark, path, {})
             work()
-            marker = {"basis": basis, "run": uuid.uuid4().hex}
+            marker = {"state": state(), "run": uuid.uuid4().hex}
             files.write_json(self._spark, path, marker)
         self._previous = marker["run"]

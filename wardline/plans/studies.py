@@ -67,9 +67,11 @@ def ensemble_study(
         write_roc_curve(held_out, F.col("probability"), output)
 
     run = ResumableRun(spark, output)
-    run.stage("samples", write_samples, inputs=input_fingerprint(events, mortality), seed=seed)
-    run.stage("ensemble", train, models=models, ratio=ratio, eta=eta, mu=mu)
-    run.stage("evaluation", evaluate)
+    inputs = input_fingerprint(events, mortality)
+    folders = ["vocabulary", "training", "testing"]
+    run.stage("samples", write_samples, folders, inputs=inputs, seed=seed)
+    run.stage("ensemble", train, ["ensemble"], models=models, ratio=ratio, eta=eta, mu=mu)
+    run.stage("evaluation", evaluate, ["scores", "roc"])
     return scores().withColumn("auc", F.lit(read_roc_area(spark, output)).cast("double"))
 
 
@@ -90,7 +92,7 @@ def classifier_study(
         write_svmlight(samples.orderBy("patient_id"), f"{output}/training")
 
     inputs = input_fingerprint(events, mortality, feature_map)
-    ResumableRun(spark, output).stage("samples", write_samples, inputs=inputs)
+    ResumableRun(spark, output).stage("samples", write_samples, ["training"], inputs=inputs)
 
     paths = (f"{output}/training", validation_path)
     train, validate = concurrently(

@@ -16,9 +16,8 @@ EVENT_FIELDS = ("patient_id", "event_id", "event_description", "event_date", "ev
 
 
 def read_delivery(spark: SparkSession, path: str, feed: str) -> DataFrame:
-    """The files of one feed as ``file_name, line_no, line_text, feed``."""
-    lines = read_numbered_lines(spark, path).withColumnRenamed("file_path", "file_name")
-    return lines.select(*LINE_KEY, "line_text", F.lit(feed).alias("feed"))
+    """The files of one feed as delivered lines, dated by when each file was written."""
+    return read_numbered_lines(spark, path).withColumn("feed", F.lit(feed)).drop("line_id")
 
 
 def feed_lines(lines: DataFrame, feed: str) -> DataFrame:

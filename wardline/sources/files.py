@@ -18,6 +18,15 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def folder_size(spark: SparkSession, path: str) -> list[int] | None:
+    """The number of files and of bytes under a path, or None if there is no such path."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return None
+    summary = system.getContentSummary(location)
+    return [summary.getFileCount(), summary.getLength()]
+
+
 class TemporaryFolder:
     """A new folder with a random name, which is removed when the application ends at the latest."""
 

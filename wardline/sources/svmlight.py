@@ -96,7 +96,8 @@ def read_svmlight(
         return parse_svmlight(lines, layout, width, index_base).drop("line_text")
 
     if numbered:
-        parsed = read_numbered_lines(spark, path, parse).drop("file_path", "line_no")
+        lines = read_numbered_lines(spark, path, parse)
+        parsed = lines.select("line_id", "valid", *layout, "features")
     else:
         parsed = materialize(parse(spread(read_lines(spark, path))))
     skipped = parsed.where(~F.col("valid")).count()

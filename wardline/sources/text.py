@@ -8,47 +8,56 @@ from pyspark.sql import functions as F
 from wardline.operators.joins import broadcast_if_small
 from wardline.workspace import materialize
 
+Parser = Callable[[DataFrame], DataFrame]
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a file or folder as ``line_text``."""
     return spark.read.text(path).toDF("line_text")
 
 
-def read_numbered_lines(
-    spark: SparkSession, path: str, parse: Callable[[DataFrame], DataFrame] | None = None
-) -> DataFrame:
-    """``file_path, line_text, line_no, line_id`` for every line of a file or folder.
+def with_origin(scan: DataFrame) -> DataFrame:
+    """A text scan, static or streaming, with the file and the block that each line came from."""
+    return scan.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").cast("date").alias("delivered_on"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("value").alias("line_text"),
+    )
+
+
+def number_lines(lines: DataFrame, parse: Parser | None = None) -> DataFrame:
+    """Add ``line_no`` and ``line_id`` to the lines of whole files, as ``with_origin`` gives them.
 
-    ``line_no`` counts from 1 within a file and ``line_id`` through all files in path order. Large
+    ``line_no`` counts from 1 within a file and ``line_id`` through all files in name order. Large
     files are still read in parallel blocks; only one row per block is ordered to find the offsets.
     The lines are stored once, after ``parse``, which must keep every row and may drop the text.
     """
-    block = ["file_path", "_block"]
-    scan = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("value").alias("line_text"),
-        F.lit(path).alias("_source"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_serial"),
-    )
-    lines = materialize(parse(scan) if parse else scan)
+    block = ["file_name", "_block"]
+    lines = lines.withColumns({"_all": F.lit(0), "_serial": F.monotonically_increasing_id()})
+    lines = materialize(parse(lines) if parse else lines)
 
     def shift(scope: str) -> Column:
         through_block = F.sum("lines").over(Window.partitionBy(scope).orderBy(*block))
         return through_block - F.col("last_serial")
 
     shifts = materialize(
-        lines.groupBy("_source", *block)
+        lines.groupBy("_all", *block)
         .agg(F.count("*").alias("lines"), F.max("_serial").alias("last_serial"))
-        .select(*block, shift("file_path").alias("line_no"), shift("_source").alias("line_id"))
+        .select(*block, shift("file_name").alias("line_no"), shift("_all").alias("line_id"))
     )
     return (
         lines.join(broadcast_if_small(shifts), block)
         .withColumns({name: F.col("_serial") + F.col(name) for name in ("line_no", "line_id")})
-        .drop("_source", "_block", "_serial")
+        .drop("_all", "_block", "_serial")
     )
 
 
+def read_numbered_lines(spark: SparkSession, path: str, parse: Parser | None = None) -> DataFrame:
+    """``file_name, delivered_on, line_text, line_no, line_id`` of a file or folder."""
+    return number_lines(with_origin(spark.read.text(path)), parse)
+
+
 def write_lines(rows: DataFrame, line: str | Column, path: str) -> None:
     """Replace a folder of text files with one line per row, in the order the rows are in."""
     rows.select(line).write.mode("overwrite").text(path)

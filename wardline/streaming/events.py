@@ -11,6 +11,7 @@ from wardline.operators import cohorts, statistics, windows
 from wardline.plans.feature_store import FeatureStore
 from wardline.sources import deliveries
 from wardline.sources.batch_tables import BatchLog, KeyedTable
+from wardline.sources.text import number_lines
 from wardline.streaming.job import StreamingJob
 from wardline.workspace import concurrently
 
@@ -70,6 +71,17 @@ class EventIngest(StreamingJob):
         )
 
 
+class EventFileIngest(EventIngest):
+    """Ingests raw event files, whose lines are numbered as they come."""
+
+    def start(self, lines: DataFrame) -> StreamingQuery:
+        """Follow a ``read_text_stream``."""
+        return self._start(lines)
+
+    def store_batch(self, rows: DataFrame, batch: int) -> None:
+        super().store_batch(number_lines(rows, deliveries.parse_event_lines), batch)
+
+
 class PatientSummaries(StreamingJob):
     """Keeps each patient's event count, encounter count and record length current."""
 

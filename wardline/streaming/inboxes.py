@@ -1,7 +1,9 @@
-"""The streaming jobs, run on Parquet files that arrive in inbox folders.
+"""The streaming jobs, run on files that arrive in inbox folders.
 
-Each keeps its tables and checkpoint in ``store`` and picks up where its last run ended. Without an
-``interval`` it stops once the inbox is worked through, and returns the result as it then stands.
+Raw event lines and sample lines arrive as text, everything else as Parquet.
+
+Each job keeps its tables and checkpoint in ``store`` and picks up where its last run ended.
+Without an ``interval`` it stops once the inbox is worked through, and returns the result so far.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from wardline import schemas
 from wardline.operators import clustering, pca
 from wardline.sources.clinic import load_clinical_tables
-from wardline.sources.deliveries import feed_lines
 from wardline.sources.model_store import load_vocabulary, load_weights
 from wardline.sources.svmlight import parse_svmlight, valid_samples
-from wardline.streaming.events import EventIngest, PatientSummaries, TopCodes, WindowFeatures
-from wardline.streaming.job import read_file_stream
+from wardline.streaming.events import EventFileIngest, PatientSummaries, TopCodes, WindowFeatures
+from wardline.streaming.job import read_file_stream, read_text_stream
 from wardline.streaming.learning import OnlineLogistic, StreamingKMeans
 from wardline.streaming.patients import PhenotypeRegistry, RiskScores
 
@@ -22,8 +23,7 @@ def stream_event_ingest(
     spark: SparkSession, inbox: str, store: str, interval: str | None = None
 ) -> DataFrame:
     """Store each arriving event line once, typed or quarantined, with an audit row per file."""
-    lines = read_file_stream(spark, inbox, schemas.DELIVERED_LINES)
-    return EventIngest(spark, store, interval).run(feed_lines(lines, "events"))
+    return EventFileIngest(spark, store, interval).run(read_text_stream(spark, inbox))
 
 
 def stream_patient_summaries(
@@ -117,6 +117,6 @@ def stream_logistic_training(
     interval: str | None = None,
 ) -> DataFrame:
     """Train a logistic model on arriving sample lines, testing on each batch before learning."""
-    lines = read_file_stream(spark, inbox, schemas.SAMPLE_LINES, files_per_batch)
+    lines = read_text_stream(spark, inbox, files_per_batch)
     samples = valid_samples(parse_svmlight(lines, width=feature_count))
     return OnlineLogistic(spark, store, eta, mu, feature_count, interval).run(samples)

@@ -5,17 +5,29 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wardline.sources.text import with_origin
 from wardline.workspace import scratch_scope
 
 
 def read_file_stream(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    files_per_batch: int | None = None,
+    file_format: str = "parquet",
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema)
+    """The files that arrive in a folder, as a stream with a declared schema."""
+    reader = spark.readStream.format(file_format).schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return reader.load(path)
+
+
+def read_text_stream(
+    spark: SparkSession, path: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The lines of the text files that arrive in a folder, each with its origin."""
+    return with_origin(read_file_stream(spark, path, "value string", files_per_batch, "text"))
 
 
 class StreamingJob(ABC):
