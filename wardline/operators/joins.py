@@ -40,8 +40,19 @@ def lookup(
     Adaptive skew handling is no substitute: it steps aside whenever a later aggregate could reuse
     the join's partitioning.
     """
+    stored = materialize(facts.where(F.col(key).isNotNull()))
+    return lookup_stored(rows, stored, key, scatter_by, min_hot_rows)
+
+
+def lookup_stored(
+    rows: DataFrame,
+    facts: DataFrame,
+    key: str,
+    scatter_by: Sequence[str] = (),
+    min_hot_rows: int = MIN_HOT_KEY_ROWS,
+) -> DataFrame:
+    """``lookup`` for facts that are stored already, and so are cheap to read twice."""
     columns = [name for name in facts.columns if name not in (key, "key_rows")]
-    facts = materialize(facts.where(F.col(key).isNotNull()))
     hot = (
         facts.where(F.col("key_rows") >= min_hot_rows)
         .orderBy(F.desc("key_rows"), key)
