@@ -223,9 +223,10 @@ class Shard:
         numbers, merges = numbers[by_merge], merges[by_merge]
         by_position = np.argsort(merges * len(self.rows) + numbers)
         numbers = numbers[by_position]
-        sent = Excerpt.of(
-            self.text.data, self.text.starts[numbers], self.width, merges, self.rows[numbers]
-        )
+        places = self.text.starts[numbers]
+        # Stretches that touch here but lie apart in their text keep their own origins.
+        shifts = self.positions[numbers] - places
+        sent = Excerpt.of(self.text.data, places, self.width, merges, self.rows[numbers], shifts)
 
         firsts, counts = runs(merges)
         bounds = offsets_of(counts)
