@@ -10,7 +10,7 @@ gap is therefore narrowed down in steps: it starts as half of the line, and a ga
 smaller ones only while another line agrees with everything outside it. That loses no match.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -113,6 +113,24 @@ def _suspects(lines: DataFrame, repeats: DataFrame, max_edits: int) -> DataFrame
     return lines.join(broadcast_if_small(places), "place", "left_semi").distinct()
 
 
+def _within(one: Column, other: Column, max_edits: int) -> Column:
+    """Whether the edit distance is at most ``max_edits``.
+
+    Spark's distance takes quadratic time even with a bound, so long common ends are cut off first.
+    """
+    shortest = F.least(F.length(one), F.length(other))
+    step = 16 * F.sqrt(shortest).cast("int")
+
+    def common(end: Callable[[Column, Column], Column], most: Column) -> Column:
+        lengths = F.sequence(F.lit(0), most, step)
+        return F.array_max(F.filter(lengths, lambda n: end(one, n) == end(other, n)))
+
+    head = common(F.left, shortest)
+    tail = common(F.right, shortest - head)
+    middles = [F.substr(F.left(line, F.length(line) - tail), head + 1) for line in (one, other)]
+    return F.levenshtein(*middles, max_edits) >= 0
+
+
 def _near_repeats(lines: DataFrame, repeats: DataFrame, max_edits: int) -> DataFrame:
     """The places of lines, other than exact ``repeats``, that are close to an earlier line."""
     suspects = materialize(_suspects(lines, repeats, max_edits))
@@ -123,12 +141,8 @@ def _near_repeats(lines: DataFrame, repeats: DataFrame, max_edits: int) -> DataF
 
     pairs = variants.where(F.col("earlier") < F.col("place")).select("place", "earlier").distinct()
     earlier = suspects.select(F.col("place").alias("earlier"), F.col("line").alias("earlier_line"))
-    return (
-        pairs.join(suspects, "place")
-        .join(earlier, "earlier")
-        .where(F.levenshtein("line", "earlier_line", max_edits) >= 0)
-        .select("place")
-    )
+    pairs = pairs.join(suspects, "place").join(earlier, "earlier")
+    return pairs.where(_within(F.col("line"), F.col("earlier_line"), max_edits)).select("place")
 
 
 def repeated_lines(docs: DataFrame, max_edits: int, min_near_length: int) -> DataFrame:
