@@ -139,10 +139,10 @@ class JaccardJoin:
 
         def steps() -> DataFrame:
             _, sets = self._distinct_sets(docs)
-            cells = self._cells(sets).withColumns({"label": F.col("doc_id"), "settled": F.lit(False)})
-            pairs = self._join(self._all_tiles(cells), sets, spanning=False)
-            ends = F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
-            return pairs.select(*ends).distinct()
+            unsettled = {"label": F.col("doc_id"), "settled": F.lit(False)}
+            tiles = self._all_tiles(self._cells(sets).withColumns(unsettled))
+            ends = {"left": F.least("left", "right"), "right": F.greatest("left", "right")}
+            return self._join(tiles, sets, spanning=False).withColumns(ends).distinct()
 
         return materialize_steps(docs.sparkSession, steps)
 
@@ -200,7 +200,11 @@ class JaccardJoin:
         return members, sets.drop("digest").join(later_copies, "doc_id", "left_anti")
 
     def _cells(self, sets: DataFrame) -> DataFrame:
-        """``cell``, ``doc_id`` and ``weight`` of the members of all cells, and their ``blocks``."""
+        """``cell``, ``doc_id`` and ``weight`` of the members of all cells.
+
+        Each also has its cell's number of ``blocks`` and its ``hub``: the member whose shingles are
+        commonest, which in a crowd of edited copies is their original.
+        """
         tokens = sets.select("doc_id", "size", F.explode("tokens").alias("token"))
         shared = (
             tokens.groupBy("token")
@@ -210,20 +214,23 @@ class JaccardJoin:
         )
         # A linked set shares so many tokens that its commonest ones cannot be all of them.
         commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "cell", "token")
+        so_far = commonest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         members = materialize(
             lookup(tokens, shared, "token", scatter_by=["doc_id"])
             .where(F.col("cell").isNotNull())
             .withColumn("rank", F.row_number().over(commonest_first).cast("long"))
+            .withColumn("commonness", F.sum("holders").over(so_far) / F.col("size"))
             .where(100 * F.col("rank") >= self.percent * F.col("size"))
-            .select("cell", "doc_id", (F.col("size") + SET_OVERHEAD).alias("weight"))
-            .distinct()
+            .groupBy("cell", "doc_id", (F.col("size") + SET_OVERHEAD).alias("weight"))
+            .agg(F.max("commonness").alias("commonness"))
         )
-        cells = (
-            members.groupBy("cell")
-            .agg(F.count("*").alias("key_rows"), self._blocks(F.col("weight")).alias("blocks"))
-            .where("key_rows > 1")
+        cells = members.groupBy("cell").agg(
+            F.count("*").alias("key_rows"),
+            self._blocks(F.col("weight")).alias("blocks"),
+            F.max(F.struct("commonness", "doc_id")).doc_id.alias("hub"),
         )
-        return materialize(lookup(members, cells, "cell", scatter_by=["doc_id"]).dropna())
+        members = lookup(members, cells.where("key_rows > 1"), "cell", scatter_by=["doc_id"])
+        return materialize(members.drop("commonness").dropna())
 
     def _blocks(self, weight: Column) -> Column:
         """The blocks needed for these weights. A set beyond the size of a block fills just one."""
@@ -263,8 +270,10 @@ class JaccardJoin:
 
     def _connect(self, cells: DataFrame, sets: DataFrame) -> DataFrame:
         """The components of the linked sets."""
-        # Each member of a large cell visits two of its blocks, which ties the blocks together.
-        visits = F.array_distinct(F.array(*[_block(F.col("blocks"), seed) for seed in (1, 2)]))
+        # The hub visits every block and each other member two, which ties the blocks together.
+        blocks = F.col("blocks")
+        visits = F.when(F.col("doc_id") == F.col("hub"), F.sequence(F.lit(0), blocks - 1))
+        visits = visits.otherwise(F.array_distinct(F.array(_block(blocks, 1), _block(blocks, 2))))
         tiles = cells.withColumn("block", F.explode(visits)).select(
             F.xxhash64("cell", "block").alias("tile"), "doc_id", F.col("doc_id").alias("label")
         )
@@ -282,7 +291,10 @@ class JaccardJoin:
             large.groupBy("cell", "label")
             .count()
             .groupBy("cell")
-            .agg(F.max(F.struct("count", "label")).label.alias("bulk"), F.sum("count").alias("key_rows"))
+            .agg(
+                F.max(F.struct("count", "label")).label.alias("bulk"),
+                F.sum("count").alias("key_rows"),
+            )
         )
         large = lookup(large, bulk, "cell", scatter_by=["doc_id"])
         large = materialize(large.withColumn("settled", F.col("label") == F.col("bulk")))
