@@ -3,7 +3,7 @@
 Templates are grouped by length, and each group slides its own overlapping windows over a text, so
 that any occurrence lies whole in one window and makes up a known share of it. That share bounds
 the Jaccard similarity from below, and so fixes how many bands keep the chance of a miss under
-``miss_rate``. A window without any template shingle cannot collide, and is not hashed.
+``miss_rate``. A window with too few template shingles to match anything is not hashed.
 """
 
 import math
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from wardline.llm.batches import MULTIPLIER, mix, shingle_hashes, slices, word_hashes
 from wardline.llm.license_notices import LICENSE_NOTICES
 
-MATCHES_TYPE = "array<struct<license: string, first_word: long, end_word: long, containment: double>>"
+MATCH_TYPE = "struct<license: string, first_word: long, end_word: long, containment: double>"
 ROWS_PER_BAND = 2
 # An occurrence may be this much longer than its template, through inserted words.
 STRETCH = 1.25
@@ -62,10 +62,12 @@ def band_keys(shingles: np.ndarray, bands: int) -> list[int]:
 class WindowIndex:
     """The band ``buckets`` of templates whose occurrences have at most ``2 * stride`` shingles.
 
-    Windows start every ``stride`` shingles and are three strides long.
+    Windows start every ``stride`` shingles and are three strides long. A match has ``needed``
+    template shingles or more.
     """
 
     stride: int
+    needed: int
     bands: int
     buckets: dict[int, list[int]]
 
@@ -79,12 +81,14 @@ class WindowIndex:
         for number, shingles in templates.items():
             for key in band_keys(shingles, bands):
                 buckets[key].append(number)
-        return cls(stride, bands, dict(buckets))
+        return cls(stride, max(1, int(containment * size)), bands, dict(buckets))
 
     def retrieve(self, shingles: np.ndarray, known: np.ndarray) -> Iterator[tuple[slice, int]]:
-        """Windows around the ``known`` positions, each with every template that it collides with."""
+        """Windows around the ``known`` positions, each with every template it collides with."""
         steps = np.unique(np.maximum(known[:, None] // self.stride - np.arange(3), 0))
-        for start in (steps * self.stride).tolist():
+        starts = steps * self.stride
+        held = known.searchsorted(starts + 3 * self.stride) - known.searchsorted(starts)
+        for start in starts[held >= self.needed].tolist():
             window = slice(start, start + 3 * self.stride)
             keys = self.buckets.keys() & band_keys(shingles[window], self.bands)
             for number in {number for key in keys for number in self.buckets[key]}:
@@ -142,7 +146,8 @@ class LicenseScanner:
         for index in self.indexes:
             for window, number in index.retrieve(shingles, known):
                 template, seen = self.sets[number], shingles[window]
-                hits = np.flatnonzero(template.take(template.searchsorted(seen), mode="clip") == seen)
+                nearest = template.take(template.searchsorted(seen), mode="clip")
+                hits = np.flatnonzero(nearest == seen)
                 _, firsts = np.unique(seen[hits], return_index=True)
                 share = len(firsts) / len(template)
                 if share >= self.containment:
@@ -170,7 +175,7 @@ class LicenseScanner:
         fields = zip(Match._fields, (pa.string(), pa.int64(), pa.int64(), pa.float64()))
         arrow_type = pa.list_(pa.struct(list(fields)))
 
-        @F.arrow_udf(MATCHES_TYPE)
+        @F.arrow_udf(f"array<{MATCH_TYPE}>")
         def license_matches(texts: pa.Array) -> pa.Array:
             return pa.array(self.scan_texts(texts), arrow_type)
 
