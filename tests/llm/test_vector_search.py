@@ -80,7 +80,10 @@ def test_inverted_files_give_the_footrule():
     def position(order, pivot):
         return order.index(pivot) if pivot in order else 6
 
-    expected = [sum(abs(position(o, p) - position(orders[7], p)) for p in range(20)) for o in orders]
+    expected = [
+        sum(abs(position(order, pivot) - position(orders[7], pivot)) for pivot in range(20))
+        for order in orders
+    ]
     assert permutation_index.footrule_distances(shard, np.array(orders[7])).tolist() == expected
 
 

@@ -154,7 +154,8 @@ def repeated_lines(docs: DataFrame, max_edits: int, min_near_length: int) -> Dat
     if max_edits:
         long_enough = lines.where(F.length("line") >= min_near_length)
         repeats = repeats.union(_near_repeats(long_enough, repeats, max_edits))
-    return repeats.select("place.*").groupBy(*ROW_KEY).agg(F.collect_set("line_no").alias("removed"))
+    removed = F.collect_set("line_no").alias("removed")
+    return repeats.select("place.*").groupBy(*ROW_KEY).agg(removed)
 
 
 def dedup_lines(docs: DataFrame, max_edits: int = 1, min_near_length: int = 8) -> DataFrame:

@@ -164,8 +164,8 @@ class Excerpt:
         firsts = np.flatnonzero(heads)
         counts = np.diff(firsts, append=len(starts))
         lengths = starts[firsts + counts - 1] - starts[firsts] + width
-        shifts = offsets_of(lengths)[:-1] - starts[firsts]
-        return cls(data[ranges(starts[firsts], lengths)], starts + np.repeat(shifts, counts), firsts)
+        shifts = np.repeat(offsets_of(lengths)[:-1] - starts[firsts], counts)
+        return cls(data[ranges(starts[firsts], lengths)], starts + shifts, firsts)
 
 
 class Shard:
@@ -251,7 +251,8 @@ def _sort_shards(
     for batch in batches:
         for pieces in slices(batch, batch["bytes"], SHARD_BYTES):
             shard = Shard(pieces, width)
-            found, sent = shard.repeats().to_struct_array(), shard.runs(merge_count).to_struct_array()
+            found = shard.repeats().to_struct_array()
+            sent = shard.runs(merge_count).to_struct_array()
             yield pa.record_batch({"span": found, "run": pa.nulls(len(found), sent.type)})
             yield pa.record_batch({"span": pa.nulls(len(sent), found.type), "run": sent})
 
@@ -310,8 +311,12 @@ def _spans_between_shards(sent: DataFrame, width: int) -> DataFrame:
     return sent.groupBy("merge").applyInArrow(merge_runs, SPAN_SCHEMA)
 
 
+def _apart(end: Column, next_start: Column) -> Column:
+    return F.coalesce(end < next_start, F.lit(True))
+
+
 def repeated_spans(docs: DataFrame, width: int) -> DataFrame:
-    """For each row with repeats, its ``ROW_KEY`` and the ``starts`` and ``ends`` of maximal runs."""
+    """For each row with repeats, its ``ROW_KEY`` and the ``starts`` and ``ends`` of its spans."""
     spark = docs.sparkSession
     texts = docs.select(*row_key(), _text_bytes(F.col("text")).alias("bytes"))
     candidates = materialize_steps(spark, lambda: _candidates(texts, width))
@@ -344,8 +349,8 @@ def repeated_spans(docs: DataFrame, width: int) -> DataFrame:
         )
         .select(
             *ROW_KEY,
-            F.filter(starts, lambda x, i: F.nvl(x > F.get(ends, i - 1), F.lit(True))).alias("starts"),
-            F.filter(ends, lambda x, i: F.nvl(F.get(starts, i + 1) > x, F.lit(True))).alias("ends"),
+            F.filter(starts, lambda x, i: _apart(F.get(ends, i - 1), x)).alias("starts"),
+            F.filter(ends, lambda x, i: _apart(x, F.get(starts, i + 1))).alias("ends"),
         )
     )
 
@@ -370,10 +375,5 @@ def remove_repeats(docs: DataFrame, width: int = 200) -> DataFrame:
         F.array_append(starts, F.length("bytes")),
         lambda start, end: F.substring("bytes", start + 1, end - start).cast("string"),
     )
-    return unwrap(
-        wrapped,
-        {
-            "spans": F.zip_with(starts, ends, lambda a, b: F.struct(a.alias("start"), b.alias("end"))),
-            "kept": F.array_join(stretches, "").cast("binary"),
-        },
-    )
+    spans = F.zip_with(starts, ends, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
+    return unwrap(wrapped, {"spans": spans, "kept": F.array_join(stretches, "").cast("binary")})

@@ -7,6 +7,7 @@ tokens that had to share a bit, so most pairs of nodes are dismissed without loo
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 
@@ -65,8 +66,8 @@ class SignatureTree:
             middle = (start + stop) // 2
             children = (self._node(start, middle), self._node(middle, stop))
             bitmaps = [child.bitmap for child in children]
-        sizes, surplus = self.sizes[rows], self.surpluses[rows].max()
-        return Node(rows, np.bitwise_or.reduce(bitmaps), sizes.min(), sizes.max(), surplus, children)
+        sizes, bitmap = self.sizes[rows], np.bitwise_or.reduce(bitmaps)
+        return Node(rows, bitmap, sizes.min(), sizes.max(), self.surpluses[rows].max(), children)
 
     def _enough(self, overlap, size, other_size):
         return 100 * overlap >= self.percent * (size + other_size - overlap)
@@ -90,7 +91,7 @@ class SignatureTree:
                 left, right = one.children
                 waiting += [(left, right), (right, right), (left, left)]
             elif one.children or other.children:
-                waiting += [(a, b) for a in one.children or [one] for b in other.children or [other]]
+                waiting += product(one.children or [one], other.children or [other])
             else:
                 yield one, other
 

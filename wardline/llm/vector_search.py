@@ -96,7 +96,7 @@ class Shards:
             _dealt(queries, block_count, "block")
             .groupBy("block")
             .agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
-            .select("queries", F.explode(F.sequence(F.lit(0), F.lit(self.count - 1))).alias("shard"))
+            .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(self.count - 1))))
         )
         names = [name for name in self.rows.columns if name != "shard"]
 
