@@ -1,4 +1,4 @@
-"""From raw documents to token ids in training order.
+"""From raw documents to the token ids of a cleaned, deduplicated and mixed corpus.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the one before kept. All
 but the last return the columns of ``documents``; further columns are dropped, and an empty table
