@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions import sparse
 from wardline.operators.features import collect_sparse
-from wardline.operators.joins import broadcast_if_small
+from wardline.operators.joins import broadcast_if_small, join_codes
 from wardline.operators.ordering import with_row_numbers
 from wardline.sources.clinic import LAB
 from wardline.workspace import materialize
@@ -36,6 +36,13 @@ def feature_tuples(records: DataFrame, candidates: DataFrame | None = None) -> D
     return records.groupBy("patient_id", *FEATURE).agg(value.alias("feature_value"))
 
 
+def with_enrolment(tuples: DataFrame, records: DataFrame, enrolled_from: str) -> DataFrame:
+    """Add ``is_new``: whether the patient has no record from before the day ``enrolled_from``."""
+    early = F.col("record_date") < F.lit(enrolled_from).cast("date")
+    enrolment = records.groupBy("patient_id").agg((F.count_if(early) == 0).alias("is_new"))
+    return tuples.join(enrolment, "patient_id")
+
+
 def candidate_coverage(records: DataFrame, candidates: DataFrame) -> DataFrame:
     """The ``records`` and ``patients`` that each candidate term matches, 0 for a dead entry."""
     matched = (
@@ -68,8 +75,7 @@ def number_features(features: DataFrame) -> DataFrame:
 
 def index_tuples(tuples: DataFrame, index: DataFrame) -> DataFrame:
     """``patient_id, features`` over the features that have an ``idx`` in the index."""
-    positions = broadcast_if_small(index.select(*FEATURE, "idx"))
-    return collect_sparse(tuples.join(positions, FEATURE))
+    return collect_sparse(join_codes(tuples, index.select(*FEATURE, "idx"), FEATURE))
 
 
 def feature_vectors(tuples: DataFrame) -> tuple[DataFrame, DataFrame]:

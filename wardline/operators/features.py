@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions import sparse
-from wardline.operators.joins import broadcast_if_small
+from wardline.operators.joins import join_codes
 from wardline.operators.ordering import with_row_numbers
 from wardline.operators.windows import (
     OBSERVATION_DAYS,
@@ -66,8 +66,7 @@ def build_vocabulary(counts: DataFrame) -> DataFrame:
 
 def map_features(features: DataFrame, feature_map: DataFrame) -> DataFrame:
     """Add each code's ``idx`` in a supplied map; it is null for an unknown code."""
-    positions = broadcast_if_small(feature_map.select("event_id", "idx"))
-    return features.join(positions, "event_id", "left")
+    return join_codes(features, feature_map.select("event_id", "idx"), ["event_id"], "left")
 
 
 def mapped_vocabulary(counts: DataFrame, feature_map: DataFrame, strict: bool = False) -> DataFrame:
@@ -90,9 +89,9 @@ def encode_features(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     Codes outside the vocabulary are dropped. If it was fitted on other patients, a value can
     exceed 1; it is not clipped.
     """
-    fitted = broadcast_if_small(vocabulary.select("event_id", "idx", "max_count"))
+    fitted = vocabulary.select("event_id", "idx", "max_count")
     scaled = F.try_divide("event_count", "max_count").alias("feature_value")
-    return counts.join(fitted, "event_id").select(*counts.columns, "idx", scaled)
+    return join_codes(counts, fitted, ["event_id"]).select(*counts.columns, "idx", scaled)
 
 
 def collect_sparse(encoded: DataFrame, keep_empty: bool = False) -> DataFrame:

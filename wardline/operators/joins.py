@@ -70,3 +70,25 @@ def lookup_stored(
         .join(cold, "_route", "left")
         .select(*rows.columns, *[found[name].alias(name) for name in columns])
     )
+
+
+def join_codes(
+    rows: DataFrame,
+    codes: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    max_broadcast: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """An inner or left join to a stored table with one row per code, however common a code is.
+
+    A small table is broadcast. A larger one goes through ``lookup``.
+    """
+    on = list(on)
+    columns = [*rows.columns, *codes.drop(*on).columns]
+    if codes.count() <= max_broadcast:
+        return rows.join(F.broadcast(codes), on, how).select(*columns)
+    code = F.to_json(F.struct(*on))
+    coded = rows.withColumn("_code", code)
+    facts = codes.dropna(subset=on).withColumns({"_code": code, "_found": F.lit(True)}).drop(*on)
+    joined = lookup(coded, with_key_rows(facts, coded, "_code"), "_code")
+    return (joined if how == "left" else joined.where("_found")).select(*columns)

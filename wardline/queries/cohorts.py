@@ -88,13 +88,17 @@ def cohort_activity(spark: SparkSession, folder: str) -> DataFrame:
     return statistics.cohort_statistics(*hospital_tables(spark, folder))
 
 
+def _labelled_codes(spark: SparkSession, folder: str) -> DataFrame:
+    events, mortality = hospital_tables(spark, folder)
+    return cohorts.attach_outcome(cohorts.filter_family(events, *cohorts.FAMILIES), mortality)
+
+
 TOP_CODES_SQL = f"WITH {COHORT_CTES} SELECT * FROM ranked_codes WHERE place <= 5"
 
 
 def top_codes(spark: SparkSession, folder: str) -> DataFrame:
     """The five most common diagnoses, labs and drugs of each cohort."""
-    labelled = cohorts.attach_outcome(*hospital_tables(spark, folder))
-    return statistics.top_codes(statistics.code_counts(labelled))
+    return statistics.top_codes(statistics.code_counts(_labelled_codes(spark, folder)))
 
 
 def approx_cohort_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,4 +113,4 @@ def approx_code_reach(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_codes(spark: SparkSession, folder: str) -> DataFrame:
     """The codes with a hundredth of their cohort's and family's events, in fixed memory."""
-    return sketches.frequent_codes(cohorts.attach_outcome(*hospital_tables(spark, folder)))
+    return sketches.frequent_codes(_labelled_codes(spark, folder))

@@ -4,7 +4,7 @@ import json
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -27,15 +27,32 @@ def folder_size(spark: SparkSession, path: str) -> list[int] | None:
     return [summary.getFileCount(), summary.getLength()]
 
 
+def copy_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a model-sized folder to a path that does not exist yet."""
+    settings = spark._jsc.hadoopConfiguration()
+    copy = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+    copy(*_locate(spark, source), *_locate(spark, target), False, settings)
+
+
 class TemporaryFolder:
-    """A new folder with a random name, which is removed when the application ends at the latest."""
+    """A folder that this run made, and that is removed when the application ends at the latest."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent}/wardline-{uuid.uuid4().hex}"
-        self._system, self._location = _locate(spark, self.path)
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._system, self._location = _locate(spark, path)
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)
 
+    @classmethod
+    def under(cls, spark: SparkSession, parent: str) -> "TemporaryFolder":
+        """A new folder with a random name."""
+        return cls(spark, f"{parent}/wardline-{uuid.uuid4().hex}")
+
+    @classmethod
+    def of_checkpoint(cls, rows: DataFrame) -> "TemporaryFolder":
+        """The folder into which ``rows`` have just been checkpointed."""
+        return cls(rows.sparkSession, rows._jdf.logicalPlan().rdd().getCheckpointFile().get())
+
     def remove(self) -> None:
         self._system.delete(self._location, True)
         self._system.cancelDeleteOnExit(self._location)

@@ -27,7 +27,8 @@ SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 MAX_CONCURRENT_ACTIONS = 8
 
 _setup_lock = threading.Lock()
-_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+# The folder of the innermost scratch scope, followed by those of its checkpoints.
+_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,7 +39,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not folder:
             if not re.fullmatch(r"local(\[.*\])?", context.master):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder all executors can reach")
-            folder = TemporaryFolder(spark, f"file://{tempfile.gettempdir()}").path
+            folder = TemporaryFolder.under(spark, f"file://{tempfile.gettempdir()}").path
         if not context.getCheckpointDir():
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -49,19 +50,21 @@ def scratch_folder(spark: SparkSession) -> str:
 
     It lasts until the end of the enclosing ``scratch_scope``, or else of the application.
     """
-    return TemporaryFolder(spark, _scope_folder.get() or shared_folder(spark)).path
+    scope = _scope.get()
+    return TemporaryFolder.under(spark, scope[0].path if scope else shared_folder(spark)).path
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch tables made within a block when it ends, as an endless stream must."""
-    folder = TemporaryFolder(spark, shared_folder(spark))
-    token = _scope_folder.set(folder.path)
+    """Remove the scratch tables and checkpoints made within a block when it ends."""
+    folders = [TemporaryFolder.under(spark, shared_folder(spark))]
+    token = _scope.set(folders)
     try:
         yield
     finally:
-        _scope_folder.reset(token)
-        folder.remove()
+        _scope.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 @contextmanager
@@ -99,9 +102,16 @@ def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> Da
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, keeping their partitions and their order within each."""
+    """Compute ``rows`` once, keeping their partitions and their order within each.
+
+    The checkpoint lasts as long as a scratch table would.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    folder = TemporaryFolder.of_checkpoint(stored)
+    if scope := _scope.get():
+        scope.append(folder)
+    return stored
 
 
 def spread(scan: DataFrame) -> DataFrame:
