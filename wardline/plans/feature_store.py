@@ -2,22 +2,39 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.operators import windows
-from wardline.sources.batch_tables import BatchLog, KeyedTable
-from wardline.workspace import concurrently
+from wardline.operators import joins, windows
+from wardline.sources.batch_tables import SNAPSHOT_EVERY, BatchLog, KeyedTable
+from wardline.workspace import concurrently, materialize
 
+BUCKETS = 4096
+
+_BUCKET = f"CAST(pmod(xxhash64(patient_id), {BUCKETS}) AS INT)"
 _KEY = ["patient_id", "event_id"]
 _VALUES = ["label", "index_date", "event_count"]
 
 
+def _among(expression: str, buckets: list[int]) -> Column:
+    return F.expr(f"{expression} IN ({', '.join(map(str, buckets or [-1]))})")
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    """One row per patient, code and day, in the order that lets Parquet skip other buckets."""
+    daily = counts.groupBy(*_KEY, "event_date").agg(F.sum("events").alias("events"))
+    return daily.withColumn("bucket", F.expr(_BUCKET)).sortWithinPartitions("bucket")
+
+
 class FeatureStore:
     """Stored counts per patient and code, under windows that move as events and deaths arrive.
 
     A late death can move a window back over events that had left it, so daily counts are kept for
     good. A batch recounts the patients it touches, and writes only the features that differ.
+
+    Daily counts are stored in the order of their patient's hash bucket, and are summed up anew
+    every ``compact_every`` batches. A batch drops all buckets but those of its own patients as it
+    scans, before any shuffle.
     """
 
     def __init__(
@@ -26,14 +43,14 @@ class FeatureStore:
         folder: str,
         prediction_days: int = windows.PREDICTION_DAYS,
         observation_days: int = windows.OBSERVATION_DAYS,
+        compact_every: int = SNAPSHOT_EVERY,
     ):
+        self._compact_every = compact_every
         self._prediction_days = prediction_days
         self._observation_days = observation_days
-        self._daily = BatchLog(
-            spark,
-            f"{folder}/daily_counts",
-            "patient_id bigint, event_id string, event_date date, events bigint",
-        )
+        daily = "bucket int, patient_id bigint, event_id string, event_date date, events bigint"
+        self._daily = BatchLog(spark, f"{folder}/daily_counts", daily)
+        self._compacted = BatchLog(spark, f"{folder}/compacted_counts", daily)
         self._patients = KeyedTable(
             spark,
             f"{folder}/patients",
@@ -50,25 +67,25 @@ class FeatureStore:
 
     def apply(self, batch: int, events: DataFrame, mortality: DataFrame) -> None:
         """Take in a batch. Only state from earlier batches is read, so it can be applied again."""
-        daily = (
-            windows.drop_missing(events)
-            .where(F.isnotnull("event_date"))
-            .groupBy(*_KEY, "event_date")
-            .agg(F.count("*").alias("events"))
+        counted = windows.drop_missing(events).where(F.isnotnull("event_date"))
+        arrived, _ = concurrently(
+            events.sparkSession,
+            [
+                partial(materialize, windows.timelines(events, mortality)),
+                partial(self._daily.write, batch, _summed(counted.withColumn("events", F.lit(1)))),
+            ],
         )
-        arrived = windows.timelines(events, mortality)
-        known = self._patients.read(before=batch, only=arrived.select("patient_id"))
-        merged = windows.merge_timelines(arrived.unionByName(known))
-        writers = [
-            partial(self._daily.write, batch, daily),
-            partial(self._patients.merge, batch, merged),
-        ]
-        concurrently(events.sparkSession, writers)
+        buckets = arrived.agg(F.collect_set(F.expr(_BUCKET))).first()[0]
+        nearby = _among(_BUCKET, buckets)
+        known = self._patients.read(batch, arrived.select("patient_id"), nearby)
+        self._patients.merge(batch, windows.merge_timelines(arrived.unionByName(known)))
+        if len(self._history_parts(batch)[1]) >= self._compact_every:
+            self._compacted.write(batch, _summed(self._history(batch)))
 
         touched = self._patients.changes(batch)
-        old = self._features.read(before=batch, only=touched.select("patient_id"))
+        old = self._features.read(batch, touched.select("patient_id"), nearby)
         differing = (
-            self._recount(batch, touched)
+            self._recount(batch, touched, buckets)
             .join(old.select(*_KEY, F.struct(*_VALUES).alias("old")), _KEY, "full")
             .where(~F.struct(*_VALUES).eqNullSafe(F.col("old")))
             .withColumn("old_count", F.zeroifnull("old.event_count"))
@@ -93,9 +110,24 @@ class FeatureStore:
             .withColumn("action", action)
         )
 
-    def _recount(self, batch: int, touched: DataFrame) -> DataFrame:
-        history = self._daily.read(self._daily.batches(before=batch + 1))
-        anchored = windows.anchor_to_timelines(history, touched, self._prediction_days)
+    def _history_parts(self, batch: int) -> tuple[list[int], list[int]]:
+        """The last compaction before a batch, and the batches since then, that one included."""
+        compacted = self._compacted.batches(before=batch)[-1:]
+        covered = max(compacted, default=-1)
+        return compacted, [number for number in self._daily.batches(batch + 1) if number > covered]
+
+    def _history(self, batch: int) -> DataFrame:
+        compacted, recent = self._history_parts(batch)
+        return self._daily.read(recent).unionByName(self._compacted.read(compacted))
+
+    def _recount(self, batch: int, touched: DataFrame, buckets: list[int]) -> DataFrame:
+        history = self._history(batch).where(_among("bucket", buckets))
+        # A busy patient may share a bucket without being touched. Listed with no dates, their rows
+        # are scattered like any busy patient's, and then fall outside every window.
+        busy = self._patients.read(batch, where=F.col("key_rows") >= joins.MIN_HOT_KEY_ROWS)
+        idle = busy.select("patient_id", "key_rows").join(touched, "patient_id", "left_anti")
+        patients = touched.unionByName(idle, allowMissingColumns=True)
+        anchored = windows.anchor_to_timelines(history, patients, self._prediction_days)
         return (
             windows.observation_window(anchored, self._observation_days)
             .groupBy(*_KEY)

@@ -89,12 +89,18 @@ class KeyedTable:
             whole = self._current(self._versions(batch).unionByName(self._changes.read([batch])))
             self._snapshots.write(batch, self._stamped(whole, batch, False))
 
-    def read(self, before: float = inf, only: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, before: float = inf, only: DataFrame | None = None, where: Column | None = None
+    ) -> DataFrame:
         """The table as it stood before a batch, by default as it stands now.
 
-        ``only`` holds some key columns, and limits the result to the rows that match it.
+        ``only`` holds some key columns, and limits the result to the rows that match it. ``where``
+        filters the stored versions as they are scanned, so once it holds for a key it must also
+        hold for all later versions of that key.
         """
         versions = self._versions(before)
+        if where is not None:
+            versions = versions.where(where)
         if only is not None:
             versions = versions.join(only, only.columns, "left_semi")
         return self._current(versions)

@@ -13,7 +13,7 @@ from wardline.sources import deliveries
 from wardline.sources.batch_tables import BatchLog, KeyedTable
 from wardline.sources.text import number_lines
 from wardline.streaming.job import StreamingJob
-from wardline.workspace import concurrently
+from wardline.workspace import concurrently, materialize
 
 LATE_AFTER_DAYS = 7
 
@@ -126,7 +126,7 @@ class TopCodes(StreamingJob):
         interval: str | None = None,
     ):
         super().__init__(spark, folder, interval)
-        self._mortality = mortality
+        self._mortality = materialize(cohorts.deaths(mortality))
         self._k = k
         counted = "event_id string, events bigint"
         self._totals = BatchLog(spark, f"{folder}/totals", f"cohort string, {counted}")

@@ -68,7 +68,13 @@ class PhenotypeRegistry(StreamingJob):
         return self._start(phenotype.t2dm_phenotype(evidence), "update")
 
     def store_batch(self, rows: DataFrame, batch: int) -> None:
-        self._labels.merge(batch, rows)
+        touched = materialize(rows.select(*self._labels.columns))
+        known = self._labels.read(before=batch, only=touched.select("patient_id"))
+        self._labels.merge(batch, touched.subtract(known))
+
+    def changes(self, batch: int) -> DataFrame:
+        """The labels that one batch added or revised."""
+        return self._labels.changes(batch)
 
     def read(self) -> DataFrame:
         return self._labels.read()
