@@ -49,11 +49,17 @@ JOBS = (
     linear_models.train_minibatch_model,
     linear_models.evaluate_saved_model,
     linear_models.evaluate_saved_ensemble,
+    linear_models.risk_calibration_report,
     classification.compare_classifiers,
     classification.cross_validation_report,
     classification.predict_new_patients,
     classification.score_new_patients,
+    classification.score_with_training_maxima,
+    classification.train_classifier,
+    classification.score_with_saved_classifier,
     phenotyping.phenotype_clustering_report,
+    phenotyping.fit_phenotype_clusters,
+    phenotyping.assign_phenotype_clusters,
     studies.ensemble_mortality_study,
     studies.classifier_mortality_study,
     inboxes.stream_event_ingest,

@@ -16,13 +16,13 @@ def collect_entries(idx: Column, value: Column) -> Column:
     return F.sort_array(F.collect_list(F.when(idx.isNotNull(), entry(idx, value))))
 
 
-def dot(features: Column, weights: Column) -> Column:
-    """The dot product with a dense array. Positions beyond its end weigh 0."""
-    return F.aggregate(
-        features,
-        F.lit(0.0),
-        lambda total, pair: total + F.coalesce(F.get(weights, pair.idx), F.lit(0.0)) * pair.value,
-    )
+def dot(features: Column, weights: Column, start: int = 0) -> Column:
+    """The dot product with a dense array that begins at position ``start``. Others weigh 0."""
+
+    def add(total: Column, pair: Column) -> Column:
+        return total + F.coalesce(F.get(weights, pair.idx - start), F.lit(0.0)) * pair.value
+
+    return F.aggregate(features, F.lit(0.0), add)
 
 
 def as_lists(features: Column) -> list[Column]:

@@ -8,16 +8,16 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
-from pyspark.ml.clustering import GaussianMixture, KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.numeric import array_literal, first_position
 from wardline.operators import phenotype
 from wardline.operators.metrics import with_purity
-from wardline.operators.pca import COMPONENTS, fit_principal_space
+from wardline.operators.mixture import fit_mixture
+from wardline.operators.pca import COMPONENTS, PrincipalSpace, fit_principal_space
 from wardline.workspace import concurrently, materialize
 
 CLUSTERS = 3
@@ -25,10 +25,6 @@ CLUSTER_SEED = 6250
 ITERATIONS = 20
 START_WEIGHT = 0.5
 
-_DENSITY_LIFT = 1e100
-_MIXTURE_NOISE = 1e-3
-_MIXTURE_STARTS = 3
-
 
 def principal_points(tuples: DataFrame, components: int = COMPONENTS) -> tuple[DataFrame, int]:
     """Patients as stored points on their own principal components, and the number of those."""
@@ -83,42 +79,16 @@ def fit_kmeans(
     return centers
 
 
-def _memberships(points: DataFrame, k: int, iterations: int, seed: int) -> DataFrame:
-    """Fit Spark's mixture, working around two of its numerical limits.
-
-    It adds 2e-16 to every density. In ten dimensions that swamps the densities of all outlying
-    patients, who would belong to every component equally. Shrinking the points leaves the mixture
-    as it is but lifts the densities far above that floor. It also has no floor on variances, so the
-    fit sees the points with a little noise, lest a component of identical patients turn singular.
-    """
-    size, deviations = points.count(), np.zeros(1)
-    if size:
-        deviations = points.agg(Summarizer.std(array_to_vector("point"))).first()[0].toArray()
-    spread = float(deviations.max())
-    if spread == 0:
-        return points.withColumn("memberships", array_literal([1 / k] * k))
-    shrink = _DENSITY_LIFT ** (-1 / len(deviations)) / spread
-
-    def shrunk(noise: Column | float) -> DataFrame:
-        point = F.transform("point", lambda x: (x + noise) * shrink)
-        return points.withColumn("features", array_to_vector(point))
-
-    # An unlucky start leaves a component with too few points to estimate its covariance.
-    noisy, fits = shrunk(F.randn(seed) * _MIXTURE_NOISE * spread), []
-    for start in range(_MIXTURE_STARTS):
-        fits.append(GaussianMixture(k=k, maxIter=iterations, seed=seed + start).fit(noisy))
-        if min(fits[-1].weights) * size > len(deviations):
-            break
-    model = max(fits, key=lambda fit: min(fit.weights))
-    return model.transform(shrunk(0)).withColumn("memberships", vector_to_array("probability"))
-
-
 def gaussian_mixture(
     points: DataFrame, k: int = CLUSTERS, iterations: int = ITERATIONS, seed: int = CLUSTER_SEED
 ) -> DataFrame:
     """Fit a mixture with full covariances; add the likeliest ``cluster`` and ``memberships``."""
+    if mixture := fit_mixture(points, "patient_id", k, iterations, seed):
+        shared = mixture.with_memberships(points)
+    else:
+        shared = points.withColumn("memberships", array_literal([1 / k] * k))
     cluster = first_position(F.col("memberships"), F.array_max("memberships")).alias("cluster")
-    return _memberships(points, k, iterations, seed).select(*points.columns, cluster, "memberships")
+    return shared.select(*points.columns, cluster, "memberships")
 
 
 @dataclass(frozen=True, eq=False)
@@ -146,7 +116,8 @@ class OnlineKMeans:
     ) -> "OnlineKMeans":
         """Move each centre to the weighted mean of itself and the points nearest to it.
 
-        Before that, weights fade by ``decay`` per point or per batch, as ``time_unit`` says.
+        Before that, weights fade by ``decay`` per point or per batch, as ``time_unit`` says. An
+        empty batch changes nothing.
         """
         if time_unit not in ("points", "batches"):
             raise ValueError("time_unit must be 'points' or 'batches'")
@@ -156,7 +127,7 @@ class OnlineKMeans:
         for cluster, count, total in nearest.agg(F.count("*"), F.array(*axes)).collect():
             gained[cluster], sums[cluster] = count, total
 
-        kept = self.weights * decay ** (gained.sum() if time_unit == "points" else 1)
+        kept = self.weights * decay ** (gained.sum() if time_unit == "points" else gained.any())
         weights = kept + gained
         centers = np.divide(
             kept[:, None] * self.centers + sums,
@@ -172,6 +143,36 @@ def label_clusters(assignments: DataFrame, labels: DataFrame) -> DataFrame:
     return assignments.join(labels.select("patient_id", "phenotype"), "patient_id")
 
 
+@dataclass(frozen=True, eq=False)
+class NamedClusters:
+    """K-means centres in a principal space, each with the commonest phenotype of its patients."""
+
+    space: PrincipalSpace
+    centers: np.ndarray
+    phenotypes: list[int]
+
+    @classmethod
+    def fit(
+        cls, tuples: DataFrame, labels: DataFrame, k: int = CLUSTERS, seed: int = CLUSTER_SEED
+    ) -> "NamedClusters":
+        """Cluster stored tuples. The labels only name the clusters, the lowest winning a tie."""
+        space = fit_principal_space(tuples)
+        points = materialize(space.project(tuples))
+        centers = fit_kmeans(points, k, seed=seed)
+        labelled = label_clusters(assign_clusters(points, centers), labels)
+        commonest = dict(labelled.groupBy("cluster").agg(F.mode("phenotype", True)).collect())
+        return cls(space, centers, [commonest.get(cluster) for cluster in range(len(centers))])
+
+    def assign(self, tuples: DataFrame) -> DataFrame:
+        """Each patient's nearest ``cluster``, its ``center`` and its ``cluster_phenotype``."""
+        return assign_clusters(self.space.project(tuples), self.centers).select(
+            "patient_id",
+            "cluster",
+            F.get(array_literal(self.centers), "cluster").alias("center"),
+            F.get(array_literal(self.phenotypes, "int"), "cluster").alias("cluster_phenotype"),
+        )
+
+
 def cluster_purity(
     assignments: DataFrame, labels: DataFrame, group_by: Sequence[str] = ()
 ) -> DataFrame:

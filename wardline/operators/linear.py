@@ -4,6 +4,8 @@ Models are a table of ``model_id, idx, weight``, in which a missing position wei
 any rows with sparse ``features``; their other columns are carried along.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +15,8 @@ from wardline.functions.numeric import array_literal, array_mean, predicted_labe
 from wardline.schemas import MODEL_WEIGHTS
 from wardline.workspace import local_table, materialize
 
-MAX_INLINE_WEIGHTS = 250_000
+# The most weights that travel with the tasks at once: 32 MB.
+MAX_INLINE_WEIGHTS = 4_000_000
 
 
 def weight_table(spark: SparkSession, matrix: np.ndarray) -> DataFrame:
@@ -23,22 +26,37 @@ def weight_table(spark: SparkSession, matrix: np.ndarray) -> DataFrame:
     return local_table(spark, columns, MODEL_WEIGHTS)
 
 
-def with_matrix_margins(
-    samples: DataFrame, matrix: np.ndarray, max_inline: int = MAX_INLINE_WEIGHTS
+def _with_slab_margins(
+    samples: DataFrame,
+    slab: Callable[[int, int], np.ndarray],
+    shape: tuple[int, int],
+    max_inline: int,
 ) -> DataFrame:
-    """Add ``margins``: the dot product of ``features`` with each row of a local matrix.
+    """Add ``margins`` for a matrix of which ``slab(start, stop)`` gives a range of positions.
 
-    A matrix of up to ``max_inline`` weights travels with the tasks, which needs no shuffle. A
-    larger one is joined to the samples' entries.
+    The weights go to the samples, at most ``max_inline`` at a time, so nothing is shuffled.
     """
-    if matrix.size > max_inline:
-        return _joined_margins(samples, weight_table(samples.sparkSession, matrix))[0]
-    # As a literal, the matrix would be printed with every plan and shipped number by number.
-    held = local_table(samples.sparkSession, {"rows": [list(matrix)]}, "rows array<array<double>>")
-    products = F.transform("_matrix", lambda row: sparse.dot(F.col("features"), row))
-    return samples.withColumn("_matrix", held.scalar()).select(
-        *samples.columns, products.alias("margins")
-    )
+    models, width = shape
+    step = max(1, max_inline // max(1, models))
+    scored = samples
+    for start in range(0, max(1, width), step):
+        # As a literal, the slab would be printed with every plan and shipped number by number.
+        rows = {"rows": [list(slab(start, min(width, start + step)))]}
+        held = local_table(samples.sparkSession, rows, "rows array<array<double>>")
+        margins = F.transform("_matrix", lambda row: sparse.dot(F.col("features"), row, start))
+        if start:
+            scored = materialize(scored)
+            margins = F.zip_with("margins", margins, lambda a, b: a + b)
+        scored = scored.withColumn("_matrix", held.scalar())
+        scored = scored.select(*samples.columns, margins.alias("margins"))
+    return scored
+
+
+def with_matrix_margins(
+    samples: DataFrame, matrix: np.ndarray, max_inline: int = MAX_INLINE_WEIGHTS
+) -> DataFrame:
+    """Add ``margins``: the dot product of ``features`` with each row of a local matrix."""
+    return _with_slab_margins(samples, lambda a, b: matrix[:, a:b], matrix.shape, max_inline)
 
 
 def with_margins(
@@ -46,18 +64,20 @@ def with_margins(
 ) -> tuple[DataFrame, list[int]]:
     """Add ``margins``, one per model of a weight table. Also returns the ascending model ids.
 
-    No more than ``max_inline`` weights are ever fetched; a larger table stays distributed.
+    No more than ``max_inline`` weights are fetched at a time.
     """
-    head = weights.select("model_id", "idx", "weight").limit(max_inline + 1).toArrow()
-    owners, positions, values = (column.to_numpy() for column in head.columns)
-    model_ids, rows = np.unique(owners, return_inverse=True)
-    width = int(positions.max(initial=-1)) + 1
-    if max(head.num_rows, len(model_ids) * width) > max_inline:
-        return _joined_margins(samples, weights)
-    matrix = np.zeros((len(model_ids), width))
-    usable = positions >= 0
-    matrix[rows[usable], positions[usable]] = values[usable]
-    return with_matrix_margins(samples, matrix, max_inline), model_ids.tolist()
+    model_ids, width = weights.agg(
+        F.sort_array(F.collect_set("model_id")), F.greatest(F.max("idx") + 1, F.lit(0))
+    ).first()
+
+    def slab(start: int, stop: int) -> np.ndarray:
+        part = weights.select("model_id", "idx", "weight").where(f"idx >= {start} AND idx < {stop}")
+        owners, positions, values = (column.to_numpy() for column in part.toArrow().columns)
+        matrix = np.zeros((len(model_ids), stop - start))
+        matrix[np.searchsorted(model_ids, owners), positions - start] = values
+        return matrix
+
+    return _with_slab_margins(samples, slab, (len(model_ids), width), max_inline), model_ids
 
 
 def weights_by_position(weights: DataFrame) -> tuple[DataFrame, list[int]]:
@@ -70,19 +90,6 @@ def weights_by_position(weights: DataFrame) -> tuple[DataFrame, list[int]]:
     return weights.groupBy("idx").agg(F.array(*of_model).alias("weights")), model_ids
 
 
-def _joined_margins(samples: DataFrame, weights: DataFrame) -> tuple[DataFrame, list[int]]:
-    by_position, model_ids = weights_by_position(weights)
-    numbered = materialize(samples.withColumn("_sample", F.monotonically_increasing_id()))
-    sums = [F.sum(F.col("value") * F.col("weights")[model]) for model in range(len(model_ids))]
-    margins = (
-        numbered.select("_sample", F.inline_outer("features"))
-        .join(materialize(by_position), "idx", "left")
-        .groupBy("_sample")
-        .agg(F.array(*map(F.zeroifnull, sums)).alias("margins"))
-    )
-    return numbered.join(margins, "_sample").drop("_sample"), model_ids
-
-
 def with_probabilities(samples: DataFrame, weights: DataFrame) -> tuple[DataFrame, list[int]]:
     """Replace ``features`` by ``probabilities``, one per model. Also returns the model ids."""
     scored, model_ids = with_margins(samples, weights)

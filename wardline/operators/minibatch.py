@@ -27,10 +27,10 @@ class Setting(NamedTuple):
 
 
 class Step(NamedTuple):
-    """The weights after a step, and how each model did on the batch before it."""
+    """The weights after a step and, per model, its samples and how it did on them before."""
 
     weights: np.ndarray
-    samples: int
+    samples: np.ndarray
     correct: np.ndarray
     log_loss: np.ndarray
 
@@ -50,12 +50,15 @@ def split_batches(samples: DataFrame, key: str, batches: int = BATCHES) -> list[
 def gradient_step(batch: DataFrame, weights: np.ndarray, settings: Sequence[Setting]) -> Step:
     """Add ``eta`` times the batch's mean gradient, then shrink all weights by ``2 * eta * mu``.
 
-    An empty batch changes nothing.
+    If the samples have ``model_ids``, each counts only for those models, numbered from 1. A model
+    without samples in the batch stays as it is.
     """
     label, margin = F.col("label"), F.col("margin")
     per_model = with_matrix_margins(batch, weights).select(
-        "label", "features", F.posexplode_outer("margins").alias("model", "margin")
+        *batch.columns, F.posexplode_outer("margins").alias("model", "margin")
     )
+    if "model_ids" in batch.columns:
+        per_model = per_model.where(F.array_contains("model_ids", F.col("model") + 1))
     scored = per_model.select(
         "model",
         "features",
@@ -81,13 +84,12 @@ def gradient_step(batch: DataFrame, weights: np.ndarray, settings: Sequence[Sett
         cells[sums["model"].to_numpy(), sums["idx"].to_numpy()] = sums[name].to_numpy()
         return cells
 
-    samples = int(by_cell("samples")[0].sum())
-    correct = by_cell("correct").sum(axis=1).astype(np.int64)
-    if samples == 0:
-        return Step(weights, 0, correct, np.full(len(settings), np.nan))
+    samples, correct, loss = (by_cell(name).sum(axis=1) for name in ("samples", "correct", "loss"))
+    sizes = np.maximum(samples, 1)
     eta, mu = np.array(settings, dtype=float).T[:, :, None]
-    moved = (weights + eta * by_cell("gradient") / samples) * (1 - 2 * eta * mu)
-    return Step(moved, samples, correct, by_cell("loss").sum(axis=1) / samples)
+    moved = (weights + eta * by_cell("gradient") / sizes[:, None]) * (1 - 2 * eta * mu)
+    moved = np.where(samples[:, None] > 0, moved, weights)
+    return Step(moved, samples.astype(np.int64), correct.astype(np.int64), loss / sizes)
 
 
 def gradient_pass(

@@ -2,33 +2,33 @@
 
 Centring would make every patient's vector dense. It is avoided on both sides: in the fit the means
 are taken out of the summed products, and in a projection they add up to one constant per component.
+
+The components come from block Lanczos iteration. Each step ships a block of directions to the tasks
+and adds up their products with the covariance. Fewer features allow a wider block, and a thousand
+of them are done in one step.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.functions import sparse
 from wardline.operators.clinical_features import FEATURE, count_patients, feature_moments
 from wardline.operators.features import collect_sparse
-from wardline.operators.joins import MAX_BROADCAST_ROWS
-from wardline.operators.linear import with_matrix_margins
-from wardline.workspace import local_table, materialize, scratch_scope
+from wardline.operators.joins import join_codes
+from wardline.operators.passes import Blocks, SparseRows
+from wardline.workspace import local_table, scratch_scope
 
 COMPONENTS = 10
-# A fitted space is held locally and broadcast, so it has at most this many features.
-MAX_FEATURES = MAX_BROADCAST_ROWS
-# Up to this width the whole covariance matrix is formed; it then takes 128 MiB.
-MAX_DENSE_FEATURES = 4096
+# The size of a block of directions: 8 MiB.
+BLOCK_VALUES = 2**20
 
 _SPARE_DIRECTIONS = 6
-_MAX_BASIS_BLOCKS = 12
-_MAX_PASSES = 300
+_KEPT_DIRECTIONS = 96
+_DENSE_ROWS = 128
 _PRECISION = 1e-9
 
 
@@ -60,7 +60,7 @@ class PrincipalSpace:
             for axis, origin in enumerate((self.means @ weights).tolist())
         ]
         return (
-            tuples.join(F.broadcast(table), FEATURE, "left")
+            join_codes(tuples, table, FEATURE, "left")
             .groupBy("patient_id")
             .agg(F.array(*coordinates).cast("array<double>").alias("point"))
         )
@@ -88,7 +88,7 @@ class PrincipalSpace:
 class _Standardized:
     """The standardised matrix, held as sparse ``rows`` minus one dense row of ``offsets``."""
 
-    rows: DataFrame
+    rows: Blocks
     offsets: np.ndarray
     patients: int
 
@@ -104,55 +104,47 @@ class _Standardized:
             columns | {"shift": shifts, "idx": np.arange(len(means))},
             "kind string, term string, deviation double, shift double, idx int",
         )
-        scaled = tuples.join(F.broadcast(index), FEATURE).withColumn(
+        scaled = join_codes(tuples, index, FEATURE).withColumn(
             "feature_value", (F.col("feature_value") - F.col("shift")) / F.col("deviation")
         )
-        rows = collect_sparse(scaled).select("features")
+        rows = Blocks(collect_sparse(scaled).select("features"))
         return cls(rows, (means - shifts) / deviations, patients)
 
-    def all_components(self) -> tuple[np.ndarray, np.ndarray]:
-        """Eigenvalues and eigenvectors of the covariance, largest first, from a single pass."""
+    def leading_components(self, count: int, block_values: int) -> tuple[np.ndarray, np.ndarray]:
+        """The covariance's ``count`` largest eigenvalues and their eigenvectors."""
         width = len(self.offsets)
-        vectors = self.rows.select(sparse.to_vector(F.col("features"), width).alias("vector"))
-        matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors), self.patients, width)
-        return _eigen(self._centred(matrix.computeGramianMatrix().toArray(), self.offsets))
-
-    def leading_components(self, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """The first ``count`` of them, by block Lanczos iteration with one pass per step."""
-        rows = materialize(self.rows)
-        block = count + _SPARE_DIRECTIONS
-        basis = images = np.empty((len(self.offsets), 0))
-        residuals = np.random.default_rng(0).standard_normal((len(self.offsets), block))
-        for _ in range(_MAX_PASSES):
+        block = min(width, max(count + _SPARE_DIRECTIONS, block_values // width))
+        basis = images = np.empty((width, 0))
+        residuals = np.random.default_rng(0).standard_normal((width, block))
+        while True:
             fresh = np.linalg.qr(np.hstack([basis, residuals]))[0][:, basis.shape[1] :]
             basis = np.hstack([basis, fresh])
-            with scratch_scope(rows.sparkSession):
-                images = np.hstack([images, self._covariance_times(rows, fresh)])
+            images = np.hstack([images, self._covariance_times(fresh)])
             values, rotation = _eigen(basis.T @ images)
-            rotation = rotation[:, : _MAX_BASIS_BLOCKS * block]
+            rotation = rotation[:, : block + _KEPT_DIRECTIONS]
             basis, images = basis @ rotation, images @ rotation
             residuals = images[:, :block] - basis[:, :block] * values[:block]
-            if np.linalg.norm(residuals[:, :count]) <= _PRECISION * values[0]:
+            if not np.linalg.norm(residuals[:, :count]) > _PRECISION * values[0]:
                 return values[:count], basis[:, :count]
-        raise ArithmeticError(f"The components have not settled after {_MAX_PASSES} passes")
-
-    def _covariance_times(self, rows: DataFrame, directions: np.ndarray) -> np.ndarray:
-        each = range(directions.shape[1])
-        sums = (
-            with_matrix_margins(rows, directions.T)
-            .select("margins", F.inline("features"))
-            .groupBy("idx")
-            .agg(*[F.sum(F.col("value") * F.col("margins")[i]) for i in each])
-            .toArrow()
-            .sort_by("idx")
-        )
-        return self._centred(np.column_stack(sums.columns[1:]), self.offsets @ directions)
 
-    def _centred(self, products: np.ndarray, other_means: np.ndarray) -> np.ndarray:
-        of_means = self.patients * np.outer(self.offsets, other_means)
+    def _covariance_times(self, directions: np.ndarray) -> np.ndarray:
+        products = self.rows.sum(partial(_gram_times, directions)).reshape(directions.shape)
+        of_means = self.patients * np.outer(self.offsets, self.offsets @ directions)
         return (products - of_means) / (self.patients - 1)
 
 
+def _gram_times(directions: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+    """``X'X`` times the directions. A few rows at a time are made dense on their own features."""
+    products = np.zeros(directions.shape)
+    for start in range(0, len(batch), _DENSE_ROWS):
+        x = SparseRows.of(batch["features"][start : start + _DENSE_ROWS])
+        used, columns = np.unique(x.positions, return_inverse=True)
+        dense = np.zeros((x.count, len(used)))
+        dense[x.rows, columns] = x.values
+        products[used] += dense.T @ (dense @ directions[used])
+    return products
+
+
 def _eigen(symmetric: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     values, vectors = np.linalg.eigh(symmetric)
     return values[::-1], vectors[:, ::-1]
@@ -166,28 +158,27 @@ def _with_stable_signs(vectors: np.ndarray) -> np.ndarray:
 
 
 def fit_principal_space(
-    tuples: DataFrame, components: int = COMPONENTS, max_dense: int = MAX_DENSE_FEATURES
+    tuples: DataFrame, components: int = COMPONENTS, block_values: int = BLOCK_VALUES
 ) -> PrincipalSpace:
     """Fit the leading components, each signed so that its largest loading is positive.
 
-    The tuples are read several times, so pass stored ones.
+    Components beyond the number of varying features are all 0. The fitted space is held locally and
+    has a row per feature. The tuples are read several times, so pass stored ones.
     """
     patients = count_patients(tuples)
-    ordered = feature_moments(tuples, patients).orderBy("term", "kind")
-    moments = ordered.limit(MAX_FEATURES + 1).toArrow()
-    if moments.num_rows > MAX_FEATURES:
-        raise ValueError(f"More than {MAX_FEATURES} features; narrow them with candidate lists")
+    moments = feature_moments(tuples, patients).toArrow()
+    moments = moments.sort_by([("term", "ascending"), ("kind", "ascending")])
     deviations = moments["deviation"].to_numpy()
     varying = np.flatnonzero(deviations)
 
     components = min(components, moments.num_rows)
     loadings, variances = np.zeros((moments.num_rows, components)), np.zeros(components)
     if found := min(components, len(varying)):
-        matrix = _Standardized.of(tuples, moments.take(varying), patients)
-        dense = len(varying) <= max_dense
-        values, vectors = matrix.all_components() if dense else matrix.leading_components(found)
-        loadings[varying, :found] = _with_stable_signs(vectors[:, :found])
-        variances[:found] = values[:found].clip(min=0)
+        with scratch_scope(tuples.sparkSession):
+            matrix = _Standardized.of(tuples, moments.take(varying), patients)
+            values, vectors = matrix.leading_components(found, block_values)
+        loadings[varying, :found] = _with_stable_signs(vectors)
+        variances[:found] = values.clip(min=0)
 
     kinds, terms = moments["kind"].to_pylist(), moments["term"].to_pylist()
     return PrincipalSpace(kinds, terms, moments["mean"].to_numpy(), deviations, loadings, variances)

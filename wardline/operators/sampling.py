@@ -31,6 +31,16 @@ def train_test_split(
     return samples.withColumn("split", F.when(is_test, "testing").otherwise("training"))
 
 
+def drawn_models(key: str, models: int, ratio: float, seed: int) -> Column:
+    """The ids, from 1, of the models that draw a sample, each with chance ``ratio``."""
+    if models < 1:
+        raise ValueError("An ensemble needs at least one model")
+    return F.filter(
+        F.sequence(F.lit(1), F.lit(models)),
+        lambda model: uniform_draw(F.col(key), seed, model) < ratio,
+    )
+
+
 def ensemble_sample(
     samples: DataFrame,
     key: str,
@@ -39,13 +49,7 @@ def ensemble_sample(
     seed: int = SAMPLING_SEED,
 ) -> DataFrame:
     """Deal each sample to each ``model_id`` from 1 with chance ``ratio``, at most once."""
-    if models < 1:
-        raise ValueError("An ensemble needs at least one model")
-    chosen = F.filter(
-        F.sequence(F.lit(1), F.lit(models)),
-        lambda model: uniform_draw(F.col(key), seed, model) < ratio,
-    )
-    return samples.select(F.explode(chosen).alias("model_id"), "*")
+    return samples.select(F.explode(drawn_models(key, models, ratio, seed)).alias("model_id"), "*")
 
 
 def kfold_assign(samples: DataFrame, key: str, folds: int = FOLDS) -> DataFrame:

@@ -1,129 +1,72 @@
-"""One-pass stochastic gradient descent for logistic models without intercept.
+"""One gradient pass for logistic models without intercept, alone or as a bagged ensemble.
 
-A sequential pass cannot be distributed, so each model's samples are dealt to shards of bounded
-size, every shard makes its own pass from zero weights, and the results are averaged (Zinkevich et
-al., "Parallelized Stochastic Gradient Descent", 2010). Every sample is used exactly once, the
-whole fit is two shuffles, and the weights are never gathered in one place.
+The samples are cut in key order into ``STEPS`` consecutive batches, and each model takes one
+``minibatch.gradient_step`` per batch, from zero weights. Every sample is used exactly once, and the
+rule is the same at every size and under any partitioning.
 """
 
-from collections.abc import Callable
-from math import ceil
+from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.numeric import array_literal
-from wardline.operators.sampling import (
-    ENSEMBLE_RATIO,
-    ENSEMBLE_SIZE,
-    SAMPLING_SEED,
-    ensemble_sample,
-)
+from wardline.operators import minibatch, sampling
+from wardline.operators.linear import weight_table
+from wardline.operators.minibatch import Setting
 from wardline.schemas import FEATURE_COUNT
+from wardline.workspace import materialize, scratch_scope
 
 ETA = 0.01
 MU = 0.0
-SHARD_SAMPLES = 100_000
-MIN_SHARDS = 8
+STEPS = 20
 
-# Features scaled to at most 1 tolerate steps up to about this size.
-_MAX_RAISED_STEP = 0.1
 
-
-def shard_step(eta: float, shards: int) -> float:
-    """The step size within a shard.
-
-    Averaging divides each step by the number of shards. Raising the step by as much lets a sample
-    move the final model by ``eta`` times its gradient, as in a sequential pass. The raise stops
-    where it would unsettle the descent; by then a shard is long enough to settle on its own.
-    """
-    return max(eta, min(eta * shards, _MAX_RAISED_STEP))
-
-
-def _shard_pass(step: float, mu: float) -> Callable[[pa.Table], pa.Table]:
-    # A closure is shipped by value, so executors need numpy and pyarrow but not this package.
-    def descend(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("key")
-        features = shard["features"].combine_chunks()
-        entries = features.flatten()
-        positions, slots = np.unique(entries.field("idx").to_numpy(), return_inverse=True)
-        values = entries.field("value").to_numpy()
-        ends = np.cumsum(features.value_lengths().to_numpy()).tolist()
-
-        weights = np.zeros(len(positions))
-        for label, start, end in zip(shard["label"].to_pylist(), [0, *ends], ends):
-            present, x = slots[start:end], values[start:end]
-            probability = 0.5 + 0.5 * np.tanh(0.5 * (weights[present] @ x))
-            weights[present] += step * (label - probability) * x
-            if mu:
-                weights *= 1 - 2 * step * mu
-        model = pa.repeat(shard["model_id"][0], len(positions))
-        return pa.table({"model_id": model, "idx": positions, "weight": weights})
-
-    return descend
+def one_pass(
+    samples: DataFrame, key: str, settings: Sequence[Setting], width: int, steps: int = STEPS
+) -> DataFrame:
+    """``model_id, idx, weight`` of one model per setting, numbered from 1."""
+    spark = samples.sparkSession
+    with scratch_scope(spark):
+        stored = materialize(sampling.kfold_assign(samples, key, steps), partition_by=["fold"])
+        batches = [stored.where(F.col("fold") == fold) for fold in range(1, steps + 1)]
+        filled = batches[: stored.count()]
+        weights = minibatch.gradient_pass(filled, np.zeros((len(settings), width)), settings)
+    return weight_table(spark, weights)
 
 
-def train_members(
-    dealt: DataFrame,
+def train_sgd(
+    samples: DataFrame,
     key: str,
-    models: int,
     eta: float = ETA,
     mu: float = MU,
     width: int = FEATURE_COUNT,
-    shards: int | None = None,
-) -> DataFrame:
-    """Train models 1 to ``models``, each on the samples that carry its ``model_id``.
-
-    Returns ``model_id, idx, weight, sample_size`` for every model and position. One shard gives
-    the plain sequential pass in key order.
-    """
-    counted = dict(dealt.groupBy("model_id").count().collect())
-    sizes = [counted.get(model, 0) for model in range(1, models + 1)]
-    shards = shards or max(MIN_SHARDS, ceil(max(sizes) / SHARD_SAMPLES))
-
-    descend = _shard_pass(shard_step(eta, shards), mu)
-    shard = (F.col("model_id") - 1) * shards + F.pmod(F.hash(key), F.lit(shards))
-    tasks = min(models * shards, int(dealt.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    # Placing shards by number keeps hash collisions from doubling the work of one task.
-    passes = (
-        dealt.select("model_id", shard.alias("shard"), F.col(key).alias("key"), "label", "features")
-        .repartitionById(tasks, "shard")
-        .groupBy("shard")
-        .applyInArrow(descend, "model_id int, idx int, weight double")
-    )
-    zeros = dealt.sparkSession.range(models * width).select(
-        (F.floor(F.col("id") / width) + 1).cast("int").alias("model_id"),
-        (F.col("id") % width).cast("int").alias("idx"),
-        F.lit(0.0).alias("weight"),
-    )
-    sample_size = F.element_at(array_literal(sizes, "bigint"), F.col("model_id"))
-    return (
-        passes.unionByName(zeros)
-        .groupBy("model_id", "idx")
-        .agg((F.sum("weight") / shards).alias("weight"))
-        .withColumn("sample_size", sample_size)
-    )
-
-
-def train_sgd(
-    samples: DataFrame, key: str, eta: float = ETA, mu: float = MU, width: int = FEATURE_COUNT
+    steps: int = STEPS,
 ) -> DataFrame:
     """Train one model, numbered 1, on all samples."""
-    return train_members(samples.withColumn("model_id", F.lit(1)), key, 1, eta, mu, width)
+    return one_pass(samples, key, [Setting(eta, mu)], width, steps)
 
 
 def train_ensemble(
     samples: DataFrame,
     key: str,
-    models: int = ENSEMBLE_SIZE,
-    ratio: float = ENSEMBLE_RATIO,
+    models: int = sampling.ENSEMBLE_SIZE,
+    ratio: float = sampling.ENSEMBLE_RATIO,
     eta: float = ETA,
     mu: float = MU,
     width: int = FEATURE_COUNT,
-    seed: int = SAMPLING_SEED,
+    seed: int = sampling.SAMPLING_SEED,
+    steps: int = STEPS,
 ) -> DataFrame:
-    """Train each member of an ensemble on its own random share of the samples."""
-    dealt = ensemble_sample(samples, key, models, ratio, seed)
-    return train_members(dealt, key, models, eta, mu, width)
+    """Train each member on its own random share of the samples, counted in ``sample_size``."""
+    dealt = samples.withColumn("model_ids", sampling.drawn_models(key, models, ratio, seed))
+    counted = dict(dealt.select(F.explode("model_ids").alias("id")).groupBy("id").count().collect())
+    sizes = array_literal([counted.get(model, 0) for model in range(1, models + 1)], "bigint")
+    model_id = F.col("model_id").cast("int")
+    return one_pass(dealt, key, [Setting(eta, mu)] * models, width, steps).select(
+        model_id,
+        F.col("idx").cast("int"),
+        "weight",
+        F.element_at(sizes, model_id).alias("sample_size"),
+    )

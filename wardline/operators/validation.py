@@ -18,6 +18,7 @@ from wardline.schemas import FEATURE_COUNT
 from wardline.workspace import concurrently, local_table, materialize
 
 Learner = Callable[[DataFrame, int], Classifier]
+SubsetLearner = Callable[[DataFrame, Sequence[Column], int], Sequence[Classifier]]
 
 STANDARD_LEARNERS: Mapping[str, Learner] = {
     "logistic_regression": classifiers.fit_logistic_regression,
@@ -40,10 +41,9 @@ def compare_classifiers(
     learners: Mapping[str, Learner] = STANDARD_LEARNERS,
 ) -> DataFrame:
     """Fit each learner on ``train`` and report its quality on each named set of samples."""
-    vectors = materialize(classifiers.with_vectors(train, width))
-    fits = [partial(learner, vectors, width) for learner in learners.values()]
+    fits = [partial(learner, train, width) for learner in learners.values()]
     predictions = [
-        _with_unlabelled_row(model.predict(vectors if samples is train else samples)).withColumns(
+        _with_unlabelled_row(model.predict(samples)).withColumns(
             {"classifier": F.lit(name), "sample_set": F.lit(sample_set)}
         )
         for name, model in zip(learners, concurrently(train.sparkSession, fits))
@@ -58,25 +58,26 @@ def compare_classifiers(
     )
 
 
+def fit_separately(
+    learner: Learner, samples: DataFrame, subsets: Sequence[Column], width: int
+) -> list[Classifier]:
+    """With a learner bound to it, a ``SubsetLearner`` for learners that cannot share passes."""
+    fits = [partial(learner, samples.where(subset), width) for subset in subsets]
+    return concurrently(samples.sparkSession, fits)
+
+
 def held_out_predictions(
     samples: DataFrame,
     tests: Sequence[Column],
     width: int = FEATURE_COUNT,
-    learner: Learner = classifiers.fit_logistic_regression,
+    learner: SubsetLearner = classifiers.fit_logistic_regressions,
 ) -> list[DataFrame]:
     """For each test condition, predict the samples that meet it with a model of all the others.
 
     The conditions come from ``sampling.kfold_tests`` or ``sampling.shuffle_tests``.
     """
-    vectors = materialize(
-        classifiers.with_vectors(samples, width).withColumn("_tested", F.array(*tests))
-    )
-
-    def trial(number: int) -> DataFrame:
-        tested = F.col("_tested")[number]
-        return learner(vectors.where(~tested), width).predict(vectors.where(tested).drop("_tested"))
-
-    return concurrently(samples.sparkSession, [partial(trial, i) for i in range(len(tests))])
+    models = learner(samples, [~test for test in tests], width)
+    return [model.predict(samples.where(test)) for model, test in zip(models, tests)]
 
 
 def out_of_fold(
@@ -84,7 +85,7 @@ def out_of_fold(
     key: str,
     folds: int = sampling.FOLDS,
     width: int = FEATURE_COUNT,
-    learner: Learner = classifiers.fit_logistic_regression,
+    learner: SubsetLearner = classifiers.fit_logistic_regressions,
 ) -> DataFrame:
     """Every sample with its ``fold`` and the prediction of a model fitted without that fold."""
     tests = sampling.kfold_tests(samples, key, folds)
@@ -97,7 +98,7 @@ def cross_validate(
     samples: DataFrame,
     schemes: Mapping[str, Sequence[Column]],
     width: int = FEATURE_COUNT,
-    learner: Learner = classifiers.fit_logistic_regression,
+    learner: SubsetLearner = classifiers.fit_logistic_regressions,
 ) -> DataFrame:
     """``test_lines, accuracy, auc`` of each trial of each named scheme of test conditions.
 
@@ -137,14 +138,14 @@ def search_leaf_size(
     On a tie the larger leaves, and so the simpler forest, win.
     """
     spark = train.sparkSession
-    train = materialize(classifiers.with_vectors(train, width))
+    train = materialize(train)
 
     def attempt(min_leaf: int) -> tuple[ForestClassifier, float | None]:
         forest = classifiers.fit_random_forest(train, width, trees, min_leaf=min_leaf)
-        scored = materialize(forest.predict(validate).select("label", "probability"))
-        return forest, roc_auc(scored, F.col("probability")).first().auc
+        return forest, roc_auc(forest.predict(validate), F.col("probability")).first().auc
 
-    # Each growing forest caches its own binned copy of the samples, hence only three at a time.
+    # Each growing grove caches its own binned copy of the samples, hence only three forests at a
+    # time. A finished forest is only the names of its folders.
     attempts = [partial(attempt, size) for size in leaf_sizes]
     forests, areas = zip(*concurrently(spark, attempts, at_once=3))
     best = max(range(len(areas)), key=lambda i: (areas[i] or 0.0, leaf_sizes[i]))

@@ -1,32 +1,43 @@
-"""Comparing and validating classifiers on sample files, and predicting for new patients."""
+"""Comparing and validating classifiers on sample files, and predicting for new patients.
+
+Sample folders that this library wrote know their width and layout. For other files, pass
+``feature_count`` if it is not the standard one, and ``with_ids`` if a patient id leads each line.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline import schemas
 from wardline.operators import classifiers, features, linear, sampling, validation
 from wardline.plans.sample_files import write_scoring_features
-from wardline.schemas import FEATURE_COUNT
-from wardline.sources.delimited import DatasetFolder, write_predictions
-from wardline.sources.model_store import load_vocabulary, load_weights
-from wardline.sources.svmlight import read_svmlight
-from wardline.workspace import materialize
+from wardline.sources import model_store
+from wardline.sources.delimited import DatasetFolder, read_delimited, write_predictions
+from wardline.sources.svmlight import SampleFiles
+from wardline.workspace import concurrently, materialize
+
+LEARNERS = {**validation.STANDARD_LEARNERS, "random_forest": classifiers.fit_random_forest}
 
 
 def compare_classifiers(
     spark: SparkSession,
     train_path: str,
     validation_path: str | None = None,
-    feature_count: int = FEATURE_COUNT,
+    feature_count: int | None = None,
+    with_ids: bool = False,
 ) -> DataFrame:
     """Report the quality of logistic regression, a linear SVM and a decision tree.
 
     Each is measured on the training file and, if there is one, on the validation file.
     """
-    train = read_svmlight(spark, train_path, width=feature_count)
-    sample_sets = {"train": train}
+    training = SampleFiles.open(spark, train_path, feature_count, with_ids)
+    readers = {"train": training.read}
     if validation_path:
-        sample_sets["validate"] = read_svmlight(spark, validation_path, width=feature_count)
-    return validation.compare_classifiers(train, sample_sets, feature_count)
+        held_out = SampleFiles.open(spark, validation_path, feature_count, with_ids)
+        readers["validate"] = partial(held_out.read, min_width=training.width)
+    sample_sets = dict(zip(readers, concurrently(spark, readers.values())))
+    return validation.compare_classifiers(sample_sets["train"], sample_sets, training.width)
 
 
 def cross_validation_report(
@@ -35,23 +46,25 @@ def cross_validation_report(
     folds: int = sampling.FOLDS,
     trials: int = sampling.TRIALS,
     test_share: float = sampling.TEST_SHARE,
-    feature_count: int = FEATURE_COUNT,
+    feature_count: int | None = None,
     seed: int = sampling.SHUFFLE_SEED,
+    with_ids: bool = False,
 ) -> DataFrame:
     """Estimate logistic regression's accuracy and AUC by consecutive folds and random splits."""
-    samples = read_svmlight(spark, samples_path, width=feature_count, numbered=True)
+    source = SampleFiles.open(spark, samples_path, feature_count, with_ids)
+    samples = source.read(numbered=True)
     schemes = {
         "kfold": sampling.kfold_tests(samples, "line_id", folds),
         "randomized": sampling.shuffle_tests(samples, "line_id", trials, test_share, seed),
     }
-    return validation.cross_validate(samples, schemes, feature_count)
+    return validation.cross_validate(samples, schemes, source.width)
 
 
 def _new_patient_samples(source: DatasetFolder, vocabulary_path: str | None) -> DataFrame:
     counts = features.count_features(source.events())
     if vocabulary_path is None:
         return features.build_samples(counts, source.feature_map())[0]
-    vocabulary = load_vocabulary(source.spark, vocabulary_path)
+    vocabulary = model_store.load_vocabulary(source.spark, vocabulary_path)
     return features.collect_sparse(features.encode_features(counts, vocabulary))
 
 
@@ -70,8 +83,9 @@ def predict_new_patients(
     output: str,
     vocabulary_path: str | None = None,
     trees: int = classifiers.FOREST_TREES,
-    feature_count: int = FEATURE_COUNT,
+    feature_count: int | None = None,
     multiline: bool = False,
+    with_ids: bool = False,
 ) -> DataFrame:
     """Train a random forest on sample files and predict the outcome of new patients.
 
@@ -82,8 +96,8 @@ def predict_new_patients(
     """
     samples = _new_patient_samples(DatasetFolder(spark, dataset, multiline), vocabulary_path)
     samples = write_scoring_features(samples, output).select("patient_id", "features")
-    train = read_svmlight(spark, train_path, width=feature_count)
-    forest = classifiers.fit_random_forest(train, feature_count, trees)
+    training = SampleFiles.open(spark, train_path, feature_count, with_ids)
+    forest = classifiers.fit_random_forest(training.read(), training.width, trees)
     return publish_predictions(forest.predict(samples), f"{output}/predictions")
 
 
@@ -100,5 +114,88 @@ def score_new_patients(
     Inputs and scaling are those of ``predict_new_patients``.
     """
     samples = _new_patient_samples(DatasetFolder(spark, dataset, multiline), vocabulary_path)
-    scored = linear.score_ensemble(samples, load_weights(spark, model_path))
+    scored = linear.score_ensemble(samples, model_store.load_weights(spark, model_path))
+    return publish_predictions(scored, f"{output}/predictions")
+
+
+def score_scaled_events(
+    events: DataFrame, feature_map: DataFrame, maxima: DataFrame, weights: DataFrame, output: str
+) -> DataFrame:
+    """Score windowed events that are scaled by given maxima, and write the ``predictions``.
+
+    Codes need both a position and a maximum. ``features`` counts a patient's values and
+    ``above_max`` those beyond anything seen in training, which are not clipped.
+    """
+    vocabulary = materialize(features.map_features(maxima.drop("idx"), feature_map))
+    encoded = features.encode_features(features.count_features(events), vocabulary)
+    samples = features.collect_sparse(encoded).withColumns(
+        {
+            "entries": F.size("features"),
+            "above_max": F.size(F.filter("features", lambda entry: entry.value > 1)),
+        }
+    )
+    scored = linear.score_ensemble(samples, weights).withColumnRenamed("entries", "features")
+    return publish_predictions(scored, f"{output}/predictions")
+
+
+def score_with_training_maxima(
+    spark: SparkSession,
+    events_path: str,
+    feature_map_path: str,
+    maxima_path: str,
+    model_path: str,
+    output: str,
+    multiline: bool = False,
+) -> DataFrame:
+    """Predict for new patients with a saved ensemble, scaling by the saved training maxima.
+
+    Events and feature map are CSV with headers, and the maxima are a ``fitted_vocabulary``. No
+    patient's result depends on the others.
+    """
+    read = partial(read_delimited, spark, header=True, multiline=multiline)
+    return score_scaled_events(
+        read(events_path, schemas.EVENTS),
+        read(feature_map_path, schemas.FEATURE_MAP),
+        model_store.load_vocabulary(spark, maxima_path),
+        model_store.load_weights(spark, model_path),
+        output,
+    )
+
+
+def train_classifier(
+    spark: SparkSession,
+    kind: str,
+    train_path: str,
+    model_path: str,
+    feature_count: int | None = None,
+    with_ids: bool = False,
+) -> DataFrame:
+    """Fit and save a logistic_regression, svm, decision_tree or random_forest on sample files."""
+    if kind not in LEARNERS:
+        raise ValueError(f"The kind must be one of {', '.join(LEARNERS)}")
+    training = SampleFiles.open(spark, train_path, feature_count, with_ids)
+    samples = training.read()
+    model_store.save_classifier(spark, LEARNERS[kind](samples, training.width), model_path)
+    return samples.agg(F.count("*").alias("samples"), F.sum("label").alias("positives"))
+
+
+def score_with_saved_classifier(
+    spark: SparkSession,
+    model_path: str,
+    samples_path: str,
+    output: str,
+    feature_count: int | None = None,
+) -> DataFrame:
+    """Predict for sample lines that start with the patient id, with a saved model of any kind.
+
+    Returns ``classifier, patient_id, score, label``. The score of an SVM is its margin.
+    """
+    model = model_store.load_classifier(spark, model_path)
+    source = SampleFiles.open(spark, samples_path, feature_count, labelled=False)
+    scored = model.predict(source.read(min_width=model.width)).select(
+        F.lit(model.kind).alias("classifier"),
+        "patient_id",
+        F.col(model.score).alias("score"),
+        "prediction",
+    )
     return publish_predictions(scored, f"{output}/predictions")

@@ -1,17 +1,23 @@
-"""Training and evaluating gradient-trained logistic models on sample files."""
+"""Training and evaluating gradient-trained logistic models on sample files.
 
+Sample folders that this library wrote know their width and layout. For other files, pass
+``feature_count`` if it is not the standard one, and ``with_ids`` if a patient id leads each line.
+"""
+
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.operators import linear, metrics, minibatch, sampling, sgd
+from wardline.functions.numeric import array_literal
+from wardline.operators import calibration, linear, metrics, minibatch, sampling, sgd
 from wardline.plans.resume import ResumableRun, input_fingerprint
 from wardline.schemas import FEATURE_COUNT
 from wardline.sources.delimited import read_delimited, write_delimited
 from wardline.sources.model_store import load_weights, save_weights, weight_vector
-from wardline.sources.svmlight import read_svmlight
+from wardline.sources.svmlight import SampleFiles
 from wardline.sources.text import read_lines
 from wardline.workspace import materialize
 
@@ -27,11 +33,13 @@ def train_sgd_model(
     model_path: str,
     eta: float = sgd.ETA,
     mu: float = sgd.MU,
-    feature_count: int = FEATURE_COUNT,
+    feature_count: int | None = None,
+    with_ids: bool = False,
 ) -> DataFrame:
     """Train a logistic model in one gradient pass over sample files and save it."""
-    samples = read_svmlight(spark, samples_path, width=feature_count, numbered=True)
-    save_weights(sgd.train_sgd(samples, "line_id", eta, mu, feature_count), model_path)
+    source = SampleFiles.open(spark, samples_path, feature_count, with_ids)
+    samples = source.read(numbered=True)
+    save_weights(sgd.train_sgd(samples, "line_id", eta, mu, source.width), model_path)
     return load_weights(spark, model_path).select(F.col("idx").cast("int"), "weight")
 
 
@@ -43,18 +51,39 @@ def train_bagged_ensemble(
     ratio: float = sampling.ENSEMBLE_RATIO,
     eta: float = sgd.ETA,
     mu: float = sgd.MU,
-    feature_count: int = FEATURE_COUNT,
+    feature_count: int | None = None,
     seed: int = sampling.SAMPLING_SEED,
+    with_ids: bool = False,
 ) -> DataFrame:
     """Train several logistic models on random shares of the sample files and save them."""
-    samples = read_svmlight(spark, samples_path, width=feature_count, numbered=True)
-    members = materialize(
-        sgd.train_ensemble(samples, "line_id", models, ratio, eta, mu, feature_count, seed)
-    )
+    source = SampleFiles.open(spark, samples_path, feature_count, with_ids)
+    samples = source.read(numbered=True)
+    members = sgd.train_ensemble(samples, "line_id", models, ratio, eta, mu, source.width, seed)
     save_weights(members, model_path)
     return members
 
 
+def train_step_sizes(
+    source: SampleFiles, output: str, etas: Sequence[float], mu: float = sgd.MU
+) -> DataFrame:
+    """Train one model per step size in a shared pass, and save each as ``eta=<size>``.
+
+    Returns ``eta, idx, weight`` and the number of ``samples`` that hold the position.
+    """
+    samples = source.read(numbered=True)
+    settings = [minibatch.Setting(eta, mu) for eta in etas]
+    weights = sgd.one_pass(samples, "line_id", settings, source.width)
+    for model, eta in enumerate(etas, start=1):
+        save_weights(weights.where(F.col("model_id") == model), f"{output}/eta={eta}")
+    holders = samples.select(F.explode("features.idx").alias("idx")).groupBy("idx").count()
+    return weights.join(holders, "idx", "left").select(
+        F.element_at(array_literal(etas), F.col("model_id").cast("int")).alias("eta"),
+        F.col("idx").cast("int"),
+        "weight",
+        F.zeroifnull("count").alias("samples"),
+    )
+
+
 def descend_in_passes(
     samples: DataFrame,
     output: str,
@@ -98,13 +127,15 @@ def train_minibatch_model(
     eta: float = 1.0,
     mu: float = 0.001,
     batches: int = minibatch.BATCHES,
-    feature_count: int = FEATURE_COUNT,
+    feature_count: int | None = None,
+    with_ids: bool = False,
 ) -> DataFrame:
     """Train a logistic model by resumable mini-batch passes over sample files."""
-    samples = read_svmlight(spark, samples_path, width=feature_count, numbered=True)
+    source = SampleFiles.open(spark, samples_path, feature_count, with_ids)
+    samples = source.read(numbered=True)
     fingerprint = input_fingerprint(read_lines(spark, samples_path))
     setting = minibatch.Setting(eta, mu)
-    return descend_in_passes(samples, output, passes, setting, batches, feature_count, fingerprint)
+    return descend_in_passes(samples, output, passes, setting, batches, source.width, fingerprint)
 
 
 def write_roc_curve(scored: DataFrame, score: Column, output: str) -> DataFrame:
@@ -119,13 +150,11 @@ def read_roc_area(spark: SparkSession, output: str) -> float | None:
     return read_delimited(spark, f"{output}/roc", _ROC_CURVE, header=True).first().auc
 
 
-def _evaluate(weights: DataFrame, samples_path: str, output: str, feature_count: int) -> DataFrame:
+def _score(weights: DataFrame, source: SampleFiles) -> DataFrame:
     last_position = weights.agg(F.max("idx")).first()[0]
     if last_position is None:
         raise ValueError("The model folder holds no weights")
-    width = max(feature_count, last_position + 1)
-    samples = read_svmlight(weights.sparkSession, samples_path, width=width)
-    return write_roc_curve(linear.score_ensemble(samples, weights), metrics.tied_score(), output)
+    return linear.score_ensemble(source.read(min_width=last_position + 1), weights)
 
 
 def evaluate_saved_model(
@@ -133,12 +162,14 @@ def evaluate_saved_model(
     model_path: str,
     samples_path: str,
     output: str,
-    feature_count: int = FEATURE_COUNT,
+    feature_count: int | None = None,
+    with_ids: bool = False,
 ) -> DataFrame:
     """Write the exact ROC curve of a saved model; of the first one, if the folder has several."""
     weights = load_weights(spark, model_path)
     first = weights.where(F.col("model_id") == weights.agg(F.min("model_id")).first()[0])
-    return _evaluate(first, samples_path, output, feature_count)
+    scored = _score(first, SampleFiles.open(spark, samples_path, feature_count, with_ids))
+    return write_roc_curve(scored, metrics.tied_score(), output)
 
 
 def evaluate_saved_ensemble(
@@ -146,7 +177,30 @@ def evaluate_saved_ensemble(
     model_path: str,
     samples_path: str,
     output: str,
-    feature_count: int = FEATURE_COUNT,
+    feature_count: int | None = None,
+    with_ids: bool = False,
 ) -> DataFrame:
     """Write the exact ROC curve of a saved ensemble's mean probability."""
-    return _evaluate(load_weights(spark, model_path), samples_path, output, feature_count)
+    source = SampleFiles.open(spark, samples_path, feature_count, with_ids)
+    scored = _score(load_weights(spark, model_path), source)
+    return write_roc_curve(scored, metrics.tied_score(), output)
+
+
+def risk_calibration_report(
+    spark: SparkSession,
+    model_path: str,
+    samples_path: str,
+    output: str,
+    groups: int = calibration.RISK_GROUPS,
+    feature_count: int | None = None,
+) -> DataFrame:
+    """Compare a saved ensemble's risks with observed deaths, in groups of falling risk.
+
+    Sample lines start with patient id and label. Every patient's risk and group go to ``patients``.
+    """
+    source = SampleFiles.open(spark, samples_path, feature_count, with_ids=True)
+    scored = _score(load_weights(spark, model_path), source)
+    risks = materialize(scored.select("patient_id", "label", metrics.tied_score().alias("risk")))
+    grouped = calibration.with_risk_groups(risks, groups)
+    write_delimited(grouped, f"{output}/patients", header=True)
+    return calibration.calibration_table(grouped)

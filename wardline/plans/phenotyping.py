@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from wardline import schemas
 from wardline.operators import clinical_features, clustering, phenotype
-from wardline.operators.clustering import OnlineKMeans, assign_clusters
+from wardline.operators.clustering import NamedClusters, OnlineKMeans, assign_clusters
 from wardline.operators.pca import COMPONENTS
-from wardline.sources import clinic
+from wardline.sources import clinic, model_store
 from wardline.sources.delimited import read_delimited
 from wardline.workspace import concurrently, materialize_all
 
@@ -78,6 +78,20 @@ def compare_clusterings(
     return reduce(DataFrame.unionByName, reports)
 
 
+def _read_records(spark: SparkSession, data_folder: str, multiline: bool) -> DataFrame:
+    read = partial(read_delimited, spark, header=True, multiline=multiline, drop_malformed=True)
+    exports = [read(f"{data_folder}/{name}", schema) for name, schema in EXPORT_FILES.items()]
+    return clinic.load_clinical_tables(*exports).records()
+
+
+def _records_and_candidates(
+    spark: SparkSession, data_folder: str, multiline: bool
+) -> list[DataFrame]:
+    lists = {kind: f"{data_folder}/{name}" for kind, name in CANDIDATE_FILES.items()}
+    records = _read_records(spark, data_folder, multiline)
+    return materialize_all(records, clinic.read_code_sets(spark, lists))
+
+
 def phenotype_clustering_report(
     spark: SparkSession,
     data_folder: str,
@@ -91,10 +105,39 @@ def phenotype_clustering_report(
     ``data_folder`` holds ``diagnoses.csv``, ``lab_results.csv`` and ``medication_orders.csv`` with
     headers, and ``<kind>_candidates.txt`` for ``diagnosis``, ``lab`` and ``medication``.
     """
-    read = partial(read_delimited, spark, header=True, multiline=multiline, drop_malformed=True)
-    exports = [read(f"{data_folder}/{name}", schema) for name, schema in EXPORT_FILES.items()]
-    lists = {kind: f"{data_folder}/{name}" for kind, name in CANDIDATE_FILES.items()}
-    records, candidates = materialize_all(
-        clinic.load_clinical_tables(*exports).records(), clinic.read_code_sets(spark, lists)
-    )
+    records, candidates = _records_and_candidates(spark, data_folder, multiline)
     return compare_clusterings(records, candidates, clusters, components, seed)
+
+
+def fit_phenotype_clusters(
+    spark: SparkSession,
+    data_folder: str,
+    model_path: str,
+    clusters: int = clustering.CLUSTERS,
+    seed: int = clustering.CLUSTER_SEED,
+    multiline: bool = False,
+) -> DataFrame:
+    """Cluster patients on the candidate features, name each cluster by phenotype and save them.
+
+    ``data_folder`` is that of ``phenotype-clustering-report``. Returns each patient's cluster.
+    """
+    records, candidates = _records_and_candidates(spark, data_folder, multiline)
+    tuples, labels = materialize_all(
+        clinical_features.feature_tuples(records, candidates), phenotype.phenotype_labels(records)
+    )
+    fitted = NamedClusters.fit(tuples, labels, clusters, seed)
+    model_store.save_named_clusters(spark, fitted, model_path)
+    return fitted.assign(tuples)
+
+
+def assign_phenotype_clusters(
+    spark: SparkSession, model_path: str, data_folder: str, output: str, multiline: bool = False
+) -> DataFrame:
+    """Label the patients of three clinic exports by the saved clusters, without refitting.
+
+    The rows go to ``assignments`` in the output folder.
+    """
+    tuples = clinical_features.feature_tuples(_read_records(spark, data_folder, multiline))
+    assigned = model_store.load_named_clusters(spark, model_path).assign(tuples)
+    assigned.write.parquet(f"{output}/assignments", mode="overwrite")
+    return spark.read.schema(assigned.schema).parquet(f"{output}/assignments")

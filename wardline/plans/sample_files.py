@@ -12,7 +12,7 @@ from wardline.sources import svmlight
 from wardline.sources.delimited import DatasetFolder, read_hospital_files, write_delimited
 from wardline.sources.model_store import save_vocabulary
 from wardline.sources.svmlight import sample_line, write_svmlight
-from wardline.workspace import concurrently, materialize
+from wardline.workspace import concurrently, materialize, materialize_steps, scratch_scope
 
 
 def _in_patient_order(samples: DataFrame) -> DataFrame:
@@ -20,50 +20,65 @@ def _in_patient_order(samples: DataFrame) -> DataFrame:
 
 
 def split_writers(
-    samples: DataFrame, output: str, layout: Sequence[str] = svmlight.LABELLED
+    samples: DataFrame, output: str, width: int, layout: Sequence[str] = svmlight.LABELLED
 ) -> list[Callable[[], None]]:
     """The actions that write samples to ``training`` and ``testing`` by their ``split``."""
+    write = partial(write_svmlight, layout=layout, width=width)
     return [
-        partial(write_svmlight, samples.where(F.col("split") == split), f"{output}/{split}", layout)
+        partial(write, samples.where(F.col("split") == split), f"{output}/{split}")
         for split in ("training", "testing")
     ]
 
 
-def build_training_sets(
-    spark: SparkSession,
-    events_path: str,
-    mortality_path: str,
-    output: str,
-    prediction_days: int = windows.PREDICTION_DAYS,
-    observation_days: int = windows.OBSERVATION_DAYS,
-    test_share: float = sampling.TEST_SHARE,
-    seed: int = sampling.SAMPLING_SEED,
-    multiline: bool = False,
-) -> DataFrame:
-    """Build labelled samples over a derived vocabulary and split them for training and testing.
+def write_labelled_samples(
+    events: DataFrame, mortality: DataFrame, output: str, feature_map: DataFrame | None = None
+) -> None:
+    """Write ``samples_with_ids`` in patient order and the ``fitted_vocabulary``, but no stages.
 
-    Reads headerless CSV. Writes ``samples``, ``training``, ``testing``, the ``vocabulary`` and each
-    stage as a sorted CSV folder. Returns ``patient_id, label, line, split``.
+    Positions come from ``feature_map`` if there is one, else from the codes that occur.
     """
-    raw, mortality = read_hospital_files(spark, events_path, mortality_path, multiline)
-    events = materialize(cohorts.conform_events(raw))
-    by_code, by_index = ["patient_id", "event_id"], ["patient_id", "idx"]
+    with scratch_scope(events.sparkSession):
+        counts = features.windowed_counts(events, mortality)
+        samples, vocabulary = features.build_samples(counts, feature_map)
+        ordered = materialize(samples).orderBy("patient_id")
+        width = vocabulary.count() if feature_map is None else None
+        write_svmlight(ordered, f"{output}/samples_with_ids", svmlight.WITH_PATIENT, width)
+        save_vocabulary(vocabulary, f"{output}/fitted_vocabulary")
 
-    # Each sorted table serves three folders; positions follow the codes, so both orders agree.
-    anchored = sorted_copy(
-        windows.anchor_events(events, mortality, prediction_days), [*by_code, "time_difference"]
-    )
+
+def _write_event_stages(
+    raw: DataFrame, mortality: DataFrame, output: str, prediction_days: int, observation_days: int
+) -> DataFrame:
+    """Write the three folders of anchored events from one sort, and return the windowed counts."""
+
+    def anchor() -> DataFrame:
+        events = materialize(cohorts.conform_events(raw))
+        return windows.anchor_events(events, mortality, prediction_days)
+
+    order = ["patient_id", "event_id", "time_difference"]
+    anchored = sorted_copy(materialize_steps(raw.sparkSession, anchor), order)
     observed = windows.drop_missing(windows.observation_window(anchored, observation_days))
-    counts = materialize(features.count_features(observed))
+    stages = {
+        "alive_events": cohorts.alive_events(anchored),
+        "dead_events": cohorts.dead_events(anchored),
+        "windowed_events": observed,
+    }
+    writers = [partial(write_delimited, rows, f"{output}/{name}") for name, rows in stages.items()]
+    concurrently(raw.sparkSession, writers)
+    return features.count_features(observed)
+
+
+def _write_sample_stages(counts: DataFrame, output: str, test_share: float, seed: int) -> DataFrame:
+    """Write everything from the counts onwards, and return each patient's line and split."""
+    by_code, by_index = ["patient_id", "event_id"], ["patient_id", "idx"]
     vocabulary = features.build_vocabulary(counts)
+    width = vocabulary.count()
+    # One sorted table serves three folders; positions follow the codes, so both orders agree.
     encoded = sorted_copy(features.encode_features(counts, vocabulary), by_index)
-    samples = _in_patient_order(features.collect_sparse(encoded))
+    samples = sorted_copy(features.collect_sparse(encoded), ["patient_id"])
     samples = sampling.train_test_split(samples, "patient_id", test_share, seed)
 
     stages = {
-        "alive_events": cohorts.alive_events(anchored),
-        "dead_events": cohorts.dead_events(anchored),
-        "windowed_events": observed,
         "counts": encoded.select(*by_code, "event_count"),
         "indexed_counts": encoded.select(*by_index, "event_count"),
         "scaled_values": encoded.select(*by_index, "feature_value"),
@@ -73,13 +88,35 @@ def build_training_sets(
     writers += [
         partial(write_delimited, positions, f"{output}/vocabulary", sep=" "),
         partial(save_vocabulary, vocabulary, f"{output}/fitted_vocabulary"),
-        partial(write_svmlight, samples, f"{output}/samples"),
-        *split_writers(samples, output),
+        partial(write_svmlight, samples, f"{output}/samples", width=width),
+        *split_writers(samples, output, width),
     ]
-    concurrently(spark, writers)
+    concurrently(counts.sparkSession, writers)
     return samples.select("patient_id", "label", sample_line("label").alias("line"), "split")
 
 
+def build_training_sets(
+    spark: SparkSession,
+    events_path: str,
+    mortality_path: str,
+    output: str,
+    prediction_days: int = windows.PREDICTION_DAYS,
+    observation_days: int = windows.OBSERVATION_DAYS,
+    test_share: float = sampling.TEST_SHARE,
+    seed: int = sampling.SAMPLING_SEED,
+    multiline: bool = False,
+) -> DataFrame:
+    """Build labelled samples over a derived vocabulary and split them for training and testing.
+
+    Reads headerless CSV. Writes ``samples``, ``training``, ``testing``, the ``vocabulary`` and each
+    stage as a sorted CSV folder. Returns ``patient_id, label, line, split``.
+    """
+    raw, mortality = read_hospital_files(spark, events_path, mortality_path, multiline)
+    days = prediction_days, observation_days
+    counts = materialize_steps(spark, lambda: _write_event_stages(raw, mortality, output, *days))
+    return materialize_steps(spark, lambda: _write_sample_stages(counts, output, test_share, seed))
+
+
 def build_mapped_samples(
     spark: SparkSession,
     dataset: str,

@@ -5,14 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline import schemas
 from wardline.operators import features, linear, sampling, sgd, validation
 from wardline.plans.linear_models import read_roc_area, write_roc_curve
 from wardline.plans.resume import ResumableRun, input_fingerprint
 from wardline.plans.sample_files import split_writers
 from wardline.sources import model_store
 from wardline.sources.delimited import DatasetFolder, read_hospital_files
-from wardline.sources.svmlight import WITH_PATIENT, read_svmlight, write_svmlight
+from wardline.sources.svmlight import WITH_PATIENT, SampleFiles, read_svmlight, write_svmlight
 from wardline.workspace import concurrently, materialize
 
 _SCORES = "patient_id bigint, label int, split string, probability double"
@@ -46,7 +45,8 @@ def ensemble_study(
         samples, vocabulary = features.build_samples(features.windowed_counts(events, mortality))
         samples = materialize(sampling.train_test_split(samples, "patient_id", seed=seed))
         save = partial(model_store.save_vocabulary, vocabulary, f"{output}/vocabulary")
-        concurrently(spark, [save, *split_writers(samples, output, WITH_PATIENT)])
+        writers = split_writers(samples, output, vocabulary.count(), WITH_PATIENT)
+        concurrently(spark, [save, *writers])
 
     def train() -> None:
         training = read_split("training")
@@ -81,7 +81,7 @@ def classifier_study(
     feature_map: DataFrame,
     validation_path: str,
     output: str,
-    width: int = schemas.FEATURE_COUNT,
+    width: int | None = None,
 ) -> DataFrame:
     """Write a training file, fit three classifiers from it and test them on a validation file."""
     spark = events.sparkSession
@@ -94,12 +94,12 @@ def classifier_study(
     inputs = input_fingerprint(events, mortality, feature_map)
     ResumableRun(spark, output).stage("samples", write_samples, ["training"], inputs=inputs)
 
-    paths = (f"{output}/training", validation_path)
-    train, validate = concurrently(
-        spark, [partial(read_svmlight, spark, path, width=width) for path in paths]
-    )
+    training = SampleFiles.open(spark, f"{output}/training", width)
+    held_out = SampleFiles.open(spark, validation_path, width)
+    readers = [training.read, partial(held_out.read, min_width=training.width)]
+    train, validate = concurrently(spark, readers)
     samples, positives = train.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    report = validation.compare_classifiers(train, {"validate": validate}, width)
+    report = validation.compare_classifiers(train, {"validate": validate}, training.width)
     return report.select(
         "classifier",
         F.lit(samples).cast("bigint").alias("train_samples"),
@@ -130,7 +130,7 @@ def classifier_mortality_study(
     dataset: str,
     validation_path: str,
     output: str,
-    feature_count: int = schemas.FEATURE_COUNT,
+    feature_count: int | None = None,
     multiline: bool = False,
 ) -> DataFrame:
     """Run the whole classifier study, resumably, on a data set folder."""

@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.numeric import array_literal
-from wardline.operators import clustering, pca, phenotype
-from wardline.operators.clustering import OnlineKMeans
+from wardline.operators import clinical_features, clustering, pca, phenotype
+from wardline.operators.clustering import NamedClusters, OnlineKMeans
 from wardline.queries.clinic import (
     all_feature_tuples,
     candidate_feature_tuples,
     load_clinical_tables,
 )
 from wardline.sources import model_store
-from wardline.workspace import materialize, scratch_folder
+from wardline.workspace import materialize, materialize_all, scratch_folder
+
+ENROLLED_FROM = "2020-01-01"
 
 
 def patient_points(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
@@ -31,26 +33,47 @@ def pca_projection(spark: SparkSession, folder: str) -> DataFrame:
     return pca.coordinates(pca.fit_principal_space(tuples).project(tuples))
 
 
+def _enrolled_tuples(spark: SparkSession, folder: str, enrolled_from: str) -> DataFrame:
+    tuples, records = candidate_feature_tuples(spark, folder), load_clinical_tables(spark, folder)
+    return clinical_features.with_enrolment(tuples, records, enrolled_from)
+
+
 def project_new_patients(
-    spark: SparkSession, folder: str, output: str | None = None, enrolled_from: str = "2020-01-01"
+    spark: SparkSession, folder: str, output: str | None = None, enrolled_from: str = ENROLLED_FROM
 ) -> DataFrame:
     """Fit and save a space on the established patients, and place the new ones in it.
 
     A patient is established if they have any record from before ``enrolled_from``.
     """
-    early = F.col("record_date") < F.lit(enrolled_from).cast("date")
-    enrolment = (
-        load_clinical_tables(spark, folder)
-        .groupBy("patient_id")
-        .agg((F.count_if(early) > 0).alias("established"))
-    )
-    tuples = materialize(candidate_feature_tuples(spark, folder).join(enrolment, "patient_id"))
-
+    tuples = materialize(_enrolled_tuples(spark, folder, enrolled_from))
     path = f"{output or scratch_folder(spark)}/principal_space"
-    fitted = pca.fit_principal_space(tuples.where("established"))
+    fitted = pca.fit_principal_space(tuples.where(~F.col("is_new")))
     model_store.save_principal_space(spark, fitted, path)
     space = model_store.load_principal_space(spark, path)
-    return pca.coordinates(space.project(tuples.where(~F.col("established"))))
+    return pca.coordinates(space.project(tuples.where("is_new")))
+
+
+def phenotype_new_patients(
+    spark: SparkSession, folder: str, output: str | None = None, enrolled_from: str = ENROLLED_FROM
+) -> DataFrame:
+    """Cluster the established patients, and place everyone in the saved clusters.
+
+    Each patient gets their own ``phenotype`` and the commonest one of their cluster's established
+    patients. Without established patients there are no clusters and no rows.
+    """
+    tuples, labels = materialize_all(
+        _enrolled_tuples(spark, folder, enrolled_from),
+        phenotype.phenotype_labels(load_clinical_tables(spark, folder)),
+    )
+    path = f"{output or scratch_folder(spark)}/named_clusters"
+    fitted = NamedClusters.fit(tuples.where(~F.col("is_new")), labels)
+    model_store.save_named_clusters(spark, fitted, path)
+    assigned = model_store.load_named_clusters(spark, path).assign(tuples).dropna(subset="cluster")
+    return (
+        clustering.label_clusters(assigned, labels)
+        .join(tuples.select("patient_id", "is_new").distinct(), "patient_id")
+        .select("patient_id", "is_new", "cluster", "center", "phenotype", "cluster_phenotype")
+    )
 
 
 def kmeans_clusters(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,10 +8,12 @@ from wardline.operators import classifiers, features, validation
 from wardline.operators.classifiers import Classifier
 from wardline.operators.minibatch import Setting
 from wardline.plans import studies
-from wardline.plans.linear_models import descend_in_passes
+from wardline.plans.linear_models import descend_in_passes, train_step_sizes
+from wardline.plans.sample_files import write_labelled_samples
 from wardline.queries.features import event_count_features
 from wardline.queries.samples import samples
-from wardline.sources.model_store import load_classifier, save_classifier
+from wardline.sources.model_store import load_classifier, load_vocabulary, save_classifier
+from wardline.sources.svmlight import SampleFiles
 from wardline.sources.warehouse import hospital_tables, read_table
 from wardline.workspace import local_table, materialize, scratch_folder
 
@@ -79,6 +81,19 @@ def minibatch_logistic_descent(
     return descend_in_passes(train, output or scratch_folder(spark), 2, Setting(eta=1.0, mu=0.001))
 
 
+def train_on_own_samples(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """From raw events to three saved one-pass models, as wide as the derived vocabulary.
+
+    Lists each step size's weight for every code, and the number of samples that hold the code.
+    """
+    output = output or scratch_folder(spark)
+    write_labelled_samples(*hospital_tables(spark, folder), output)
+    source = SampleFiles.open(spark, f"{output}/samples_with_ids")
+    weights = train_step_sizes(source, f"{output}/models", etas=(0.01, 0.05, 0.1))
+    named = weights.join(load_vocabulary(spark, f"{output}/fitted_vocabulary"), "idx")
+    return named.select("eta", "idx", "event_id", "samples", "weight")
+
+
 def sgd_parameter_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Validation loss and ROC area for three step sizes and three strengths of shrinkage."""
     settings = [Setting(*pair) for pair in product((0.01, 0.1, 1.0), (0.0, 0.01, 0.1))]

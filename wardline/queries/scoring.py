@@ -4,8 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.operators import linear, metrics, validation
-from wardline.plans.classification import publish_predictions
-from wardline.queries.features import NEW_PATIENT_CTES, new_patient_samples
+from wardline.plans.classification import publish_predictions, score_scaled_events
+from wardline.queries.features import (
+    NEW_PATIENT_CTES,
+    WINDOW_CTES,
+    feature_vocabulary,
+    new_patient_samples,
+)
 from wardline.queries.samples import SAMPLE_CTES, samples
 from wardline.sources.model_store import load_weights, save_weights
 from wardline.sources.warehouse import read_table
@@ -81,6 +86,37 @@ def score_new_patients_ensemble(
     return published.withColumnRenamed("entries", "features")
 
 
+SCORE_WITH_TRAINING_MAXIMA_SQL = f"""
+WITH {WINDOW_CTES}, {NEW_PATIENT_CTES},
+scaled AS (
+    SELECT patient_id, mapped.idx, event_count / max_count AS value, {ALL_MODELS_SQL} AS model_id
+    FROM new_counts JOIN vocabulary USING (event_id) JOIN event_feature_map mapped USING (event_id)
+),
+members AS (
+    SELECT patient_id, count(*)::INT AS features, (count(*) FILTER (value > 1))::INT AS above_max,
+        1 / (1 + exp(-coalesce(sum(weight * value), 0))) AS member
+    FROM scaled LEFT JOIN model_weights USING (model_id, idx) GROUP BY patient_id, model_id
+)
+SELECT patient_id, features, above_max, avg(member) AS probability,
+    (avg(member) > 0.5)::DOUBLE AS label
+FROM members GROUP BY patient_id, features, above_max
+"""
+
+
+def score_with_training_maxima(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """Save the training maxima, and predict for the new patients from them and the ensemble."""
+    output = output or scratch_folder(spark)
+    return score_scaled_events(
+        read_table(spark, folder, "scoring_events"),
+        read_table(spark, folder, "event_feature_map"),
+        feature_vocabulary(spark, folder, output),
+        load_weights(spark, f"{folder}/model_weights.parquet"),
+        output,
+    )
+
+
 CLASSIFICATION_METRICS_SQL = f"""
 WITH {SCORE_CTES},
 confusion AS (

@@ -1,14 +1,17 @@
 """Saving and loading fitted state. Every ``save_*`` replaces what was saved at its path before."""
 
+import uuid
 from functools import partial
 
 import numpy as np
+from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline import schemas
-from wardline.operators.classifiers import Classifier
-from wardline.operators.clustering import OnlineKMeans
+from wardline.operators import classifiers
+from wardline.operators.clustering import NamedClusters, OnlineKMeans
+from wardline.operators.linear import weight_table
 from wardline.operators.pca import PrincipalSpace
 from wardline.sources import files
 from wardline.workspace import concurrently, local_table
@@ -69,21 +72,34 @@ def load_moments(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_MOMENTS).parquet(path)
 
 
-def save_classifier(spark: SparkSession, classifier: Classifier, path: str) -> None:
-    """Save a classifier. It cannot be loaded until all its parts are written."""
-    files.write_json(spark, f"{path}/_manifest.json", {})
-    writers = [part.write().overwrite() for part in classifier.parts]
-    concurrently(spark, [partial(w.save, f"{path}/part={i}") for i, w in enumerate(writers)])
-    manifest = {"kind": classifier.kind, "parts": len(classifier.parts)}
+def save_classifier(spark: SparkSession, classifier: classifiers.Classifier, path: str) -> None:
+    """Save a classifier as a new version, which takes over once it is completely written."""
+    version = f"version={uuid.uuid4().hex}"
+    manifest, folder = {"kind": classifier.kind, "version": version}, f"{path}/{version}"
+    if isinstance(classifier, classifiers.LinearClassifier):
+        save_weights(weight_table(spark, classifier.weights[None]), folder)
+        manifest |= {"width": len(classifier.weights), "intercept": classifier.intercept}
+    elif isinstance(classifier, classifiers.TreeClassifier):
+        classifier.model.save(folder)
+    else:
+        copy, groves = partial(files.copy_folder, spark), classifier.groves
+        concurrently(spark, [partial(copy, g, f"{folder}/grove={i}") for i, g in enumerate(groves)])
+        manifest |= {"groves": len(groves), "trees": classifier.trees, "width": classifier.width}
     files.write_json(spark, f"{path}/_manifest.json", manifest)
 
 
-def load_classifier(spark: SparkSession, path: str) -> Classifier:
-    """Load a classifier of any kind."""
+def load_classifier(spark: SparkSession, path: str) -> classifiers.Classifier:
+    """Load the classifier, of any kind, that was saved last."""
     manifest = _manifest(spark, path)
-    kind = {kind.kind: kind for kind in Classifier.__subclasses__()}[manifest["kind"]]
-    loads = [partial(kind.part_type.load, f"{path}/part={i}") for i in range(manifest["parts"])]
-    return kind(tuple(concurrently(spark, loads)))
+    kind, folder = manifest["kind"], f"{path}/{manifest['version']}"
+    if kind == classifiers.TreeClassifier.kind:
+        return classifiers.TreeClassifier(DecisionTreeClassificationModel.load(folder))
+    if kind == classifiers.ForestClassifier.kind:
+        groves = tuple(f"{folder}/grove={grove}" for grove in range(manifest["groves"]))
+        return classifiers.ForestClassifier(groves, manifest["trees"], manifest["width"])
+    linear = {model.kind: model for model in classifiers.LinearClassifier.__subclasses__()}[kind]
+    (weights,) = weight_vector(load_weights(spark, folder), manifest["width"])
+    return linear(weights, manifest["intercept"])
 
 
 def save_principal_space(spark: SparkSession, space: PrincipalSpace, path: str) -> None:
@@ -114,6 +130,22 @@ def load_principal_space(spark: SparkSession, path: str) -> PrincipalSpace:
     )
 
 
+def save_named_clusters(spark: SparkSession, clusters: NamedClusters, path: str) -> None:
+    """Save the principal space, the centres and each cluster's phenotype."""
+    files.write_json(spark, f"{path}/_manifest.json", {})
+    save_principal_space(spark, clusters.space, f"{path}/principal_space")
+    manifest = {"centers": clusters.centers.tolist(), "phenotypes": clusters.phenotypes}
+    files.write_json(spark, f"{path}/_manifest.json", manifest)
+
+
+def load_named_clusters(spark: SparkSession, path: str) -> NamedClusters:
+    """Load clusters to assign new patients to."""
+    manifest = _manifest(spark, path)
+    space = load_principal_space(spark, f"{path}/principal_space")
+    centers = np.reshape(manifest["centers"], (len(manifest["centers"]), space.dimensions))
+    return NamedClusters(space, centers, manifest["phenotypes"])
+
+
 def centers_table(spark: SparkSession, state: OnlineKMeans) -> DataFrame:
     """Online k-means state as one row per cluster."""
     columns = {

@@ -2,10 +2,13 @@
 
 A layout names the leading fields. Spark's ``libsvm`` source does not fit: it rejects index 0 and
 pairs out of order, knows no patient ids, and fails the job on one bad line.
+
+A written folder records its layout and width, so that its readers need not be told either.
 """
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +17,7 @@ from wardline.functions import sparse
 from wardline.functions.numeric import is_finite
 from wardline.functions.parsing import DECIMAL, INTEGER, matches
 from wardline.schemas import FEATURE_COUNT
+from wardline.sources import files
 from wardline.sources.text import read_lines, read_numbered_lines, write_lines
 from wardline.workspace import materialize, spread
 
@@ -23,6 +27,7 @@ LABELLED = ("label",)
 WITH_PATIENT = ("patient_id", "label")
 UNLABELLED = ("patient_id",)
 
+_FORMAT_FILE = "_format.json"
 _LEADING_FIELDS = {"patient_id": (INTEGER, "bigint"), "label": (DECIMAL, "double")}
 
 
@@ -79,6 +84,13 @@ def valid_samples(parsed: DataFrame) -> DataFrame:
     return parsed.where("valid").drop("valid", "line_text")
 
 
+def report_skipped(parsed: DataFrame, origin: str) -> None:
+    """Log how many rows of ``parse_svmlight`` there are and how many of them are invalid."""
+    read, skipped = parsed.agg(F.count("*"), F.count_if(~F.col("valid"))).first()
+    level = logging.WARNING if skipped else logging.INFO
+    log.log(level, "Skipped %d invalid sample lines of %d read in %s", skipped, read, origin)
+
+
 def read_svmlight(
     spark: SparkSession,
     path: str,
@@ -87,7 +99,7 @@ def read_svmlight(
     index_base: int = 0,
     numbered: bool = False,
 ) -> DataFrame:
-    """The valid samples of a file or folder, parsed once. Logs how many lines were skipped.
+    """The valid samples of a file or folder, parsed once. Logs the lines read and skipped.
 
     With ``numbered``, each sample has its ``line_id`` through the files in name order.
     """
@@ -100,12 +112,45 @@ def read_svmlight(
         parsed = lines.select("line_id", "valid", *layout, "features")
     else:
         parsed = materialize(parse(spread(read_lines(spark, path))))
-    skipped = parsed.where(~F.col("valid")).count()
-    level = logging.WARNING if skipped else logging.INFO
-    log.log(level, "Skipped %d invalid sample lines in %s", skipped, path)
+    report_skipped(parsed, path)
     return valid_samples(parsed)
 
 
+@dataclass(frozen=True)
+class SampleFiles:
+    """A file or folder of samples, with its layout and width."""
+
+    spark: SparkSession
+    path: str
+    layout: tuple[str, ...]
+    width: int
+
+    @classmethod
+    def open(
+        cls,
+        spark: SparkSession,
+        path: str,
+        width: int | None = None,
+        with_ids: bool = False,
+        labelled: bool = True,
+    ) -> "SampleFiles":
+        """A folder that ``write_svmlight`` made knows its layout and, unless given, its width.
+
+        For other files the flags say what leads a line, and the width defaults to that of the
+        standard feature map.
+        """
+        recorded = files.read_json(spark, f"{path}/{_FORMAT_FILE}") or {}
+        layout = (WITH_PATIENT if with_ids else LABELLED) if labelled else UNLABELLED
+        if width is None:
+            width = recorded.get("width", FEATURE_COUNT)
+        return cls(spark, path, tuple(recorded.get("layout", layout)), width)
+
+    def read(self, numbered: bool = False, min_width: int = 0) -> DataFrame:
+        """The valid samples. ``min_width`` lets in all positions of a wider model."""
+        width = max(self.width, min_width)
+        return read_svmlight(self.spark, self.path, self.layout, width, numbered=numbered)
+
+
 def sample_line(*leading: str | Column) -> Column:
     """A sample as text: the leading fields, then its pairs to six decimals, half up."""
 
@@ -115,6 +160,16 @@ def sample_line(*leading: str | Column) -> Column:
     return F.concat_ws(" ", *leading, F.transform("features", pair))
 
 
-def write_svmlight(samples: DataFrame, path: str, layout: Sequence[str] = LABELLED) -> None:
-    """Replace a folder of sample files. Lines are in the order the samples are in."""
+def write_svmlight(
+    samples: DataFrame, path: str, layout: Sequence[str] = LABELLED, width: int | None = None
+) -> None:
+    """Replace a folder of sample files. Lines are in the order the samples are in.
+
+    Without a ``width``, the folder records that of the standard feature map, or more if needed.
+    """
+    if width is None:
+        last = samples.agg(F.max(F.array_max("features.idx"))).first()[0]
+        width = max(FEATURE_COUNT, (last or 0) + 1)
     write_lines(samples, sample_line(*layout), path)
+    recorded = {"layout": list(layout), "width": width}
+    files.write_json(samples.sparkSession, f"{path}/{_FORMAT_FILE}", recorded)

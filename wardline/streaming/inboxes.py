@@ -12,7 +12,7 @@ from wardline import schemas
 from wardline.operators import clustering, pca
 from wardline.sources.clinic import load_clinical_tables
 from wardline.sources.model_store import load_vocabulary, load_weights
-from wardline.sources.svmlight import parse_svmlight, valid_samples
+from wardline.sources.svmlight import SampleFiles, parse_svmlight
 from wardline.streaming.events import EventFileIngest, PatientSummaries, TopCodes, WindowFeatures
 from wardline.streaming.job import read_file_stream, read_text_stream
 from wardline.streaming.learning import OnlineLogistic, StreamingKMeans
@@ -97,13 +97,17 @@ def stream_kmeans(
     clusters: int = clustering.CLUSTERS,
     dimensions: int = pca.COMPONENTS,
     decay: float = 1.0,
+    time_unit: str = "points",
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Move cluster centres with each arriving batch of patients' points."""
+    """Move cluster centres with each arriving batch of patients' points.
+
+    Older points fade by ``decay`` for each new point or batch: ``time_unit`` is points or batches.
+    """
     points = read_file_stream(spark, inbox, schemas.POINTS, files_per_batch)
     initial = clustering.OnlineKMeans.random(dimensions, clusters)
-    return StreamingKMeans(spark, store, initial, decay, interval=interval).run(points)
+    return StreamingKMeans(spark, store, initial, decay, time_unit, interval).run(points)
 
 
 def stream_logistic_training(
@@ -112,11 +116,13 @@ def stream_logistic_training(
     store: str,
     eta: float = 1.0,
     mu: float = 0.0,
-    feature_count: int = schemas.FEATURE_COUNT,
+    feature_count: int | None = None,
+    with_ids: bool = False,
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
     """Train a logistic model on arriving sample lines, testing on each batch before learning."""
     lines = read_text_stream(spark, inbox, files_per_batch)
-    samples = valid_samples(parse_svmlight(lines, width=feature_count))
-    return OnlineLogistic(spark, store, eta, mu, feature_count, interval).run(samples)
+    source = SampleFiles.open(spark, inbox, feature_count, with_ids)
+    parsed = parse_svmlight(lines, source.layout, source.width)
+    return OnlineLogistic(spark, store, eta, mu, source.width, interval).run(parsed)

@@ -16,8 +16,9 @@ from wardline.operators import linear, minibatch
 from wardline.operators.clustering import OnlineKMeans
 from wardline.sources import model_store
 from wardline.sources.batch_tables import BatchLog
+from wardline.sources.svmlight import report_skipped, valid_samples
 from wardline.streaming.job import StreamingJob
-from wardline.workspace import local_table
+from wardline.workspace import local_table, materialize
 
 
 class StreamingKMeans(StreamingJob):
@@ -64,6 +65,15 @@ class StreamingKMeans(StreamingJob):
             "weight",
         )
 
+    def decay_report(self) -> DataFrame:
+        """``read`` with the rule of forgetting, and the ``total_weight`` still remembered."""
+        return self.read().select(
+            F.lit(self._time_unit).alias("time_unit"),
+            F.lit(float(self._decay)).alias("decay"),
+            "*",
+            F.sum("weight").over(Window.partitionBy("batch")).alias("total_weight"),
+        )
+
     def _save(self, step: int, state: OnlineKMeans) -> None:
         table = model_store.centers_table(self.spark, state)
         self._states.write(step, table.withColumn("step", F.lit(step)))
@@ -90,17 +100,19 @@ class OnlineLogistic(StreamingJob):
         self._progress = BatchLog(spark, f"{folder}/progress", self._PROGRESS)
 
     def start(self, samples: DataFrame) -> StreamingQuery:
-        """Follow a stream of rows with ``label`` and ``features``."""
+        """Follow a stream of ``label`` and ``features``. Invalid lines have null in both."""
         return self._start(samples.select("label", "features"))
 
     def store_batch(self, rows: DataFrame, batch: int) -> None:
+        parsed = materialize(rows.withColumn("valid", F.isnotnull("label")))
+        report_skipped(parsed, f"batch {batch}")
         before = model_store.weight_vector(self.model(before=batch), self._width)
-        step = minibatch.gradient_step(rows, before, [self._setting])
-        if step.samples == 0:
+        step = minibatch.gradient_step(valid_samples(parsed), before, [self._setting])
+        if not step.samples.any():
             return
         progress = {
             "step": [batch],
-            "lines": [step.samples],
+            "lines": step.samples,
             "correct": step.correct,
             "log_loss": step.log_loss,
             "weight_norm": np.linalg.norm(step.weights, axis=1),
