@@ -52,6 +52,16 @@ def sequential_sgd(x, y, eta=0.01, mu=0.0):
     return weights
 
 
+def consecutive_batches(x, y, eta=0.01, mu=0.0, drawn=None):
+    """One pass in 20 batches, of which the model sees the ``drawn`` rows."""
+    weights = np.zeros(x.shape[1])
+    for rows in np.array_split(np.arange(len(y)), 20):
+        if len(rows := rows if drawn is None else rows[drawn[rows]]):
+            gradient = (y[rows] - sigmoid(x[rows] @ weights)) @ x[rows] / len(rows)
+            weights = (weights + eta * gradient) * (1 - 2 * eta * mu)
+    return weights
+
+
 def minibatch_steps(samples: Samples, eta, mu, passes=1):
     """Each batch's number and rows, with the weights before and after its step."""
     weights = np.zeros(samples.x.shape[1])

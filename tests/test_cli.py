@@ -37,6 +37,7 @@ def test_options_follow_the_parameters():
         "eta": 0.5,
         "mu": 0.0,
         "feature_count": 9,
+        "with_ids": False,
     }
 
 
@@ -84,12 +85,13 @@ def test_raw_event_files_are_ingested_as_they_arrive(spark, run, tmp_path):
     assert dict(rejected.collect()) == {"broken": 2, "stray header": 1}
 
 
-def test_online_training_takes_one_step_per_file(run, tmp_path):
+def test_online_training_takes_one_step_per_file(run, tmp_path, caplog):
     (tmp_path / "inbox").mkdir()
     for name in "ab":
         (tmp_path / "inbox" / name).write_text("1 0:1\n0 1:1\nbroken\n")
     progress = run("stream-logistic-training @inbox @store --files-per-batch 1")
     assert sorted(row[:3] for row in progress) == [["0", "2", "1"], ["1", "2", "2"]]
+    assert caplog.text.count("Skipped 1 invalid sample lines of 3 read") == 2
 
 
 def test_a_saved_query_result_feeds_a_stream(run, inboxes, odd_folder):

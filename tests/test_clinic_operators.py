@@ -1,12 +1,16 @@
 """Phenotype rules, clinic features, components and clusters on hand-worked rows."""
 
+import re
+
 import numpy as np
 import pytest
 
+from tests import brute_force as exact
 from tests.odd_tables import day
 from tests.support import assert_rows
 from wardline import schemas
 from wardline.operators import clinical_features, clustering, pca, phenotype
+from wardline.workspace import local_table, materialize
 
 RECORDS = "patient_id string, kind string, term string, record_date date, lab_value double"
 TUPLES = "patient_id string, kind string, term string, feature_value double"
@@ -54,6 +58,27 @@ def test_phenotype_rules(spark):
     assert_rows(labels, [(name, *patient[1:]) for name, patient in patients.items()])
 
 
+def test_the_default_code_sets_are_the_agreed_ones():
+    # The terms of the rules, written out apart from the library's lists.
+    insulins = [f"insulin {kind}" for kind in "aspart detemir glargine lente nph reg".split()]
+    tablets = (
+        "acarbose, acetohexamide, actos, amaryl, avandia, chlorpropamide, diabanase, diabeta, "
+        "diabetamide, diabinase, diabinese, exenatide, glimepiride, glipizide, glucatrol, "
+        "glucotrol, glucotrol xl, glyburide, glynase, metformin, micronase, miglitol, nateglinide, "
+        "pioglitazone, prandin, repaglinide, rosiglitazone, sitagliptin, tolazamide, tolbutamide, "
+        "troglitazone"
+    )
+    related = "790.2 790.21 790.22 790.29 791.5 277.7 v18.0 v77.1"
+    codes = [f"250.{n}" for n in range(10)] + [f"250.{n:02}" for n in range(100)]
+    criteria = phenotype.DEFAULT_CRITERIA
+    assert set(criteria.type1_drugs) == {"lantus", "insulin,ultralente", *insulins}
+    assert set(criteria.type2_drugs) == set(tablets.split(", "))
+    assert set(criteria.related_diagnoses) == set(related.split())
+    assert set(criteria.type1_diagnoses) == set(filter(re.compile(r"250\.\d[13]").fullmatch, codes))
+    type2 = re.compile(r"250\.(0[02]|[2-9]2?)")
+    assert set(criteria.type2_diagnoses) == set(filter(type2.fullmatch, codes))
+
+
 def test_criteria_can_be_replaced(spark):
     history = records(spark, {"a": [diagnosis("e11.9")], "b": [lab("glucose", 120)]})
     criteria = phenotype.Criteria(type2_diagnoses=["E11.9 "], highest_normal_glucose=125)
@@ -161,3 +186,46 @@ def test_online_update(spark, decay, time_unit, coordinates, weights):
 def test_a_tie_goes_to_the_lowest_cluster(spark):
     assigned = clustering.assign_clusters(points(spark, [(0,)]), np.array([[5.0], [1.0], [-1.0]]))
     assert_rows(assigned.select("cluster", "squared_distance"), [(1, 1.0)])
+
+
+def test_an_empty_batch_does_not_fade_the_weights(spark):
+    start = clustering.OnlineKMeans.random(dimensions=2)
+    assert start.update(points(spark, []), 0.5, "batches").weights.tolist() == [0.5] * 3
+
+
+def test_the_mixture_ignores_how_the_points_are_stored(spark):
+    table = points(spark, np.random.default_rng(5).lognormal(size=(2500, 4)))
+    clusters = [
+        dict(clustering.gaussian_mixture(stored).select("patient_id", "cluster").collect())
+        for stored in (materialize(table.repartition(files)) for files in (1, 3, 7))
+    ]
+    assert clusters[0] == clusters[1] == clusters[2] and set(clusters[0].values()) == {0, 1, 2}
+
+
+def tuples_of(spark, matrix: np.ndarray):
+    rows, columns = np.nonzero(matrix)
+    table = {
+        "patient_id": rows.astype(str),
+        "kind": ["lab"] * len(rows),
+        "term": [f"{column:05}" for column in columns],
+        "feature_value": matrix[rows, columns],
+    }
+    return materialize(local_table(spark, table, TUPLES))
+
+
+def test_components_of_twenty_thousand_features(spark):
+    random, matrix = np.random.default_rng(6), np.zeros((150, 20_000))
+    for _ in range(3):
+        matrix[(150 * random.random(20_000) ** 2).astype(int), np.arange(20_000)] += 1
+    space, expected = (
+        pca.fit_principal_space(tuples_of(spark, matrix)),
+        exact.principal_components(matrix),
+    )
+    np.testing.assert_allclose(space.variances, expected.variances[:10])
+    np.testing.assert_allclose(space.loadings, expected.loadings, atol=1e-7)
+
+
+def test_components_beyond_the_varying_features_are_zero(spark):
+    space = pca.fit_principal_space(tuples_of(spark, np.array([[1.0, 2, 7], [3, 1, 7], [4, 4, 7]])))
+    np.testing.assert_allclose(np.linalg.norm(space.loadings, axis=0), [1, 1, 0])
+    assert space.variances[2] == 0 and not space.loadings[2].any()

@@ -117,8 +117,31 @@ def test_cluster_count_sweep(spark, folder):
         assert exact.gain_of_one_more_iteration(points, np.stack(rows.center)) < 0.03
 
 
-def test_wide_vocabularies_get_the_same_components_by_iteration(spark, folder):
+def test_narrow_blocks_reach_the_same_components(spark, folder):
     tuples = materialize(clinic.all_feature_tuples(spark, folder))
-    dense, iterated = pca.fit_principal_space(tuples), pca.fit_principal_space(tuples, max_dense=0)
-    np.testing.assert_allclose(iterated.variances, dense.variances)
-    np.testing.assert_allclose(iterated.loadings, dense.loadings, atol=1e-7)
+    at_once, iterated = (pca.fit_principal_space(tuples, block_values=n) for n in (2**20, 0))
+    np.testing.assert_allclose(iterated.variances, at_once.variances)
+    np.testing.assert_allclose(iterated.loadings, at_once.loadings, atol=1e-7)
+
+
+def test_new_patients_are_labelled_by_the_clusters_of_the_established(spark, folder):
+    matrix = exact.dense_features(clinic.CANDIDATE_FEATURE_TUPLES_SQL, folder).fillna(0)
+    early = f"FROM ({clinic.LOAD_CLINICAL_TABLES_SQL}) WHERE record_date < '2020-01-01'"
+    established = matrix.index.isin(run_sql(early, folder)["patient_id"].to_pylist())
+    points = exact.principal_components(matrix[established].to_numpy()).project(matrix.to_numpy())
+    labels = run_sql(clinic.T2DM_PHENOTYPE_SQL, folder).to_pandas().set_index("patient_id")
+    result = clusters.phenotype_new_patients(spark, folder).toPandas().sort_values("patient_id")
+    centers = np.stack(result.groupby("cluster").center.first())
+
+    assert result.patient_id.tolist() == matrix.index.tolist()
+    assert result.is_new.tolist() == (~established).tolist()
+    assert result.phenotype.tolist() == labels.phenotype[matrix.index].tolist()
+    assert result.cluster.tolist() == exact.squared_distances(points, centers).argmin(1).tolist()
+    assert exact.gain_of_one_more_iteration(points[established], centers) < 0.03
+    commonest = result[established].groupby("cluster").phenotype.agg(lambda own: own.mode().min())
+    assert len(commonest) == 3
+    assert result.cluster_phenotype.tolist() == commonest[result.cluster].tolist()
+
+
+def test_without_established_patients_nobody_is_labelled(spark, odd_folder):
+    assert clusters.phenotype_new_patients(spark, odd_folder, None, "0001-01-01").collect() == []

@@ -131,6 +131,9 @@ def test_mapped_samples_and_scoring_in_their_feature_space(spark, files, out, tm
     vocabulary = f"{out}/fitted_vocabulary"
     classification.score_new_patients(spark, files["dataset"], model, scores, vocabulary)
     assert written(scores) == {"predictions": ["patient_id,label", "9,1.0", "10,0.0"]}
+    inputs = files["events.csv"], files["event_feature_map.csv"], vocabulary, model
+    scored = classification.score_with_training_maxima(spark, *inputs, scores)
+    assert_rows(scored.drop("probability"), [(9, 2, 1, 1.0), (10, 1, 0, 0.0)])
 
 
 def test_exported_files_follow_the_row_numbers(spark, odd_folder, out):
@@ -157,6 +160,33 @@ def test_training_replaces_saved_models_and_evaluation_loads_them(spark, files,
     assert [point.split(",")[2:4] for point in points] == [["10", "0"], ["10", "10"]]
 
 
+def test_samples_wider_than_the_standard_map_lose_no_line(spark, files, out, caplog):
+    width = schemas.FEATURE_COUNT + 60
+    Path(files["events"]).write_text(
+        "".join(f"{code % 4 + 7},DIAG{code},,2020-01-01,1\n" for code in range(width))
+    )
+    sample_files.build_training_sets(spark, files["events"], files["mortality"], out)
+    with caplog.at_level(logging.INFO, "wardline"):
+        weights = linear_models.train_sgd_model(spark, f"{out}/samples", f"{out}/model")
+    assert "Skipped 0 invalid sample lines of 4 read" in caplog.text
+    assert weights.where("weight != 0").count() == width
+
+
+def test_samples_led_by_ids_serve_training_scoring_and_calibration(spark, files, out, tmp_path):
+    Path(files["samples"]).write_text("7 1 0:1\n8 0 1:1\n9 1 0:1\n")
+    (tmp_path / "new").write_text("21 1:1 3000:9\n20 0:1\n")
+    classification.train_classifier(spark, "svm", files["samples"], f"{out}/svm", 2, with_ids=True)
+    classification.score_with_saved_classifier(spark, f"{out}/svm", str(tmp_path / "new"), out)
+    assert lines_of(f"{out}/predictions") == ["patient_id,label", "20,1.0", "21,0.0"]
+
+    linear_models.train_sgd_model(spark, files["samples"], f"{out}/model", with_ids=True)
+    report = linear_models.risk_calibration_report(spark, f"{out}/model", files["samples"], out)
+    expected = [(1, 1, 0.5), (2, 1, 1.0), (3, 0, 1.0)]
+    assert_rows(report.select("risk_group", "deaths", "captured"), expected)
+    patients = spark.read.csv(f"{out}/patients", header=True).select("patient_id", "risk_group")
+    assert_rows(patients, [("7", "1"), ("9", "2"), ("8", "3")])
+
+
 def test_a_model_never_replaces_a_folder_of_other_files(spark, files):
     with pytest.raises(FileExistsError):
         linear_models.train_sgd_model(spark, files["samples"], files["dataset"], feature_count=2)
@@ -222,6 +252,12 @@ def test_clustering_report_from_a_data_folder(spark, tmp_path):
         assert row.purity == sum(max(row.counts[i : i + 3]) for i in (0, 3, 6)) / row.patients
         assert row.purity == 1 or row.method != "kmeans"
 
+    folder, model = str(tmp_path), str(tmp_path / "model")
+    phenotyping.fit_phenotype_clusters(spark, folder, model)
+    assigned = phenotyping.assign_phenotype_clusters(spark, model, folder, folder)
+    named = assigned.groupBy(F.substring("patient_id", 1, 4), "cluster_phenotype").count()
+    assert_rows(named, [("case", 1, 8), ("cont", 2, 7), ("othe", 3, 5)])
+
 
 def test_a_stage_is_redone_if_it_stopped_lost_files_or_its_basis_changed(spark, tmp_path):
     def run(size: int, before_second=lambda: None) -> list[str]:

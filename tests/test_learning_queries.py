@@ -4,12 +4,13 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassificationModel
 
 from tests import brute_force as exact
 from tests.support import run_sql
 from wardline.queries import features, learning
 from wardline.schemas import FEATURE_COUNT
-from wardline.sources.model_store import load_classifier
+from wardline.sources.model_store import load_classifier, load_weights
 
 
 def by_line(result, sample_set=None):
@@ -65,7 +66,7 @@ def test_forest_ranks_like_an_independent_forest(spark, folder, tmp_path):
     expected = exact.roc_area(exact.forest_probabilities(x, y, unseen, 600), truth)
     assert exact.roc_area(result.probability, truth) == pytest.approx(expected, abs=0.04)
     saved = load_classifier(spark, f"{tmp_path}/random_forest")
-    assert sum(grove.getNumTrees for grove in saved.parts) == 600
+    assert sum(RandomForestClassificationModel.load(g).getNumTrees for g in saved.groves) == 600
 
 
 def test_leaf_size_search_keeps_the_best_forest(spark, folder, tmp_path):
@@ -78,6 +79,11 @@ def test_leaf_size_search_keeps_the_best_forest(spark, folder, tmp_path):
     assert result.index[result.best].tolist() == [result.auc.iloc[::-1].idxmax()]
     if len(train.y) < 900:
         assert result.auc[500] == 0.5
+    for min_leaf in (1, 5, 10):
+        independent = exact.forest_probabilities(train.x, train.y, validate.x, 300, min_leaf)
+        assert result.auc[min_leaf] == pytest.approx(
+            exact.roc_area(independent, validate.y), abs=0.05
+        )
     saved = load_classifier(spark, f"{tmp_path}/random_forest")
     again = saved.predict(learning.samples(spark, folder, "validate")).toPandas()
     assert exact.roc_area(again.probability, again.label) == pytest.approx(result.auc.max())
@@ -116,11 +122,31 @@ def test_out_of_fold_probabilities_are_those_of_exact_fits(spark, folder):
         assert result.probability.to_numpy()[rows] == pytest.approx(expected, abs=2e-3)
 
 
-def test_ensemble_study_comes_close_to_a_sequential_pass(spark, folder):
+def own_samples(folder: str) -> tuple[dict, np.ndarray]:
     samples = run_sql(f"{features.SPARSE_SAMPLES_SQL} ORDER BY patient_id", folder).to_pydict()
     x = np.zeros((len(samples["label"]), samples["width"][0]))
     for row, indices, values in zip(x, samples["indices"], samples["feature_values"]):
         row[indices] = values
+    return samples, x
+
+
+def test_training_on_own_samples_is_exact_and_saved(spark, folder, tmp_path):
+    samples, x = own_samples(folder)
+    x, y = np.floor(x * 1e6 + 0.5) / 1e6, np.array(samples["label"])
+    codes = run_sql(f"{features.FEATURE_VOCABULARY_SQL} ORDER BY idx", folder)["event_id"]
+    result = learning.train_on_own_samples(spark, folder, str(tmp_path)).toPandas()
+
+    assert set(result.eta) == {0.01, 0.05, 0.1}
+    for eta, rows in result.sort_values("idx").groupby("eta"):
+        assert rows.event_id.tolist() == codes.to_pylist()
+        assert rows.samples.tolist() == (x > 0).sum(axis=0).tolist()
+        np.testing.assert_allclose(rows.weight, exact.consecutive_batches(x, y, eta), 0, 1e-13)
+        saved = load_weights(spark, f"{tmp_path}/models/eta={eta}").toPandas().sort_values("idx")
+        assert saved.weight.tolist() == rows.weight.tolist()
+
+
+def test_ensemble_study_comes_close_to_a_sequential_pass(spark, folder):
+    samples, x = own_samples(folder)
     result = learning.ensemble_mortality_study(spark, folder).toPandas().sort_values("patient_id")
 
     assert result.patient_id.tolist() == samples["patient_id"]

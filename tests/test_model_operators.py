@@ -1,5 +1,6 @@
 """Sampling, gradient descent, scoring and metrics on small built rows."""
 
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -9,7 +10,16 @@ from pyspark.sql import functions as F
 from tests import brute_force as exact
 from tests.support import assert_rows
 from wardline import schemas
-from wardline.operators import classifiers, linear, metrics, minibatch, sampling, sgd, validation
+from wardline.operators import (
+    classifiers,
+    linear,
+    metrics,
+    minibatch,
+    sampling,
+    sgd,
+    solver,
+    validation,
+)
 from wardline.queries.samples import samples
 from wardline.sources.model_store import load_classifier, save_classifier
 from wardline.workspace import materialize
@@ -58,20 +68,24 @@ def test_shuffle_splits_have_an_exact_size(spark, size, tested):
     assert_rows(splits.groupBy("trial").count(), [(trial, tested) for trial in range(1, 6)])
 
 
-def test_one_shard_is_the_sequential_pass(train, odd_folder):
+def test_every_step_size_gives_its_own_exact_model(train, odd_folder):
     _, x, y = exact.load_samples(odd_folder, "train")
-    dealt = train.withColumn("model_id", F.lit(1))
-    members = sgd.train_members(dealt, "line_id", models=2, eta=0.3, mu=0.01, shards=1)
-    expected = [exact.sequential_sgd(x, y, 0.3, 0.01), np.zeros(x.shape[1])]
-    np.testing.assert_allclose(weights_of(members), expected, atol=1e-12)
+    settings = [minibatch.Setting(*pair) for pair in [(0.02, 0), (0.05, 0), (0.1, 0), (0.3, 0.01)]]
+    weights = weights_of(sgd.one_pass(train.repartition(5), "line_id", settings, x.shape[1]))
+    expected = [exact.consecutive_batches(x, y, *setting) for setting in settings]
+    np.testing.assert_allclose(weights, expected, rtol=0, atol=1e-13)
+    assert len(np.unique(weights, axis=0)) == len(settings)
 
 
-def test_sharded_descent_lands_near_the_sequential_pass(train, odd_folder):
-    expected = exact.sequential_sgd(*exact.load_samples(odd_folder, "train")[1:])
-    (weights,) = weights_of(sgd.train_sgd(train, "line_id"))
-    assert np.linalg.norm(weights - expected) < 0.05 * np.linalg.norm(expected)
-    (repartitioned,) = weights_of(sgd.train_sgd(train.repartition(5), "line_id"))
-    np.testing.assert_allclose(repartitioned, weights)
+def test_each_member_trains_on_its_own_draws_only(train, odd_folder):
+    ids, x, y = exact.load_samples(odd_folder, "train")
+    dealt = sampling.ensemble_sample(train.select("line_id"), "line_id", 3, 0.05).toPandas()
+    draws = [np.isin(ids, rows.line_id) for _, rows in dealt.groupby("model_id")]
+    members = sgd.train_ensemble(train, "line_id", 3, 0.05, eta=0.2, mu=0.1)
+    expected = [exact.consecutive_batches(x, y, 0.2, 0.1, drawn) for drawn in draws]
+    np.testing.assert_allclose(weights_of(members), expected, rtol=0, atol=1e-13)
+    sizes = members.select("model_id", "sample_size").distinct()
+    assert_rows(sizes, [(model, int(drawn.sum())) for model, drawn in enumerate(draws, 1)])
 
 
 def test_a_gradient_step_goes_downhill_and_an_empty_batch_takes_none(spark):
@@ -79,11 +93,11 @@ def test_a_gradient_step_goes_downhill_and_an_empty_batch_takes_none(spark):
     step = minibatch.gradient_step(batch, np.zeros((1, 2)), [minibatch.Setting(0.1, 0.0)])
     assert step.weights.tolist() == [[-0.05, 0.0]]
     idle = minibatch.gradient_step(batch.limit(0), step.weights, [minibatch.Setting(0.1, 1.0)])
-    assert (idle.samples, idle.weights.tolist()) == (0, [[-0.05, 0.0]])
+    assert (idle.samples.tolist(), idle.weights.tolist()) == ([0], [[-0.05, 0.0]])
 
 
 @pytest.mark.parametrize("max_inline", [1000, 1])
-def test_margins_are_the_same_inline_and_joined(spark, max_inline):
+def test_margins_are_the_same_in_one_slab_and_in_many(spark, max_inline):
     rows = [(1, 0, []), (2, 1, [(0, 2.0), (3, 1.0), (9, 5.0)])] * 2
     weights = spark.createDataFrame([(8, 3, -1.0), (4, 0, 0.5), (4, 3, 2.0)], schemas.MODEL_WEIGHTS)
     table = spark.createDataFrame(rows, SAMPLES)
@@ -165,3 +179,17 @@ def test_a_single_class_is_learned_as_such(spark, learner, label):
 def test_nothing_to_learn_from_is_an_error(spark):
     with pytest.raises(ValueError, match="no samples"):
         classifiers.fit_logistic_regression(spark.createDataFrame([], SAMPLES))
+
+
+def test_a_fit_that_has_not_settled_is_an_error(train):
+    with pytest.raises(ArithmeticError, match="not settled"):
+        solver.fit_linear_models(
+            train, [F.lit(True)], schemas.FEATURE_COUNT, solver.SQUARED_HINGE, max_passes=2
+        )
+
+
+def test_trees_can_be_cross_validated(spark):
+    rows = spark.createDataFrame([(i, i % 2, [(i % 2, 1.0)]) for i in range(12)], SAMPLES)
+    learner = partial(validation.fit_separately, classifiers.fit_decision_tree)
+    predicted = validation.out_of_fold(materialize(rows), "line_id", 2, 2, learner).collect()
+    assert [row.prediction == row.label for row in predicted] == [True] * 12

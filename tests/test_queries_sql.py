@@ -34,6 +34,7 @@ SQL = {
     scoring.score_linear_models: scoring.SCORE_LINEAR_MODELS_SQL,
     scoring.score_ensemble: scoring.SCORE_ENSEMBLE_SQL,
     scoring.score_new_patients_ensemble: scoring.SCORE_NEW_PATIENTS_ENSEMBLE_SQL,
+    scoring.score_with_training_maxima: scoring.SCORE_WITH_TRAINING_MAXIMA_SQL,
     scoring.classification_metrics: scoring.CLASSIFICATION_METRICS_SQL,
     scoring.ensemble_size_auc: scoring.ENSEMBLE_SIZE_AUC_SQL,
     clinic.load_clinical_tables: clinic.LOAD_CLINICAL_TABLES_SQL,

@@ -1,17 +1,23 @@
 """Hot keys, global order and plan shapes: what has to hold for the jobs to scale."""
 
+import shutil
 from itertools import accumulate
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tests.odd_tables import day
 from tests.support import AS_AT_SCALE, assert_matches_sql, assert_rows, plan_of, settings
-from wardline import workspace
-from wardline.operators import joins, ordering
+from wardline import schemas, workspace
+from wardline.operators import joins, ordering, passes, windows
+from wardline.plans import feature_store
 from wardline.queries import clinic, cohorts, features, samples, scoring
+from wardline.sources.warehouse import read_table
 
 
 @pytest.fixture(autouse=True)
@@ -38,6 +44,80 @@ def test_lookup_scatters_a_hot_key_and_equals_a_left_join(spark, hot_key):
     assert largest_partition_share(found) < 0.2 < 0.5 < largest_partition_share(plain)
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_codes_too_many_to_broadcast_are_joined_alike(spark, how):
+    rows = spark.range(60).selectExpr("id", "nullif(id % 7, 0) AS term", "id % 2 AS kind")
+    codes = rows.where("id < 9").select("kind", "term", F.nullif("id", F.lit(3)).alias("idx"))
+    plain = rows.join(codes, ["kind", "term"], how).select(*rows.columns, "idx")
+    joined = joins.join_codes(rows, codes, ["kind", "term"], how, max_broadcast=1)
+    assert_rows(joined, [tuple(row) for row in plain.collect()])
+
+
+def busy_patient(spark):
+    """Enough different events of patient 999 to count as a hot key."""
+    return spark.range(joins.MIN_HOT_KEY_ROWS + 1000).select(
+        F.lit(999).cast("bigint").alias("patient_id"),
+        F.concat(F.lit("LAB"), F.col("id") % 499).alias("event_id"),
+        F.date_add(F.lit(day(0)), (F.col("id") % 2500).cast("int")).alias("event_date"),
+        F.lit(1.0).alias("event_value"),
+    )
+
+
+def test_whole_queries_through_the_hot_key_path(spark, odd_folder, tmp_path):
+    folder = str(shutil.copytree(odd_folder, tmp_path / "hot"))
+    events = read_table(spark, odd_folder, "patient_events").unionByName(busy_patient(spark), True)
+    pq.write_table(events.toArrow(), f"{folder}/patient_events.parquet")
+    assert largest_partition_share(features.anchor_events(spark, folder)) < 0.2
+    assert_matches_sql(features.sparse_samples(spark, folder), features.SPARSE_SAMPLES_SQL, folder)
+
+
+@pytest.mark.parametrize("shares_bucket", [False, True])
+def test_a_one_patient_refresh_is_not_skewed_by_an_idle_busy_patient(
+    spark, tmp_path, monkeypatch, shares_bucket
+):
+    bucket = F.pmod(F.xxhash64("id"), F.lit(feature_store.BUCKETS))
+    busy_bucket = spark.range(999, 1000).select(bucket).first()[0]
+    patient = spark.range(1000, 10**6).where((bucket == busy_bucket) == shares_bucket).first().id
+    visit = spark.createDataFrame([(patient, "DIAG1", None, day(5), 1.0)], schemas.EVENTS)
+    nobody = spark.createDataFrame([], schemas.MORTALITY)
+    store = feature_store.FeatureStore(spark, str(tmp_path))
+    store.apply(0, visit.unionByName(busy_patient(spark), True), nobody)
+
+    recounted, anchor = [], windows.anchor_to_timelines
+
+    def record(*arguments):
+        recounted.append(anchor(*arguments))
+        return recounted[-1]
+
+    monkeypatch.setattr(windows, "anchor_to_timelines", record)
+    store.apply(1, visit, nobody)
+    assert_rows(store.changes(1), [(patient, "DIAG1", 1, 2, "updated")])
+    (shuffled,) = recounted
+    assert largest_partition_share(shuffled) < 0.2 if shares_bucket else shuffled.count() == 2
+
+
+def test_compaction_and_replays_count_every_event_once(spark, tmp_path):
+    visit = spark.createDataFrame([(1, "DIAG1", None, day(5), 1.0)], schemas.EVENTS)
+    visit, nobody = workspace.materialize_all(visit, spark.createDataFrame([], schemas.MORTALITY))
+    store = feature_store.FeatureStore(spark, str(tmp_path), compact_every=2)
+    for batch in (0, 1, 1, 2):
+        store.apply(batch, visit, nobody)
+    assert_rows(store.read(), [(1, "DIAG1", 0, day(5), 3)])
+    assert [path.name for path in tmp_path.glob("compacted_counts/*")] == ["batch=1"]
+
+
+def test_partial_sums_of_many_tasks_add_up_in_a_tree(spark, monkeypatch):
+    monkeypatch.setattr(passes, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(passes, "SUMS_PER_TASK", 2)
+    blocks = passes.Blocks(spark.range(90, numPartitions=9))
+    total = blocks.sum(lambda batch: np.array([len(batch), batch["id"].to_numpy().sum()]))
+    assert total.tolist() == [90, 4005]
+
+
+def test_top_codes_filter_by_family_in_the_scan(spark, odd_folder):
+    assert "StringStartsWith(event_id,DIAG)" in plan_of(cohorts.top_codes(spark, odd_folder))
+
+
 def test_only_a_small_table_is_broadcast(spark):
     rows, table = spark.range(100), spark.range(10)
     assert "Broadcast" in plan_of(rows.join(joins.broadcast_if_small(table, 10), "id"))
@@ -130,6 +210,17 @@ def test_a_scope_removes_its_own_scratch_tables_only(spark):
     assert outside.exists() and not inside.exists()
 
 
+def test_a_scope_leaves_no_checkpoint_behind(spark, odd_folder):
+    def stored_files() -> set[Path]:
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).rglob("part-*"))
+
+    before = stored_files()
+    with workspace.scratch_scope(spark):
+        features.sparse_samples(spark, odd_folder).collect()
+        assert any("rdd-" in str(path) for path in stored_files() - before)
+    assert stored_files() == before
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -135,6 +135,8 @@ def test_phenotype_registry(spark, odd_folder, tmp_path):
     run_with_a_crash(job, lambda *s: job.start(load_clinical_tables(*s)), thirds(*exports))
     evidence = phenotype.diabetes_evidence(load_clinical_tables(*exports).records())
     assert_rows(job.read(), rows_of(phenotype.t2dm_phenotype(evidence)))
+    deliver(job, lambda *s: job.start(load_clinical_tables(*s)), *exports)
+    assert job.changes(3).collect() == []
 
 
 def test_streaming_kmeans_equals_repeated_updates(spark, tmp_path):
