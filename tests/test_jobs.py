@@ -256,7 +256,7 @@ def test_clustering_report_from_a_data_folder(spark, tmp_path):
     phenotyping.fit_phenotype_clusters(spark, folder, model)
     assigned = phenotyping.assign_phenotype_clusters(spark, model, folder, folder)
     named = assigned.groupBy(F.substring("patient_id", 1, 4), "cluster_phenotype").count()
-    assert_rows(named, [("case", 1, 8), ("cont", 2, 7), ("othe", 3, 5)])
+    assert_rows(named, [("case", 1, 8), ("cont", 2, 7)])
 
 
 def test_a_stage_is_redone_if_it_stopped_lost_files_or_its_basis_changed(spark, tmp_path):

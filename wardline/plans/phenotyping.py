@@ -78,17 +78,13 @@ def compare_clusterings(
     return reduce(DataFrame.unionByName, reports)
 
 
-def _read_records(spark: SparkSession, data_folder: str, multiline: bool) -> DataFrame:
-    read = partial(read_delimited, spark, header=True, multiline=multiline, drop_malformed=True)
-    exports = [read(f"{data_folder}/{name}", schema) for name, schema in EXPORT_FILES.items()]
-    return clinic.load_clinical_tables(*exports).records()
-
-
 def _records_and_candidates(
     spark: SparkSession, data_folder: str, multiline: bool
 ) -> list[DataFrame]:
     lists = {kind: f"{data_folder}/{name}" for kind, name in CANDIDATE_FILES.items()}
-    records = _read_records(spark, data_folder, multiline)
+    read = partial(read_delimited, spark, header=True, multiline=multiline, drop_malformed=True)
+    exports = [read(f"{data_folder}/{name}", schema) for name, schema in EXPORT_FILES.items()]
+    records = clinic.load_clinical_tables(*exports).records()
     return materialize_all(records, clinic.read_code_sets(spark, lists))
 
 
@@ -133,11 +129,12 @@ def fit_phenotype_clusters(
 def assign_phenotype_clusters(
     spark: SparkSession, model_path: str, data_folder: str, output: str, multiline: bool = False
 ) -> DataFrame:
-    """Label the patients of three clinic exports by the saved clusters, without refitting.
+    """Label the patients who have a candidate feature by the saved clusters, without refitting.
 
-    The rows go to ``assignments`` in the output folder.
+    ``data_folder`` is laid out as for the fit. The rows go to ``assignments`` in the output folder.
     """
-    tuples = clinical_features.feature_tuples(_read_records(spark, data_folder, multiline))
+    records, candidates = _records_and_candidates(spark, data_folder, multiline)
+    tuples = clinical_features.feature_tuples(records, candidates)
     assigned = model_store.load_named_clusters(spark, model_path).assign(tuples)
     assigned.write.parquet(f"{output}/assignments", mode="overwrite")
     return spark.read.schema(assigned.schema).parquet(f"{output}/assignments")
