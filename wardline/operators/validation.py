@@ -71,13 +71,14 @@ def held_out_predictions(
     tests: Sequence[Column],
     width: int = FEATURE_COUNT,
     learner: SubsetLearner = classifiers.fit_logistic_regressions,
-) -> list[DataFrame]:
+) -> DataFrame:
     """For each test condition, predict the samples that meet it with a model of all the others.
 
-    The conditions come from ``sampling.kfold_tests`` or ``sampling.shuffle_tests``.
+    The conditions come from ``sampling.kfold_tests`` or ``sampling.shuffle_tests``, and are
+    numbered from 1 in ``trial``.
     """
     models = learner(samples, [~test for test in tests], width)
-    return [model.predict(samples.where(test)) for model, test in zip(models, tests)]
+    return models[0].predict_trials(models, samples, tests)
 
 
 def out_of_fold(
@@ -89,9 +90,7 @@ def out_of_fold(
 ) -> DataFrame:
     """Every sample with its ``fold`` and the prediction of a model fitted without that fold."""
     tests = sampling.kfold_tests(samples, key, folds)
-    held_out = held_out_predictions(samples, tests, width, learner)
-    numbered = [rows.withColumn("fold", F.lit(fold)) for fold, rows in enumerate(held_out, start=1)]
-    return reduce(DataFrame.unionByName, numbered)
+    return held_out_predictions(samples, tests, width, learner).withColumnRenamed("trial", "fold")
 
 
 def cross_validate(
@@ -110,13 +109,13 @@ def cross_validate(
         for trial, test in enumerate(tests, start=1)
     }
     held_out = held_out_predictions(samples, list(trials.values()), width, learner)
-    predictions = [
-        _with_unlabelled_row(rows).withColumns({"scheme": F.lit(scheme), "trial": F.lit(trial)})
-        for (scheme, trial), rows in zip(trials, held_out)
-    ]
+    # A row without a label makes each trial appear, even if it tests nothing.
+    blanks = local_table(samples.sparkSession, {"trial": range(1, len(trials) + 1)}, "trial int")
+    scheme, number = (F.element_at(F.lit(list(part)), F.col("trial")) for part in zip(*trials))
     return (
-        classification_metrics(reduce(DataFrame.unionByName, predictions), ["scheme", "trial"])
-        .withColumn("trial", F.explode(F.array("trial", F.lit(0))))
+        classification_metrics(held_out.unionByName(blanks, allowMissingColumns=True), ["trial"])
+        .withColumn("scheme", scheme)
+        .withColumn("trial", F.explode(F.array(number, F.lit(0))))
         .groupBy("scheme", "trial")
         .agg(
             F.sum(F.col("tp") + F.col("fp") + F.col("tn") + F.col("fn")).alias("test_lines"),

@@ -53,10 +53,11 @@ def cross_validation_report(
     """Estimate logistic regression's accuracy and AUC by consecutive folds and random splits."""
     source = SampleFiles.open(spark, samples_path, feature_count, with_ids)
     samples = source.read(numbered=True)
-    schemes = {
-        "kfold": sampling.kfold_tests(samples, "line_id", folds),
-        "randomized": sampling.shuffle_tests(samples, "line_id", trials, test_share, seed),
+    splitters = {
+        "kfold": partial(sampling.kfold_tests, samples, "line_id", folds),
+        "randomized": partial(sampling.shuffle_tests, samples, "line_id", trials, test_share, seed),
     }
+    schemes = dict(zip(splitters, concurrently(spark, splitters.values())))
     return validation.cross_validate(samples, schemes, source.width)
 
 
