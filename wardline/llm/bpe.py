@@ -8,8 +8,9 @@ shuffled, and the ids are those that tiktoken gives.
 
 import base64
 import heapq
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,6 @@ from wardline.llm.batches import (
     flat_lists,
     list_array,
     offsets_of,
-    ranges,
     runs,
     slices,
 )
@@ -143,28 +143,51 @@ class MergeReplay:
         self._post(np.concatenate([preceding, positions[inner]]))
 
 
-def _encode_block(vocabulary: Vocabulary, pattern: str, texts: pa.Array) -> Iterator[pa.Array]:
-    split = regex.compile(pattern).findall
-    words, offsets = [], []
-    for part in slices(texts, texts):
-        lists = pa.array([split(text or "") for text in part.to_pylist()], pa.list_(pa.string()))
-        words.append(lists.flatten())
-        offsets.append(lists.offsets.to_numpy())
-    coded = pa.concat_arrays(words).dictionary_encode()
-    words.clear()
-    ids, word_offsets = MergeReplay(vocabulary, coded.dictionary).run()
+def _sure_breaks(data: np.ndarray) -> np.ndarray:
+    """True before each space that follows printable ASCII. No word spans such a place."""
+    breaks = np.zeros(len(data) + 1, bool)
+    breaks[1:-1] = (data[1:] == ord(" ")) & (data[:-1].view(np.int8) > ord(" "))
+    return breaks
 
-    word_sizes = np.diff(word_offsets)
-    parts = np.split(coded.indices.to_numpy(), np.cumsum([bounds[-1] for bounds in offsets]))
-    for numbers, bounds in zip(parts, offsets):
-        sizes = word_sizes[numbers]
-        yield list_array(ids[ranges(word_offsets[numbers], sizes)], offsets_of(sizes)[bounds])
 
+def _chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The texts cut at their sure breaks, and the texts' offsets. Most chunks are repeats."""
+    data, offsets = flat_bytes(texts)
+    cuts = _sure_breaks(data)
+    cuts[offsets] = True
+    bounds = np.flatnonzero(cuts)
+    return binary_array(data, bounds).dictionary_encode(), bounds.searchsorted(offsets)
 
-def encode_texts(vocabulary: Vocabulary, texts: pa.Array, pattern: str = SPLIT_PATTERN) -> pa.Array:
+
+def _words(chunks: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The matches of the split pattern, and the chunks' offsets.
+
+    Neighbouring chunks that meet at a sure break are split in one call.
+    """
+    data, offsets = flat_bytes(chunks)
+    stretches = binary_array(data, offsets[~_sure_breaks(data)[offsets]]).cast(pa.string())
+    split = regex.compile(SPLIT_PATTERN).findall
+    parts = [
+        pa.array(list(chain.from_iterable(map(split, part.to_pylist()))), pa.string())
+        for part in slices(stretches, stretches)
+    ]
+    words = pa.chunked_array(parts, pa.string()).combine_chunks()
+    return words.dictionary_encode(), flat_bytes(words)[1].searchsorted(offsets)
+
+
+def _encode_block(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
+    chunks, text_offsets = _chunks(texts)
+    words, chunk_offsets = _words(chunks.dictionary)
+    ids = list_array(*MergeReplay(vocabulary, words.dictionary).run())
+    for parts, offsets in ((words, chunk_offsets), (chunks, text_offsets)):
+        spelled = ids.take(parts.indices)
+        ids = pa.ListArray.from_arrays(spelled.offsets.take(offsets), spelled.values)
+    return ids
+
+
+def encode_texts(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
     """The ids of each text of a batch."""
-    blocks = slices(texts, texts, REPLAY_BYTES)
-    parts = [part for block in blocks for part in _encode_block(vocabulary, pattern, block)]
+    parts = [_encode_block(vocabulary, block) for block in slices(texts, texts, REPLAY_BYTES)]
     return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
 
@@ -182,8 +205,8 @@ def decode_ids(tokens: pa.Array, lists: pa.Array) -> pa.Array:
     return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
 
 
-def encode(text: Column, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -> Column:
-    """The token ids of a whole text, each match of ``pattern`` on its own.
+def encode(text: Column, vocabulary: Vocabulary) -> Column:
+    """The token ids of a whole text, each match of ``SPLIT_PATTERN`` on its own.
 
     Null and empty texts give no ids. There are no special tokens: their spellings are plain text.
     Each row is encoded regardless of the others, so repeated rows get equal ids.
@@ -191,7 +214,7 @@ def encode(text: Column, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -
 
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
-        return encode_texts(vocabulary, texts, pattern)
+        return encode_texts(vocabulary, texts)
 
     return token_ids(text)
 
