@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.llm.batches import flat_lists, list_array, offsets_of, owners, ranges, slices
+from wardline.llm.batches import binary_array, flat_bytes, offsets_of, owners, ranges, slices
 from wardline.llm.passages import FEATURE_COUNT, passage_features
 from wardline.llm.tables import text_or_empty
 from wardline.operators.joins import broadcast_if_small
@@ -137,15 +137,19 @@ class QualityModel:
         return quality_score(text)
 
 
+def _packed_bags(texts: pa.Array) -> pa.Array:
+    """Each text's features, which lie between 0 and 1, at one byte apiece."""
+    features, sizes = passage_features(texts)
+    packed = np.rint(255 * features.ravel()).astype(np.uint8)
+    return binary_array(packed, offsets_of(sizes) * FEATURE_COUNT)
+
+
 def _labelled_bags(docs: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
     """``draw``, ``label`` and ``features`` of up to ``max_documents`` documents, drawn by hash."""
 
-    @F.arrow_udf("array<float>")
+    @F.arrow_udf("binary")
     def bag_features(texts: pa.Array) -> pa.Array:
-        bags = map(passage_features, slices(texts, texts))
-        return pa.concat_arrays(
-            [list_array(rows.ravel(), offsets_of(sizes) * FEATURE_COUNT) for rows, sizes in bags]
-        )
+        return pa.concat_arrays([_packed_bags(part) for part in slices(texts, texts)])
 
     chosen = (
         labels.where(F.col("label").isin(0, 1))
@@ -185,7 +189,7 @@ def fit_quality_model(
     with scratch_scope(docs.sparkSession):
         bags = materialize(_labelled_bags(docs, labels, max_documents))
         room, left_out = max_passages * FEATURE_COUNT, []
-        for draw, values in sorted(bags.select("draw", F.size("features")).collect()):
+        for draw, values in sorted(bags.select("draw", F.length("features")).collect()):
             if values <= room:
                 room -= values
             else:
@@ -193,6 +197,7 @@ def fit_quality_model(
         if left_out:
             bags = bags.where(f"draw NOT IN ({', '.join(left_out)})")
         sample = bags.toArrow().sort_by("draw")
-    values, offsets = flat_lists(sample["features"].combine_chunks())
-    features, sizes = values.reshape(-1, FEATURE_COUNT), np.diff(offsets) // FEATURE_COUNT
+    packed, offsets = flat_bytes(sample["features"].combine_chunks())
+    features = packed.reshape(-1, FEATURE_COUNT) / np.float32(255)
+    sizes = np.diff(offsets) // FEATURE_COUNT
     return QualityModel(train_bags(features, sizes, sample["label"].to_numpy(), steps, seed))
