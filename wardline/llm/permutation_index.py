@@ -128,7 +128,10 @@ class PermutationIndex:
     ) -> "PermutationIndex":
         """Index every row. Only the pivots, ``pivot_count`` distinct vectors, are a sample."""
         vectors = _directed_vectors(embeddings)
-        sample = vectors.select("vector").distinct().orderBy(F.xxhash64("vector"))
+        # Thinning first keeps every partition from sending its own ``pivot_count`` to one task.
+        every = max(1, vectors.count() // (2 * pivot_count))
+        drawn = vectors.where(F.pmod(F.xxhash64(F.lit("pivot"), "vec_id"), F.lit(every)) == 0)
+        sample = drawn.select("vector").distinct().orderBy(F.xxhash64("vector"))
         pivots = unit_rows(as_matrix(sample.limit(pivot_count).toArrow()["vector"]))
         prefix = min(prefix, len(pivots))
         build = partial(inverted_files, pivots, prefix)
