@@ -4,10 +4,10 @@ from itertools import product
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import RandomForestClassificationModel
 
 from tests import brute_force as exact
 from tests.support import run_sql
+from wardline.operators.forest import grove_votes
 from wardline.queries import features, learning
 from wardline.schemas import FEATURE_COUNT
 from wardline.sources.model_store import load_classifier, load_weights
@@ -66,7 +66,7 @@ def test_forest_ranks_like_an_independent_forest(spark, folder, tmp_path):
     expected = exact.roc_area(exact.forest_probabilities(x, y, unseen, 600), truth)
     assert exact.roc_area(result.probability, truth) == pytest.approx(expected, abs=0.04)
     saved = load_classifier(spark, f"{tmp_path}/random_forest")
-    assert sum(RandomForestClassificationModel.load(g).getNumTrees for g in saved.groves) == 600
+    assert sum(grove_votes(spark, saved.path, grove)[1] for grove in range(saved.groves)) == 600
 
 
 def test_leaf_size_search_keeps_the_best_forest(spark, folder, tmp_path):

@@ -193,3 +193,10 @@ def test_trees_can_be_cross_validated(spark):
     learner = partial(validation.fit_separately, classifiers.fit_decision_tree)
     predicted = validation.out_of_fold(materialize(rows), "line_id", 2, 2, learner).collect()
     assert [row.prediction == row.label for row in predicted] == [True] * 12
+
+
+def test_a_forest_places_absent_values_between_negative_and_positive_ones(spark):
+    rows = [(i, int(i % 3 == 1), [(0, i % 3 - 1.0)][: i % 3 != 1]) for i in range(90)]
+    table = spark.createDataFrame(rows, SAMPLES)
+    predicted = classifiers.fit_random_forest(table, 1, trees=5).predict(table)
+    assert_rows(predicted.select("label", "probability").distinct(), [(0, 0.0), (1, 1.0)])

@@ -10,7 +10,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import RDD, cloudpickle
 from pyspark.sql import DataFrame
 
 import wardline
@@ -43,10 +43,14 @@ class Blocks:
                 stream = batch.schema.serialize().to_pybytes() + batch.serialize().to_pybytes()
                 yield pa.record_batch({"rows": [len(batch)], "bytes": [stream]})
 
-        packed = checkpoint(rows.mapInArrow(pack, "rows long, bytes binary"))
-        self.count = packed.groupBy().sum("rows").first()[0] or 0
-        self._tasks = max(MIN_TASKS, ceil(self.count / ROWS_PER_TASK))
-        self._packed = packed.coalesce(self._tasks)
+        self.spark = rows.sparkSession
+        self._packed = checkpoint(rows.mapInArrow(pack, "rows long, bytes binary"))
+        self.count = self._packed.groupBy().sum("rows").first()[0] or 0
+
+    def numbered(self) -> RDD:
+        """Each batch with a number of its own, for a fit that keeps state beside the rows."""
+        streams = self._packed.rdd.map(lambda row: pa.ipc.open_stream(row.bytes))
+        return streams.map(lambda stream: stream.read_next_batch()).zipWithUniqueId()
 
     def sum(self, function: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
         """The sum of ``function`` over all batches, flattened. There must be at least one row."""
@@ -58,7 +62,8 @@ class Blocks:
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _total(_partial_sums(batches))
 
-        sums, tasks = self._packed.mapInArrow(visit, "bytes binary"), self._tasks
+        tasks = max(MIN_TASKS, ceil(self.count / ROWS_PER_TASK))
+        sums = self._packed.coalesce(tasks).mapInArrow(visit, "bytes binary")
         while tasks > SUMS_PER_TASK:
             tasks = ceil(tasks / SUMS_PER_TASK)
             sums = sums.repartition(tasks).mapInArrow(add, "bytes binary")
@@ -80,6 +85,13 @@ class SparseRows:
         rows = np.repeat(np.arange(len(features)), features.value_lengths().to_numpy())
         return cls(len(features), rows, positions.astype(np.intp), values)
 
+    def at(self, rows: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """The values at these rows and positions, 0 where there is no entry."""
+        cells = np.append(self.rows << 32 | self.positions, np.iinfo(np.int64).max)
+        wanted = rows << 32 | positions
+        found = cells.searchsorted(wanted)
+        return np.where(cells[found] == wanted, np.append(self.values, 0)[found], 0)
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         """Each row's dot product with the weights."""
         return np.bincount(self.rows, self.values * weights[self.positions], self.count)

@@ -143,8 +143,8 @@ def search_leaf_size(
         forest = classifiers.fit_random_forest(train, width, trees, min_leaf=min_leaf)
         return forest, roc_auc(forest.predict(validate), F.col("probability")).first().auc
 
-    # Each growing grove caches its own binned copy of the samples, hence only three forests at a
-    # time. A finished forest is only the names of its folders.
+    # Each growing forest caches its own copy of the samples, hence only three at a time. A finished
+    # forest is only the name of its folder.
     attempts = [partial(attempt, size) for size in leaf_sizes]
     forests, areas = zip(*concurrently(spark, attempts, at_once=3))
     best = max(range(len(areas)), key=lambda i: (areas[i] or 0.0, leaf_sizes[i]))

@@ -1,7 +1,6 @@
 """Saving and loading fitted state. Every ``save_*`` replaces what was saved at its path before."""
 
 import uuid
-from functools import partial
 
 import numpy as np
 from pyspark.ml.classification import DecisionTreeClassificationModel
@@ -14,7 +13,7 @@ from wardline.operators.clustering import NamedClusters, OnlineKMeans
 from wardline.operators.linear import weight_table
 from wardline.operators.pca import PrincipalSpace
 from wardline.sources import files
-from wardline.workspace import concurrently, local_table
+from wardline.workspace import local_table
 
 CENTERS = "cluster int, gained bigint, center array<double>, weight double"
 _MOMENTS = "kind string, term string, mean double, deviation double"
@@ -82,9 +81,8 @@ def save_classifier(spark: SparkSession, classifier: classifiers.Classifier, pat
     elif isinstance(classifier, classifiers.TreeClassifier):
         classifier.model.save(folder)
     else:
-        copy, groves = partial(files.copy_folder, spark), classifier.groves
-        concurrently(spark, [partial(copy, g, f"{folder}/grove={i}") for i, g in enumerate(groves)])
-        manifest |= {"groves": len(groves), "trees": classifier.trees, "width": classifier.width}
+        files.copy_folder(spark, classifier.path, folder)
+        manifest |= {"groves": classifier.groves, "width": classifier.width}
     files.write_json(spark, f"{path}/_manifest.json", manifest)
 
 
@@ -95,8 +93,7 @@ def load_classifier(spark: SparkSession, path: str) -> classifiers.Classifier:
     if kind == classifiers.TreeClassifier.kind:
         return classifiers.TreeClassifier(DecisionTreeClassificationModel.load(folder))
     if kind == classifiers.ForestClassifier.kind:
-        groves = tuple(f"{folder}/grove={grove}" for grove in range(manifest["groves"]))
-        return classifiers.ForestClassifier(groves, manifest["trees"], manifest["width"])
+        return classifiers.ForestClassifier(folder, manifest["groves"], manifest["width"])
     linear = {model.kind: model for model in classifiers.LinearClassifier.__subclasses__()}[kind]
     (weights,) = weight_vector(load_weights(spark, folder), manifest["width"])
     return linear(weights, manifest["intercept"])
