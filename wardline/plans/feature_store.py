@@ -2,6 +2,7 @@
 
 from functools import partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,20 +11,28 @@ from wardline.sources.batch_tables import SNAPSHOT_EVERY, BatchLog, KeyedTable
 from wardline.workspace import concurrently, materialize
 
 BUCKETS = 4096
+MAX_LISTED_BUCKETS = 128
 
-_BUCKET = f"CAST(pmod(xxhash64(patient_id), {BUCKETS}) AS INT)"
 _KEY = ["patient_id", "event_id"]
 _VALUES = ["label", "index_date", "event_count"]
 
 
-def _among(expression: str, buckets: list[int]) -> Column:
-    return F.expr(f"{expression} IN ({', '.join(map(str, buckets or [-1]))})")
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("patient_id"), F.lit(BUCKETS)).cast("int")
+
+
+def _among(bucket: Column, buckets: list[int]) -> Column:
+    """A short list reaches the Parquet scan. A long one would skip nothing, and is a mask."""
+    if len(buckets) <= MAX_LISTED_BUCKETS:
+        return bucket.isin(buckets)
+    mask = np.isin(np.arange(BUCKETS), buckets).tobytes()
+    return F.substring(F.lit(mask), bucket + 1, 1) == F.lit(b"\x01")
 
 
 def _summed(counts: DataFrame) -> DataFrame:
     """One row per patient, code and day, in the order that lets Parquet skip other buckets."""
     daily = counts.groupBy(*_KEY, "event_date").agg(F.sum("events").alias("events"))
-    return daily.withColumn("bucket", F.expr(_BUCKET)).sortWithinPartitions("bucket")
+    return daily.withColumn("bucket", _bucket()).sortWithinPartitions("bucket")
 
 
 class FeatureStore:
@@ -75,8 +84,8 @@ class FeatureStore:
                 partial(self._daily.write, batch, _summed(counted.withColumn("events", F.lit(1)))),
             ],
         )
-        buckets = arrived.agg(F.collect_set(F.expr(_BUCKET))).first()[0]
-        nearby = _among(_BUCKET, buckets)
+        buckets = arrived.agg(F.collect_set(_bucket())).first()[0]
+        nearby = _among(_bucket(), buckets)
         known = self._patients.read(batch, arrived.select("patient_id"), nearby)
         self._patients.merge(batch, windows.merge_timelines(arrived.unionByName(known)))
         if len(self._history_parts(batch)[1]) >= self._compact_every:
@@ -121,7 +130,7 @@ class FeatureStore:
         return self._daily.read(recent).unionByName(self._compacted.read(compacted))
 
     def _recount(self, batch: int, touched: DataFrame, buckets: list[int]) -> DataFrame:
-        history = self._history(batch).where(_among("bucket", buckets))
+        history = self._history(batch).where(_among(F.col("bucket"), buckets))
         # A busy patient may share a bucket without being touched. Listed with no dates, their rows
         # are scattered like any busy patient's, and then fall outside every window.
         busy = self._patients.read(batch, where=F.col("key_rows") >= joins.MIN_HOT_KEY_ROWS)
