@@ -160,8 +160,8 @@ def tree_probabilities(x, y, unseen, depth, rng=None, min_leaf=1):
     return result
 
 
-def forest_probabilities(x, y, unseen, trees, min_leaf=1):
-    rng, x = np.random.default_rng(1), np.asfortranarray(x)
+def forest_probabilities(x, y, unseen, trees, min_leaf=1, seed=1):
+    rng, x = np.random.default_rng(seed), np.asfortranarray(x)
     return np.mean([tree_probabilities(x, y, unseen, 30, rng, min_leaf) for _ in range(trees)], 0)
 
 

@@ -1,5 +1,6 @@
 """The fitted models against exact single-machine fits."""
 
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -80,10 +81,9 @@ def test_leaf_size_search_keeps_the_best_forest(spark, folder, tmp_path):
     if len(train.y) < 900:
         assert result.auc[500] == 0.5
     for min_leaf in (1, 5, 10):
-        independent = exact.forest_probabilities(train.x, train.y, validate.x, 300, min_leaf)
-        assert result.auc[min_leaf] == pytest.approx(
-            exact.roc_area(independent, validate.y), abs=0.05
-        )
+        grow = partial(exact.forest_probabilities, train.x, train.y, validate.x, 100, min_leaf)
+        typical = np.mean([exact.roc_area(grow(seed), validate.y) for seed in range(5)])
+        assert result.auc[min_leaf] == pytest.approx(typical, abs=0.05)
     saved = load_classifier(spark, f"{tmp_path}/random_forest")
     again = saved.predict(learning.samples(spark, folder, "validate")).toPandas()
     assert exact.roc_area(again.probability, again.label) == pytest.approx(result.auc.max())
