@@ -2,9 +2,9 @@
 
 Samples stay in their partitions, each knowing which open node of which tree it has reached. For a
 level, partitions count labels by node, candidate feature and value; the counts are shuffled by
-grove; and each grove picks its splits (Panda et al., "PLANET", 2009). Only stored entries are
-counted, and the zeros follow from a node's total. Finished levels go to Parquet, so no process
-holds the forest.
+range of nodes; and each range picks its splits (Panda et al., "PLANET", 2009). Only reached nodes
+and stored entries are counted, so what a task receives follows the draws and not the size of the
+table. Finished levels go to Parquet, so no process holds the forest.
 
 A level numbers its open nodes from 0, the roots being the trees. The children of its n-th splitting
 node are nodes 2n and 2n + 1 of the next level.
@@ -12,7 +12,7 @@ node are nodes 2n and 2n + 1 of the next level.
 
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from math import isqrt
+from math import ceil, isqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +26,8 @@ from wardline.operators.passes import Blocks, SparseRows
 LEVELS = "grove int, depth int, feature array<long>, threshold array<double>, share array<double>"
 LEAF = -1
 BYTES_PER_WRITE = 1 << 22
+# A grove's open nodes are cut into ranges that hold about this many draws.
+DRAWS_PER_RANGE = 1_000_000
 
 
 class Level(NamedTuple):
@@ -61,29 +63,45 @@ class Block(NamedTuple):
 
 
 class Counts(NamedTuple):
-    """Draws and draws of label 1: ``totals`` per node, and ``counts`` per column and value.
+    """A block's draws, and draws of label 1, in a range of ``size`` nodes.
 
-    A column is ``node * width + feature``.
+    There are ``totals`` for the reached ``nodes``, and ``counts`` per column and stored value, both
+    in ascending order. A column is ``node * width + feature``.
     """
 
+    size: int
+    nodes: np.ndarray
     totals: np.ndarray
     columns: np.ndarray
     values: np.ndarray
     counts: np.ndarray
 
+    def between(self, first: int, stop: int, width: int) -> "Counts":
+        """The counts of a narrower range, with its nodes numbered from 0."""
+        reached = slice(*self.nodes.searchsorted([first, stop]))
+        entries = slice(*self.columns.searchsorted([first * width, stop * width]))
+        return Counts(
+            stop - first,
+            self.nodes[reached] - first,
+            self.totals[:, reached],
+            self.columns[entries] - first * width,
+            self.values[entries],
+            self.counts[:, entries],
+        )
+
 
 def _tally(keys: np.ndarray, counts: np.ndarray, size: int = 0) -> np.ndarray:
     return np.array([np.bincount(keys, row, size) for row in counts], np.int64)
 
 
-def _merged(totals: np.ndarray, columns: np.ndarray, values: np.ndarray, counts) -> Counts:
+def _merged(columns: np.ndarray, values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
     """One count per column and value, in their order."""
     order = np.lexsort((values, columns))
     columns, values = columns[order], values[order]
     first = np.ones(len(order), bool)
     first[1:] = (columns[1:] != columns[:-1]) | (values[1:] != values[:-1])
     counts = _tally(np.cumsum(first) - 1, counts[:, order]).astype(np.int32)
-    return Counts(totals, columns[first], values[first], counts)
+    return columns[first], values[first], counts
 
 
 def _count(block: Block, drawn: Drawn, nodes: int, width: int, seed: Sequence[int]) -> Counts:
@@ -99,7 +117,9 @@ def _count(block: Block, drawn: Drawn, nodes: int, width: int, seed: Sequence[in
     counts = np.array([drawn.draws, drawn.draws * block.labels[drawn.rows]])
     columns = drawn.nodes[owners] * width + x.positions[entries]
     totals = _tally(drawn.nodes, counts, nodes)
-    return _merged(totals, columns, x.values[entries], counts[:, owners])
+    reached = np.flatnonzero(totals[0])
+    by_value = _merged(columns, x.values[entries], counts[:, owners])
+    return Counts(nodes, reached, totals[:, reached], *by_value)
 
 
 def _gini(counts: np.ndarray) -> np.ndarray:
@@ -107,14 +127,16 @@ def _gini(counts: np.ndarray) -> np.ndarray:
 
 
 def _best_splits(width: int, min_leaf: float, parts: Iterable[Counts]) -> Level:
-    totals, columns, values, counts = zip(*parts)
-    totals, columns, counts = sum(totals), np.concatenate(columns), np.hstack(counts)
+    """The splits of one range of nodes. A column's zeros follow from its node's total."""
+    sizes, reached, totals, columns, values, counts = zip(*parts)
+    totals = _tally(np.concatenate(reached), np.hstack(totals), sizes[0])
+    columns, counts = np.concatenate(columns), np.hstack(counts)
     distinct, numbers = np.unique(columns, return_inverse=True)
     zeros = totals[:, distinct // width] - _tally(numbers, counts)
     distinct, zeros = distinct[zeros[0] > 0], zeros[:, zeros[0] > 0]
     values = np.concatenate([*values, np.zeros(len(distinct))])
-    _, columns, values, counts = _merged(
-        totals, np.append(columns, distinct), values, np.hstack([counts, zeros])
+    columns, values, counts = _merged(
+        np.append(columns, distinct), values, np.hstack([counts, zeros])
     )
 
     nodes, running = columns // width, np.cumsum(counts, axis=1)
@@ -146,11 +168,19 @@ def _bootstrap(
     return Block(SparseRows.of(batch["features"]), batch["label"].to_numpy(), groves)
 
 
-def _counts_by_grove(
-    open_nodes: Sequence[int], width: int, seed: Sequence[int], block: Block
+def _counts_by_range(
+    open_nodes: Sequence[int], ranges: int, width: int, seed: Sequence[int], block: Block
 ) -> Iterator[tuple[int, tuple]]:
     for grove, (drawn, nodes) in enumerate(zip(block.groves, open_nodes)):
-        yield grove, tuple(_count(block, drawn, nodes, width, [*seed, grove]))
+        counts = _count(block, drawn, nodes, width, [*seed, grove])
+        for part in range(ranges):
+            first, stop = nodes * part // ranges, nodes * (part + 1) // ranges
+            yield grove * ranges + part, tuple(counts.between(first, stop, width))
+
+
+def _joined(parts: Iterable[tuple]) -> tuple:
+    """The fields of a grove's ``Level``, from those of its consecutive ranges."""
+    return tuple(map(np.concatenate, zip(*parts)))
 
 
 def _advance(levels: Broadcast, block: Block) -> Block:
@@ -175,6 +205,7 @@ def grow_forest(
     min_leaf: int,
     rate: float,
     seed: int,
+    draws_per_range: int = DRAWS_PER_RANGE,
 ) -> None:
     """Write the ``LEVELS`` of trees that each draw every sample ``rate`` times on average.
 
@@ -182,12 +213,14 @@ def grow_forest(
     """
     state = _kept(blocks.numbered().map(partial(_bootstrap, grove_sizes, rate, seed)))
     open_nodes, before, unwritten = list(grove_sizes), None, []
+    ranges = ceil(max(grove_sizes) * blocks.count * rate / draws_per_range)
+    tasks = np.arange(len(grove_sizes) * ranges).reshape(-1, ranges)
     for reached in range(depth + 1):
-        count = partial(_counts_by_grove, open_nodes, width, [seed, 1 + reached])
+        count = partial(_counts_by_range, open_nodes, ranges, width, [seed, 1 + reached])
         split = partial(_best_splits, width, min_leaf if reached < depth else np.inf)
-        counts = state.map(cloudpickle.loads).flatMap(count).groupByKey(len(grove_sizes))
+        counts = state.map(cloudpickle.loads).flatMap(count).groupByKey(tasks.size)
         found = counts.mapValues(split).mapValues(tuple).collectAsMap()
-        levels = [found[grove] for grove in range(len(grove_sizes))]
+        levels = [_joined(found[task] for task in of_grove) for of_grove in tasks]
         if before:
             before.unpersist()
 
