@@ -1,22 +1,29 @@
 """How a forest's work is dealt to tasks has no effect on its trees."""
 
 import numpy as np
+import pytest
 
+from wardline.operators.classifiers import fit_random_forest
 from wardline.operators.forest import LEAF, grow_forest
 from wardline.operators.passes import Blocks
 
 WIDTH = 16
 
 
-def test_narrow_ranges_of_nodes_grow_the_same_trees(spark, tmp_path):
+@pytest.fixture(scope="module")
+def samples(spark):
+    """Sparse rows whose label is the sign of the sum of their first four values."""
     random = np.random.default_rng(3)
     matrix = random.integers(-1, 3, (300, WIDTH)) * (random.random((300, WIDTH)) < 0.6)
     rows = [
         (int(row[:4].sum() > 0), [(int(idx), float(row[idx])) for idx in np.flatnonzero(row)])
         for row in matrix
     ]
-    schema = "label int, features array<struct<idx: int, value: double>>"
-    blocks = Blocks(spark.createDataFrame(rows, schema))
+    return spark.createDataFrame(rows, "label int, features array<struct<idx: int, value: double>>")
+
+
+def test_narrow_ranges_of_nodes_grow_the_same_trees(spark, samples, tmp_path):
+    blocks = Blocks(samples)
 
     def levels(draws_per_range: int) -> list:
         path = str(tmp_path / str(draws_per_range))
@@ -26,3 +33,9 @@ def test_narrow_ranges_of_nodes_grow_the_same_trees(spark, tmp_path):
     whole = levels(10**6)
     assert any(feature != LEAF for row in whole if row.depth == 3 for feature in row.feature)
     assert levels(400) == whole
+
+
+def test_partitions_from_which_no_tree_draws(samples):
+    dead = samples.where("label = 1")
+    forest = fit_random_forest(dead, WIDTH, trees=2, max_samples=3)
+    assert {row.probability for row in forest.predict(samples).collect()} == {1.0}

@@ -160,11 +160,13 @@ def _best_splits(width: int, min_leaf: float, parts: Iterable[Counts]) -> Level:
 def _bootstrap(
     sizes: Sequence[int], rate: float, seed: int, numbered: tuple[pa.RecordBatch, int]
 ) -> Block:
+    """Rows that no tree draws are left behind, so later levels never read them."""
     batch, number = numbered
-    random, groves = np.random.default_rng([seed, number]), []
-    for trees in sizes:
-        draws = random.poisson(rate, (len(batch), trees)).astype(np.int16)
-        groves.append(Drawn(*np.nonzero(draws), draws[draws > 0]))
+    random = np.random.default_rng([seed, number])
+    draws = [random.poisson(rate, (len(batch), trees)).astype(np.int16) for trees in sizes]
+    used = np.any([of_grove.any(axis=1) for of_grove in draws], axis=0)
+    batch, draws = batch.filter(pa.array(used)), [of_grove[used] for of_grove in draws]
+    groves = [Drawn(*np.nonzero(of_grove), of_grove[of_grove > 0]) for of_grove in draws]
     return Block(SparseRows.of(batch["features"]), batch["label"].to_numpy(), groves)
 
 
