@@ -92,18 +92,26 @@ def _start(sample: np.ndarray, k: int, seed: int) -> Mixture:
     return max(map(cut, directions), key=lambda start: start.posteriors(sample)[1].sum().round(6))
 
 
+def _lowest_hashes(points: DataFrame, key: str, count: int, seed: int) -> np.ndarray:
+    """``START_POINTS`` of the ``count`` points. Only about twice as many reach the sort."""
+    draw = F.xxhash64(F.lit(seed), key)
+    highest = min(2 * START_POINTS * 2**64 // count, 2**64 - 1) - 2**63
+    sample = points.where(draw <= highest).orderBy(draw, "point").limit(START_POINTS)
+    return _matrix(sample.select("point").toArrow()["point"].combine_chunks())
+
+
 def fit_mixture(points: DataFrame, key: str, k: int, rounds: int, seed: int) -> Mixture | None:
     """Fit ``k`` components to all points in at most ``rounds`` passes; None if there is no point.
 
-    Only the start comes from a sample: the ``START_POINTS`` rows whose ``key`` hashes lowest.
+    Only the start comes from a sample: the ``START_POINTS`` rows whose ``key`` hashes lowest. The
+    key must be unique.
     """
-    sample = points.orderBy(F.xxhash64(F.lit(seed), key), "point").limit(START_POINTS)
-    sample = sample.select("point").toArrow()["point"].combine_chunks()
-    if not len(sample):
-        return None
-    mixture, likelihood = _start(_matrix(sample), k, seed), -np.inf
     with scratch_scope(points.sparkSession):
         blocks = Blocks(points.select("point"))
+        if not blocks.count:
+            return None
+        sample = _lowest_hashes(points, key, blocks.count, seed)
+        mixture, likelihood = _start(sample, k, seed), -np.inf
         for _ in range(rounds):
             sums = blocks.sum(partial(_expectations, mixture))
             mixture = Mixture.from_moments(sums[:-1].reshape(k, mixture.means.shape[1] + 1, -1))
