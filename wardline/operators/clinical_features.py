@@ -111,13 +111,12 @@ def standardize(tuples: DataFrame, moments: DataFrame) -> DataFrame:
     """The ``z_score`` of every patient on every feature of ``moments``; 0 on a constant one."""
     scaler = number_features(moments)
     width = scaler.count()
-    scaler = broadcast_if_small(scaler)
-    indexed = tuples.join(scaler.select(*FEATURE, "idx"), FEATURE, "left")
+    indexed = join_codes(tuples, scaler.select(*FEATURE, "idx"), FEATURE, "left")
     dense = vector_to_array(sparse.to_vector(F.col("features"), width))
     z_score = F.zeroifnull(F.try_divide(F.col("value") - F.col("mean"), "deviation"))
     return (
         collect_sparse(indexed, keep_empty=True)
         .select("patient_id", F.posexplode(dense).alias("idx", "value"))
-        .join(scaler, "idx")
+        .join(broadcast_if_small(scaler), "idx")
         .select("patient_id", *FEATURE, z_score.alias("z_score"))
     )
