@@ -18,7 +18,7 @@ from tests.llm.corpora import (
 )
 from tests.support import data_folder
 from wardline.llm import quality, queries
-from wardline.llm.language import Landmarks, fit_language_model
+from wardline.llm.language import Landmarks, fit_language_model, gram_bitmaps
 from wardline.llm.passages import FEATURE_COUNT, passage_features
 
 LANGUAGE_SCHEMA = "doc_id long, text string, lang string"
@@ -30,7 +30,7 @@ def test_kernel_counts_the_n_grams_present_in_both_texts():
     encoded = [text.lower().encode() for text in texts]
     grams = [{b[i : i + n] for n in (1, 2, 3) for i in range(len(b) - n + 1)} for b in encoded]
     expected = [[len(a & b) / math.sqrt(len(a) * len(b) or 1) for b in grams] for a in grams]
-    landmarks = Landmarks.of(pa.array(texts), 3)
+    landmarks = Landmarks.of(gram_bitmaps(pa.array(texts), 3), 3)
     kernel = landmarks.products(pa.array(texts), landmarks.matrix().T)
     assert kernel == pytest.approx(np.array(expected), abs=1e-6)
 

@@ -46,6 +46,12 @@ def gram_presence(texts: pa.Array, max_gram: int) -> Iterator[np.ndarray]:
             yield present.reshape(count + 1, -1)[:count]
 
 
+def gram_bitmaps(texts: pa.Array, max_gram: int) -> pa.Array:
+    """Each text's n-grams as ``2**GRAM_BITS`` packed bits, however long the text is."""
+    packed = (np.packbits(present, axis=1) for present in gram_presence(texts, max_gram))
+    return pa.array([row.tobytes() for rows in packed for row in rows], pa.binary())
+
+
 def _norms(packed: np.ndarray) -> np.ndarray:
     sizes = np.bitwise_count(packed).sum(axis=1, keepdims=True, dtype=np.int32)
     return np.sqrt(np.maximum(sizes, 1)).astype(np.float32)
@@ -60,8 +66,9 @@ class Landmarks:
     bits: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, max_gram: int) -> "Landmarks":
-        present = np.vstack([np.zeros((0, 1 << GRAM_BITS), bool), *gram_presence(texts, max_gram)])
+    def of(cls, bitmaps: pa.Array, max_gram: int) -> "Landmarks":
+        """From the ``gram_bitmaps`` of the landmark texts."""
+        present = np.unpackbits(flat_bytes(bitmaps)[0]).reshape(-1, 1 << GRAM_BITS)
         columns = np.flatnonzero(present.any(axis=0))
         return cls(max_gram, columns, np.packbits(present[:, columns], axis=1))
 
@@ -129,6 +136,18 @@ def _training_sample(labelled: DataFrame, per_language: int) -> DataFrame:
     )
 
 
+def _landmarks(chosen: DataFrame, max_gram: int) -> Landmarks:
+    """Only bitmaps of a fixed size leave the tasks, not the texts."""
+
+    @F.arrow_udf("binary")
+    def bitmap(texts: pa.Array) -> pa.Array:
+        return gram_bitmaps(texts, max_gram)
+
+    table = chosen.select("lang", "draw", bitmap("text").alias("bitmap")).toArrow()
+    table = table.sort_by([("lang", "ascending"), ("draw", "ascending")])
+    return Landmarks.of(table["bitmap"].combine_chunks(), max_gram)
+
+
 def _normal_equations(sample: DataFrame, landmarks: Landmarks, languages: list[str]) -> np.ndarray:
     """``K'[K Y]``, for the sample's kernel values K at the landmarks and one-hot languages Y."""
 
@@ -172,8 +191,7 @@ def fit_language_model(
         sample = materialize(_training_sample(labelled, per_language))
         languages = sorted(row.lang for row in sample.where("draw = 1").select("lang").collect())
         chosen = sample.where(F.col("draw") <= max(1, landmark_count // max(1, len(languages))))
-        texts = chosen.toArrow().sort_by([("lang", "ascending"), ("draw", "ascending")])["text"]
-        landmarks = Landmarks.of(texts.combine_chunks(), max_gram)
+        landmarks = _landmarks(chosen, max_gram)
         sums = _normal_equations(sample, landmarks, languages)
 
     basis = landmarks.matrix()
