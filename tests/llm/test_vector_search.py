@@ -7,8 +7,8 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import frame, supplied, with_clashing_columns
-from tests.support import assert_rows, data_folder
-from wardline.llm import mtree, permutation_index, queries
+from tests.support import assert_rows, data_folder, plan_of, settings
+from wardline.llm import mtree, permutation_index, queries, vector_search
 from wardline.llm.mtree import MTreeIndex
 from wardline.llm.permutation_index import PermutationIndex
 
@@ -106,6 +106,20 @@ def test_deep_trees_are_exact_when_a_third_of_the_vectors_are_one(spark):
     assert_rows(found, brute_force(vectors, range(40), inner_product))
 
 
+@pytest.mark.parametrize("index, score", [(PermutationIndex, cosine), (MTreeIndex, inner_product)])
+def test_blocks_of_queries_stream_past_groups_of_shards(spark, monkeypatch, index, score):
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 8)
+    monkeypatch.setattr(vector_search, "GROUP_VALUES", 50 * (6 + vector_search.ROW_OVERHEAD))
+    vectors = dict(enumerate(np.random.default_rng(5).normal(size=(300, 6)).tolist()))
+    embeddings = frame(spark, list(vectors.items()), SCHEMA)
+    built = index.build(embeddings, shard_rows=10)
+    assert (built.shards.count, built.shards.per_task) == (30, 5)
+    with settings(spark, {"execution.arrow.maxRecordsPerBatch": 3}):
+        found = built.search(embeddings.where("vec_id < 30"))
+        assert "Join" not in plan_of(found)
+        assert_rows(found, brute_force(vectors, range(30), score))
+
+
 def test_radii_and_parent_distances_save_computations():
     units = permutation_index.unit_rows(np.random.default_rng(4).normal(size=(4000, 3)))
     ids, vectors = np.arange(4000), np.floor(4096 * units).astype(np.int64)

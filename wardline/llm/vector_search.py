@@ -1,25 +1,31 @@
 """What the vector indexes share: clean vectors, bounded shards, blocks of queries and the top k.
 
 An index is a DataFrame with one row of arrays per shard, so it can be written and read like any
-table. Every block of queries visits every shard, and the shards' answers are merged.
+table. A search task holds a bounded group of shards while the blocks of queries stream past it, so
+a shard is shuffled once, a query once per group, and only a group's best answers leave the task.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.llm.batches import flat_lists, list_array
+from wardline.llm.batches import flat_lists, list_array, ranges, runs
 
 SHARD_ROWS = 4096
 BLOCK_ROWS = 512
+# A search task holds about this many 8-byte values; a row counts its components and ROW_OVERHEAD.
+GROUP_VALUES = 1 << 24
+ROW_OVERHEAD = 128
 
 Arrays = dict[str, np.ndarray]
 Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
+Search = Callable[[Arrays, np.ndarray, np.ndarray], Hits]
 
 
 def finite_vectors(embeddings: DataFrame, usable: Callable[[Column], Column]) -> DataFrame:
@@ -56,12 +62,38 @@ def _dealt(vectors: DataFrame, groups: int, name: str) -> DataFrame:
     return vectors.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int"))
 
 
+def _best_hits(found: Sequence[Hits], k: int) -> pa.RecordBatch:
+    query_ids, ids, scores = map(np.concatenate, zip(*found))
+    order = np.lexsort((ids, -scores, query_ids))
+    starts, lengths = runs(query_ids[order])
+    best = order[ranges(starts, np.minimum(lengths, k))]
+    return pa.record_batch({"query_id": query_ids, "vec_id": ids, "score": scores}).take(best)
+
+
+def _search_group(
+    search: Search, k: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Search a partition in which the shards' ``arrays`` come before all blocks of ``queries``."""
+    shards = []
+    for batch in batches:
+        for arrays in batch["arrays"].drop_null():
+            shards.append({name: array.values.to_numpy() for name, array in arrays.items()})
+        for block in batch["queries"].drop_null() if shards else ():
+            ids, vectors = block.values.flatten()
+            ids, matrix = ids.to_numpy(), as_matrix(vectors)
+            yield _best_hits([search(shard, ids, matrix) for shard in shards], k)
+
+
 @dataclass(frozen=True)
 class Shards:
-    """``rows`` has the number of each ``shard``, below ``count``, and its arrays."""
+    """``rows`` has the number of each ``shard``, below ``count``, and its arrays.
+
+    A search task holds ``per_task`` shards at most.
+    """
 
     rows: DataFrame
     count: int
+    per_task: int
 
     @classmethod
     def build(
@@ -72,7 +104,9 @@ class Shards:
         shard_rows: int,
     ) -> "Shards":
         """Deal vectors out by id, so that copies spread evenly, and ``build(ids, matrix)`` each."""
-        count = max(1, math.ceil(vectors.count() / shard_rows))
+        size, width = vectors.agg(F.count("*"), F.zeroifnull(F.max(F.size("vector")))).first()
+        count = max(1, math.ceil(size / shard_rows))
+        per_task = max(1, GROUP_VALUES // (shard_rows * (width + ROW_OVERHEAD)))
 
         def build_shard(table: pa.Table) -> pa.Table:
             table = table.sort_by("vec_id")
@@ -81,38 +115,30 @@ class Shards:
             return pa.table({"shard": table["shard"][:1], **lists})
 
         groups = _dealt(vectors, count, "shard").groupBy("shard")
-        return cls(groups.applyInArrow(build_shard, f"shard int, {schema}"), count)
-
-    def top_k(
-        self,
-        queries: DataFrame,
-        search: Callable[[Arrays, np.ndarray, np.ndarray], Hits],
-        score_type: str,
-        k: int,
-    ) -> DataFrame:
+        return cls(groups.applyInArrow(build_shard, f"shard int, {schema}"), count, per_task)
+
+    def top_k(self, queries: DataFrame, search: Search, score_type: str, k: int) -> DataFrame:
         """The ``k`` best of what ``search(shard, query ids, query matrix)`` finds in all shards."""
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        groups = max(min(self.count, cores), math.ceil(self.count / self.per_task))
+        shards = self.rows.select(
+            (F.col("shard") % groups).alias("group"),
+            F.struct(*self.rows.drop("shard").columns).alias("arrays"),
+        )
         block_count = max(1, math.ceil(queries.count() / BLOCK_ROWS))
         blocks = (
             _dealt(queries, block_count, "block")
             .groupBy("block")
             .agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
-            .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(self.count - 1))))
+            .select(F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"), "queries")
         )
-        names = [name for name in self.rows.columns if name != "shard"]
-
-        def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row in range(len(batch)):
-                    shard = {name: batch[name][row].values.to_numpy() for name in names}
-                    ids, vectors = batch["queries"][row].values.flatten()
-                    hits = search(shard, ids.to_numpy(), as_matrix(vectors))
-                    yield pa.record_batch(list(hits), names=["query_id", "vec_id", "score"])
-
+        schema = f"query_id long, vec_id long, score {score_type}"
         best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         return (
-            self.rows.repartition(self.count, "shard")
-            .join(blocks.repartition(self.count, "shard").hint("merge"), "shard")
-            .mapInArrow(search_shards, f"query_id long, vec_id long, score {score_type}")
+            shards.unionByName(blocks, allowMissingColumns=True)
+            .repartitionById(groups, "group")
+            .sortWithinPartitions(F.isnull("arrays"))
+            .mapInArrow(partial(_search_group, search, k), schema)
             .withColumn("rank", F.row_number().over(best_first))
             .where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score")
