@@ -35,6 +35,24 @@ def test_each_notice_is_found_alone_at_any_offset(name, notice):
     ]
 
 
+@pytest.mark.parametrize(
+    "name, text",
+    [
+        ("CC-BY-NC-ND-4.0", "Photo licensed under CC BY-NC-ND 4.0."),
+        ("CC-BY-NC-SA-3.0", "Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported"),
+        ("GPL-2.0", "// SPDX-License-Identifier: GPL-2.0-only"),
+        ("LGPL-2.1", "It is licensed under the GNU Lesser General Public License, version 2.1."),
+        (
+            "AGPL-3.0",
+            "modify it under the terms of the GNU Affero General Public License as published by "
+            "the Free Software Foundation, either version 3 of the License, or any later version",
+        ),
+    ],
+)
+def test_members_of_a_license_family_are_told_apart(name, text):
+    assert [match.license for match in scan([text])[0]] == [name]
+
+
 def test_edited_templates_match_exactly_when_enough_is_contained():
     def shingles(text: str) -> set:
         words = text.split()

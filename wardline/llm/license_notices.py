@@ -1,10 +1,14 @@
-"""The default templates of the license scan."""
+"""The default templates of the license scan.
+
+Members of a license family differ by a word or a digit, so all of them are listed: a text under an
+absent member would be missed, or taken for its nearest sibling.
+"""
+
+from collections.abc import Iterator
 
 # Customary notices and opening clauses of public licenses, by SPDX identifier.
-LICENSE_NOTICES = (
-    ("AGPL-3.0", "licensed under the GNU Affero General Public License, version 3"),
+CLAUSES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
     (
         "BSD-2-Clause",
         "Redistribution and use in source and binary forms, with or without modification, are "
@@ -15,35 +19,19 @@ LICENSE_NOTICES = (
         "nor the names of its contributors may be used to endorse or promote products derived "
         "from this software without specific prior written permission",
     ),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0"),
     ("CC0-1.0", "CC0 1.0 Universal Public Domain Dedication"),
-    ("GPL-2.0", "licensed under the GNU General Public License, version 2"),
-    (
-        "GPL-2.0",
-        "under the terms of the GNU General Public License as published by the Free Software "
-        "Foundation; either version 2 of the License",
-    ),
-    ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
-    (
-        "GPL-3.0",
-        "under the terms of the GNU General Public License as published by the Free Software "
-        "Foundation, either version 3 of the License",
-    ),
+    ("EPL-1.0", "made available under the terms of the Eclipse Public License v1.0"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License v2.0"),
     (
         "ISC",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
         "without fee is hereby granted",
     ),
-    ("LGPL-3.0", "licensed under the GNU Lesser General Public License, version 3"),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved"),
     ("MIT", "Licensed under the MIT License"),
     ("MIT", "Released under the MIT License"),
-    ("MIT", "SPDX-License-Identifier: MIT"),
     (
         "MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
@@ -55,4 +43,50 @@ LICENSE_NOTICES = (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     ),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    (
+        "Zlib",
+        "Permission is granted to anyone to use this software for any purpose, including "
+        "commercial applications, and to alter it and redistribute it freely",
+    ),
+)
+
+# The GNU licenses: identifier, title and versions.
+GNU_LICENSES = (
+    ("AGPL", "Affero General Public License", ("3",)),
+    ("GPL", "General Public License", ("2", "3")),
+    ("LGPL", "Lesser General Public License", ("2.1", "3")),
 )
+
+# The Creative Commons licenses: their combinations of terms, the terms' titles, and per version
+# the name of its edition and its title for ND.
+CC_COMBINATIONS = ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA")
+CC_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike"}
+CC_VERSIONS = (("3.0", "Unported", "NoDerivs"), ("4.0", "International", "NoDerivatives"))
+
+
+def _gnu_notices() -> Iterator[tuple[str, str]]:
+    for family, title, versions in GNU_LICENSES:
+        for version in versions:
+            name = f"{family}-{float(version)}"
+            publisher = f"the Free Software Foundation, either version {version} of the License"
+            yield name, f"licensed under the GNU {title}, version {version}"
+            yield name, f"under the terms of the GNU {title} as published by {publisher}"
+
+
+def _creative_commons_notices() -> Iterator[tuple[str, str]]:
+    for version, edition, no_derivatives in CC_VERSIONS:
+        titles = CC_TERMS | {"ND": no_derivatives}
+        for terms in CC_COMBINATIONS:
+            name, title = f"CC-{terms}-{version}", "-".join(map(titles.get, terms.split("-")))
+            yield name, f"Licensed under CC {terms} {version}"
+            yield name, f"Creative Commons {title} {version} {edition} License"
+
+
+def _with_tags(*notices: tuple[str, str]) -> tuple[tuple[str, str], ...]:
+    """The notices and the SPDX tag of each listed license, in name order."""
+    listed = {name for name, _ in notices if not name.startswith("LicenseRef-")}
+    tags = [(name, f"SPDX-License-Identifier: {name}") for name in listed]
+    return tuple(sorted([*notices, *tags]))
+
+
+LICENSE_NOTICES = _with_tags(*CLAUSES, *_gnu_notices(), *_creative_commons_notices())
