@@ -5,9 +5,10 @@ any rows with sparse ``features``; their other columns are carried along.
 """
 
 from collections.abc import Callable
+from functools import cache
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions import sparse
@@ -26,6 +27,12 @@ def weight_table(spark: SparkSession, matrix: np.ndarray) -> DataFrame:
     return local_table(spark, columns, MODEL_WEIGHTS)
 
 
+@cache
+def _slab_products(start: int) -> Column:
+    """Built once, because iterative fits score with new weights in every step."""
+    return F.transform("_matrix", lambda row: sparse.dot(F.col("features"), row, start))
+
+
 def _with_slab_margins(
     samples: DataFrame,
     slab: Callable[[int, int], np.ndarray],
@@ -43,7 +50,7 @@ def _with_slab_margins(
         # As a literal, the slab would be printed with every plan and shipped number by number.
         rows = {"rows": [list(slab(start, min(width, start + step)))]}
         held = local_table(samples.sparkSession, rows, "rows array<array<double>>")
-        margins = F.transform("_matrix", lambda row: sparse.dot(F.col("features"), row, start))
+        margins = _slab_products(start)
         if start:
             scored = materialize(scored)
             margins = F.zip_with("margins", margins, lambda a, b: a + b)

@@ -6,6 +6,7 @@ are trained in the same job, as the rows of one weight matrix.
 """
 
 from collections.abc import Sequence
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -47,37 +48,46 @@ def split_batches(samples: DataFrame, key: str, batches: int = BATCHES) -> list[
     return [stored.where(F.col("batch") == batch) for batch in range(batches)]
 
 
+@cache
+def _step_columns() -> tuple[list[Column], Column, list[Column], list[Column]]:
+    """A step's columns per sample, its entries, its grouping and its sums.
+
+    They are the same in every step, and building them anew would take as long as a small step runs.
+    """
+    label, margin = F.col("label"), F.col("margin")
+    per_sample = [
+        F.col("model"),
+        F.col("features"),
+        (label - sigmoid(margin)).alias("residual"),
+        (predicted_label(sigmoid(margin)) == label).alias("right"),
+        log_loss(margin, label).alias("loss"),
+    ]
+    entries = F.posexplode_outer("features").alias("position", "entry")
+    cell = [F.col("model"), F.zeroifnull("entry.idx").alias("idx")]
+    first_entry = F.zeroifnull("position") == 0
+    totals = [
+        F.zeroifnull(F.sum(F.col("residual") * F.col("entry.value"))).alias("gradient"),
+        F.count_if(first_entry).alias("samples"),
+        F.count_if(first_entry & F.col("right")).alias("correct"),
+        F.sum(F.when(first_entry, F.col("loss")).otherwise(0.0)).alias("loss"),
+    ]
+    return per_sample, entries, cell, totals
+
+
 def gradient_step(batch: DataFrame, weights: np.ndarray, settings: Sequence[Setting]) -> Step:
     """Add ``eta`` times the batch's mean gradient, then shrink all weights by ``2 * eta * mu``.
 
     If the samples have ``model_ids``, each counts only for those models, numbered from 1. A model
     without samples in the batch stays as it is.
     """
-    label, margin = F.col("label"), F.col("margin")
     per_model = with_matrix_margins(batch, weights).select(
-        *batch.columns, F.posexplode_outer("margins").alias("model", "margin")
+        "*", F.posexplode_outer("margins").alias("model", "margin")
     )
     if "model_ids" in batch.columns:
-        per_model = per_model.where(F.array_contains("model_ids", F.col("model") + 1))
-    scored = per_model.select(
-        "model",
-        "features",
-        (label - sigmoid(margin)).alias("residual"),
-        (predicted_label(sigmoid(margin)) == label).alias("right"),
-        log_loss(margin, label).alias("loss"),
-    )
-    first_entry = F.zeroifnull("position") == 0
-    sums = (
-        scored.select("*", F.posexplode_outer("features").alias("position", "entry"))
-        .groupBy("model", F.zeroifnull("entry.idx").alias("idx"))
-        .agg(
-            F.zeroifnull(F.sum(F.col("residual") * F.col("entry.value"))).alias("gradient"),
-            F.count_if(first_entry).alias("samples"),
-            F.count_if(first_entry & F.col("right")).alias("correct"),
-            F.sum(F.when(first_entry, F.col("loss")).otherwise(0.0)).alias("loss"),
-        )
-        .toArrow()
-    )
+        per_model = per_model.where("array_contains(model_ids, model + 1)")
+    per_sample, entries, cell, totals = _step_columns()
+    exploded = per_model.select(*per_sample).select("*", entries)
+    sums = exploded.groupBy(*cell).agg(*totals).toArrow()
 
     def by_cell(name: str) -> np.ndarray:
         cells = np.zeros_like(weights)
