@@ -14,8 +14,8 @@ from wardline.llm.mtree import MTreeIndex
 from wardline.llm.permutation_index import PermutationIndex
 from wardline.llm.quality import fit_quality_model
 from wardline.llm.repeats import remove_repeats
-from wardline.llm.tables import fold, read_corpus_table, text_or_empty
-from wardline.workspace import materialize, spread
+from wardline.llm.tables import fold, read_corpus_table, spread_row_groups, text_or_empty
+from wardline.workspace import materialize
 
 QUERY_EVERY = 50
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
@@ -27,7 +27,7 @@ CURRICULUM = ((4.0, 6.0), (2.5, 1.5), (1.5, 0.5))
 
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_corpus_table(spark, folder, "documents").select("doc_id", "text"))
+    return spread_row_groups(read_corpus_table(spark, folder, "documents").select("doc_id", "text"))
 
 
 def _query_rows(embeddings: DataFrame) -> DataFrame:

@@ -9,6 +9,19 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def spread_row_groups(scan: DataFrame) -> DataFrame:
+    """Give costly per-row work every core when a Parquet scan has too few row groups for that.
+
+    Spark cuts a small table into about one split per core, but a row group is read whole by one of
+    them and the others stay empty. Counting the splits that have rows reads no column.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() > 2 * cores:
+        return scan
+    filled = scan.select(F.spark_partition_id()).distinct().count()
+    return scan.repartition(cores) if 2 * filled <= cores else scan
+
+
 def fold(folds: int) -> Column:
     """A document's fold: the CRC-32 of its id as text, modulo ``folds``. Null without an id."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
