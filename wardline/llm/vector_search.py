@@ -58,8 +58,10 @@ def with_width(matrix: np.ndarray, width: int) -> np.ndarray:
     return np.pad(matrix[:, :width], ((0, 0), (0, max(0, width - matrix.shape[1]))))
 
 
-def _dealt(vectors: DataFrame, groups: int, name: str) -> DataFrame:
-    return vectors.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int"))
+def _dealt(vectors: DataFrame, parts: int, name: str) -> DataFrame:
+    """Number each vector's part by its id, and give each part a partition of its own."""
+    part = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
+    return vectors.withColumn(name, part).repartitionById(parts, name)
 
 
 def _best_hits(found: Sequence[Hits], k: int) -> pa.RecordBatch:
