@@ -1,6 +1,8 @@
 """License scans against planted notices and a plain search."""
 
 import random
+import re
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -53,6 +55,63 @@ def test_members_of_a_license_family_are_told_apart(name, text):
     assert [match.license for match in scan([text])[0]] == [name]
 
 
+APACHE = ("Apache-2.0", "Licensed under the Apache License, Version 2.0.", 1.0)
+GNU_TERMS = (
+    "under the terms of the GNU {}General Public License as published by the Free Software "
+    "Foundation, either version {} of the License"
+)
+
+
+# The pairs, and the rewordings among them, are made up for the test.
+@pytest.mark.parametrize(
+    "pair",
+    [
+        [
+            ("MIT", "SPDX-License-Identifier: MIT", 1.0),
+            ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0", 1.0),
+        ],
+        [APACHE, ("GPL-3.0", "licensed under the GNU General Public License, version 3.", 1.0)],
+        [APACHE, ("GPL-3.0", "under the GNU General Public License, version 3.", 6 / 7)],
+        [
+            ("GPL-2.0", "licensed under the GNU General Public License, version 2.", 1.0),
+            ("LGPL-3.0", "licensed under the GNU Lesser General Public License, version 3.", 1.0),
+        ],
+        [
+            ("GPL-3.0", GNU_TERMS.format("", "3"), 1.0),
+            ("LGPL-2.1", GNU_TERMS.format("Lesser ", "2.1"), 1.0),
+        ],
+        [
+            ("GPL-3.0", GNU_TERMS.format("", "3").replace("published", "issued"), 17 / 20),
+            ("LGPL-2.1", GNU_TERMS.format("Lesser ", "2.1").replace("Free", "Libre"), 19 / 22),
+        ],
+        [("MIT", "SPDX-License-Identifier: MIT", 1.0)] * 2,
+        [
+            ("GPL-2.0", GNU_TERMS.format("", "2").replace("published", "issued"), 17 / 20),
+            ("GPL-2.0", GNU_TERMS.format("", "2").replace("Free", "Libre"), 17 / 20),
+        ],
+    ],
+)
+def test_neighbouring_notices_keep_their_own_words_at_any_offset(pair):
+    texts, expected = [], []
+    for notices, at, gap in product((pair, pair[::-1]), range(48), (0, 1, 3, 8, 14)):
+        text, matches = prose(at, at), []
+        for name, notice, share in notices:
+            first, size = (len(re.findall(r"\w+", part)) for part in (text, notice))
+            matches.append((name, first, first + size, share))
+            text += f" {notice} {prose(gap, gap)}"
+        texts.append(text)
+        expected.append(matches)
+    assert scan(texts) == expected
+
+
+def test_an_edited_template_is_found_around_the_templates_it_quotes():
+    first, second = prose(1, 6, "ro"), prose(2, 6, "ro")
+    whole = f"{first} {prose(3, 20, 'ro')} old {prose(4, 20, 'ro')} {second}"
+    templates = [("first", first), ("second", second), ("whole", whole)]
+    [found] = scan([whole.replace(" old ", " new ")], templates)
+    assert {match.license for match in found} == {"first", "second", "whole"}
+
+
 def test_edited_templates_match_exactly_when_enough_is_contained():
     def shingles(text: str) -> set:
         words = text.split()

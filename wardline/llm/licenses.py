@@ -4,6 +4,9 @@ Templates are grouped by length, and each group slides its own overlapping windo
 that any occurrence lies whole in one window and makes up a known share of it. That share bounds
 the Jaccard similarity from below, and so fixes how many bands keep the chance of a miss under
 ``miss_rate``. A window with too few template shingles to match anything is not hashed.
+
+A window can hold several notices with shingles in common, so a match is a stretch of the window,
+and one that borrows shingles from a neighbouring notice gives way to those that do not.
 """
 
 import math
@@ -18,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardline.llm.batches import MULTIPLIER, mix, shingle_hashes, slices, word_hashes
+from wardline.llm.batches import MULTIPLIER, mix, runs, shingle_hashes, slices, word_hashes
 from wardline.llm.license_notices import LICENSE_NOTICES
 
 MATCH_TYPE = "struct<license: string, first_word: long, end_word: long, containment: double>"
@@ -36,6 +39,16 @@ class Match(NamedTuple):
     containment: float
 
 
+class Stretch(NamedTuple):
+    """A possible match, with ``held`` distinct template shingles at the positions ``hits``."""
+
+    match: Match
+    hits: tuple[int, ...]
+    held: int
+    in_order: bool
+    similarity: float
+
+
 def text_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The shingles of each text in order, over its lower-cased runs of letters and digits."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\p{L}\p{N} ]+", " ")
@@ -95,6 +108,57 @@ class WindowIndex:
                 yield window, number
 
 
+def _first_and_last(shingles: np.ndarray) -> np.ndarray:
+    """Two rows: where each distinct shingle, in sorted order, stands first and where last."""
+    firsts, from_end = (np.unique(s, return_index=True)[1] for s in (shingles, shingles[::-1]))
+    return np.stack([firsts, len(shingles) - 1 - from_end])
+
+
+def _tight_stretches(hits: np.ndarray, shingles: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+    """Stretches of ``hits``, each with its number of distinct shingles.
+
+    A stretch is made of unbroken runs of hits, and would hold fewer without its first or last run.
+    """
+    starts, lengths = runs(hits - np.arange(len(hits)))
+    ends = starts + lengths
+    sets = [set(shingles[hits[start:end]].tolist()) for start, end in zip(starts, ends)]
+    for first, start in enumerate(starts):
+        held, only_in_first = set(sets[first]), set(sets[first])
+        yield hits[start : ends[first]], len(held)
+        for last in range(first + 1, len(sets)):
+            only_in_first -= sets[last]
+            if not only_in_first:
+                break
+            if not sets[last] <= held:
+                held |= sets[last]
+                yield hits[start : ends[last]], len(held)
+
+
+def _unborrowed(stretches: set[Stretch]) -> set[Match]:
+    """The matches that are not pieced together from neighbouring notices.
+
+    Stretches that share no hit mark the notices: first those in their template's order, which the
+    end of one notice and the start of the next are not, and the most similar before the others.
+    Any further stretch may reach into several notices only if its template quotes each in full.
+    """
+    notices, taken, notices_at = [], set(), defaultdict(list)
+    for stretch in sorted(stretches, key=lambda s: (-s.in_order, -s.similarity, -len(s.hits), s)):
+        if taken.isdisjoint(stretch.hits):
+            taken.update(stretch.hits)
+            for at in range(stretch.hits[0], stretch.hits[-1] + 1):
+                notices_at[at].append(len(notices))
+            notices.append(stretch)
+
+    matches = {notice.match for notice in notices}
+    for match, hits, held, *_ in stretches:
+        numbers = {number for at in range(hits[0], hits[-1] + 1) for number in notices_at[at]}
+        reached = [notices[number] for number in numbers]
+        covered = set(hits).issuperset(at for notice in reached for at in notice.hits)
+        if len(reached) == 1 or (covered and sum(notice.held for notice in reached) <= held):
+            matches.add(match)
+    return matches
+
+
 def _best_per_place(matches: set[Match]) -> list[Match]:
     """Drop each match that lies mostly on words of better ones. The rest come in text order."""
     kept, taken = [], set()
@@ -109,9 +173,9 @@ def _best_per_place(matches: set[Match]) -> list[Match]:
 class LicenseScanner:
     """Matches templates, given as (license, text), against whole texts.
 
-    A match is a window that holds at least ``containment`` of a template's distinct shingles of
-    ``width`` words. Case, punctuation and line breaks do not matter. The default width is 3 because
-    notices are as short as three words.
+    A match is a stretch of a window that holds at least ``containment`` of a template's distinct
+    shingles of ``width`` words. Case, punctuation and line breaks do not matter. The default width
+    is 3 because notices are as short as three words.
     """
 
     def __init__(
@@ -132,6 +196,7 @@ class LicenseScanner:
         self.width, self.containment = width, containment
         self.names = [name for name, _ in templates]
         self.sets = [np.unique(part) for part in np.split(shingles, offsets[1:-1])]
+        self.orders = [_first_and_last(part) for part in np.split(shingles, offsets[1:-1])]
         self.known = pa.array(np.unique(shingles))
         by_stride = defaultdict(dict)
         for number, length in enumerate(np.diff(offsets)):
@@ -142,17 +207,26 @@ class LicenseScanner:
             for stride, sets in by_stride.items()
         ]
 
-    def _verified(self, shingles: np.ndarray, known: np.ndarray) -> Iterator[Match]:
+    def _stretches(self, number: int, shingles: np.ndarray, hits: np.ndarray) -> Iterator[Stretch]:
+        template = self.sets[number]
+        for part, held in _tight_stretches(hits, shingles):
+            share = held / len(template)
+            if share >= self.containment:
+                places = tuple(part.tolist())
+                match = Match(self.names[number], places[0], places[-1] + self.width, share)
+                firsts, lasts = self.orders[number][:, template.searchsorted(shingles[part])]
+                in_order = bool((firsts[:-1] < lasts[1:]).all())
+                surplus = places[-1] - places[0] + 1 - held
+                yield Stretch(match, places, held, in_order, held / (len(template) + surplus))
+
+    def _verified(self, shingles: np.ndarray, known: np.ndarray) -> Iterator[Stretch]:
         for index in self.indexes:
             for window, number in index.retrieve(shingles, known):
                 template, seen = self.sets[number], shingles[window]
                 nearest = template.take(template.searchsorted(seen), mode="clip")
-                hits = np.flatnonzero(nearest == seen)
-                _, firsts = np.unique(seen[hits], return_index=True)
-                share = len(firsts) / len(template)
-                if share >= self.containment:
-                    places = (window.start + hits[firsts]).tolist()
-                    yield Match(self.names[number], min(places), max(places) + self.width, share)
+                hits = window.start + np.flatnonzero(nearest == seen)
+                if len(hits) / len(template) >= self.containment:
+                    yield from self._stretches(number, shingles, hits)
 
     def scan_texts(self, texts: pa.Array) -> list[list[Match]]:
         """The matches of each text of a batch."""
@@ -162,8 +236,8 @@ class LicenseScanner:
             known = pc.indices_nonzero(pc.is_in(shingles, self.known)).to_numpy().astype(np.int64)
             per_text = np.split(known, known.searchsorted(offsets[1:-1]))
             for start, end, places in zip(offsets, offsets[1:], per_text):
-                matches = self._verified(shingles[start:end], places - start) if len(places) else ()
-                found.append(_best_per_place(set(matches)))
+                stretches = self._verified(shingles[start:end], places - start)
+                found.append(_best_per_place(_unborrowed(set(stretches))) if len(places) else [])
         return found
 
     def matches(self, text: Column) -> Column:
