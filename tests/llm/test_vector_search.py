@@ -72,6 +72,44 @@ def test_recall_over_full_shards_of_structureless_vectors(spark):
     assert sum(row.vec_id in exact[row.query_id] for row in found) >= 0.95 * exact.size
 
 
+@pytest.mark.parametrize("width, noise", [(64, 3e-2), (64, 1e-3), (64, 1e-5), (256, None)])
+def test_recall_with_a_crowd_of_near_copies_or_many_dimensions(spark, width, noise):
+    random = np.random.default_rng(6)
+    units = permutation_index.unit_rows(random.normal(size=(12_000, width)))
+    if noise:
+        crowd = units[0] + noise * random.normal(size=units[::3].shape)
+        units[::3] = permutation_index.unit_rows(crowd)
+    embeddings = frame(spark, list(enumerate(units.tolist())), SCHEMA)
+    found = PermutationIndex.build(embeddings).search(embeddings.where("vec_id < 150")).collect()
+    exact = np.argsort(-units[:150] @ units.T, axis=1)[:, 1:6]
+    hits = np.array([row.vec_id in exact[row.query_id] for row in found])
+    third = np.array([row.query_id % 3 == 0 for row in found])
+    recalls = [float(hits[third].mean()), float(hits[~third].mean())]
+    assert len(found) == exact.size and min(recalls) >= 0.95
+
+
+def test_rows_with_the_same_footrule_are_all_reranked(spark):
+    vectors = dict(enumerate(np.random.default_rng(7).normal(size=(600, 8)).tolist()))
+    embeddings = frame(spark, list(vectors.items()), SCHEMA)
+    index = PermutationIndex.build(embeddings, pivot_count=1)
+    found = index.search(embeddings.where("vec_id < 20"))
+    assert_rows(found, brute_force(vectors, range(20), cosine))
+
+
+def test_nearly_equidistant_pivots_are_told_apart():
+    units = permutation_index.unit_rows(np.array([[1, 1 + 1e-10], [1 + 1e-10, 1]]))
+    assert permutation_index.nearest_pivots(units, np.eye(2), 2).tolist() == [[1, 0], [0, 1]]
+
+
+@pytest.mark.parametrize("shift", [0, 100])
+def test_near_copies_share_one_pivot_however_narrow_the_cloud(shift):
+    random = np.random.default_rng(8)
+    matrix = shift + random.normal(size=(60, 64))
+    matrix[:20] = matrix[0] + 1e-3 * random.normal(size=(20, 64))
+    units = permutation_index.unit_rows(matrix)
+    assert np.array_equal(permutation_index.spread_pivots(units, 30), units[[0, *range(20, 49)]])
+
+
 def test_inverted_files_give_the_footrule():
     units = permutation_index.unit_rows(np.random.default_rng(2).normal(size=(60, 4)))
     orders = permutation_index.nearest_pivots(units, units[:20], 6).tolist()

@@ -4,8 +4,8 @@ A vector is represented by its nearest pivots, in order, and posted in the inver
 with that position. A query reads the files of its own nearest pivots, ranks what it meets by
 Spearman's footrule, and reranks the best by exact cosine (Amato and Savino, 2008).
 
-The reranked candidates are a fixed share of each bounded shard, so recall does not fall as the
-table grows.
+Each bounded shard is reranked by itself, so recall does not fall as the table grows. Reranking goes
+on while it keeps finding neighbours: through the whole shard if the footrule tells little.
 """
 
 from dataclasses import dataclass
@@ -31,6 +31,10 @@ SHARD_SCHEMA = (
     "ids array<long>, units array<double>, "
     "file_offsets array<long>, members array<int>, positions array<short>"
 )
+# Two vectors are near copies within this share of the mean cosine distance of their sample.
+NEAR_COPY_SHARE = 0.1
+# Reranking goes this many times as far down the footrule order as the last neighbour that it found.
+LOOKAHEAD = 4
 
 
 def _directed_vectors(embeddings: DataFrame) -> DataFrame:
@@ -43,9 +47,24 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
+def spread_pivots(units: np.ndarray, count: int) -> np.ndarray:
+    """The first ``count`` rows that are no near copies of an earlier pivot.
+
+    A crowd of alike pivots would fill whole prefixes while saying no more than one of them.
+    """
+    centre = units.sum(axis=0) / max(1, len(units))
+    least_distance = NEAR_COPY_SHARE * (1 - centre @ centre)
+    pivots, size = np.empty_like(units[:count]), 0
+    for unit in units:
+        if size < count and (1 - pivots[:size] @ unit > least_distance).all():
+            pivots[size] = unit
+            size += 1
+    return pivots[:size]
+
+
 def nearest_pivots(units: np.ndarray, pivots: np.ndarray, prefix: int) -> np.ndarray:
     """The numbers of each row's ``prefix`` nearest pivots, nearest first."""
-    cosines = (with_width(units, pivots.shape[1]) @ pivots.T).astype(np.float32)
+    cosines = with_width(units, pivots.shape[1]) @ pivots.T
     return np.argsort(-cosines, axis=1)[:, :prefix]
 
 
@@ -79,6 +98,24 @@ def footrule_distances(shard: Arrays, permutation: np.ndarray) -> np.ndarray:
     return prefix * (prefix + 1) - 2 * total.astype(np.int64)
 
 
+def _reranked(
+    units: np.ndarray, query: np.ndarray, rows: np.ndarray, footrule: np.ndarray, k: int, depth: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` best found among ``rows`` and their cosines, after trying ``depth`` or more.
+
+    Rows are tried in the order of their ``footrule`` distances, and tied rows always together.
+    """
+    order = np.argsort(footrule)
+    rows, footrule = rows[order], footrule[order]
+    cosines, best = np.empty(0), np.empty(0, np.int64)
+    while len(cosines) < min(depth, len(rows)):
+        end = footrule.searchsorted(footrule[:depth][-1], "right")
+        cosines = np.append(cosines, (units[rows[len(cosines) : end]] * query).sum(axis=1))
+        best = np.lexsort((rows[:end], -cosines))[:k]
+        depth = LOOKAHEAD * footrule.searchsorted(footrule[best], "right").max(initial=0)
+    return rows[best], cosines[best]
+
+
 def _search_shard(
     pivots: np.ndarray,
     prefix: int,
@@ -97,11 +134,9 @@ def _search_shard(
         query_ids, with_width(queries, units.shape[1]), permutations
     ):
         others = np.flatnonzero(ids != query_id)
-        ranking = np.sort(footrule_distances(shard, permutation)[others] * len(ids) + others)
-        candidates = ranking[:rerank] % len(ids)
-        cosines = (units[candidates] * query).sum(axis=1)
-        best = np.lexsort((candidates, -cosines))[:k]
-        hits.append((np.full(len(best), query_id), ids[candidates[best]], cosines[best]))
+        footrule = footrule_distances(shard, permutation)[others]
+        best, cosines = _reranked(units, query, others, footrule, k, rerank)
+        hits.append((np.full(len(best), query_id), ids[best], cosines))
     return tuple(np.concatenate(column) for column in zip(*hits))
 
 
@@ -126,13 +161,14 @@ class PermutationIndex:
         prefix: int = 128,
         shard_rows: int = SHARD_ROWS,
     ) -> "PermutationIndex":
-        """Index every row. Only the pivots, ``pivot_count`` distinct vectors, are a sample."""
+        """Index every row. Only the pivots, up to ``pivot_count`` vectors, are a sample."""
         vectors = _directed_vectors(embeddings)
         # Thinning first keeps every partition from sending its own ``pivot_count`` to one task.
         every = max(1, vectors.count() // (2 * pivot_count))
         drawn = vectors.where(F.pmod(F.xxhash64(F.lit("pivot"), "vec_id"), F.lit(every)) == 0)
         sample = drawn.select("vector").distinct().orderBy(F.xxhash64("vector"))
-        pivots = unit_rows(as_matrix(sample.limit(pivot_count).toArrow()["vector"]))
+        units = unit_rows(as_matrix(sample.limit(2 * pivot_count).toArrow()["vector"]))
+        pivots = spread_pivots(units, pivot_count)
         prefix = min(prefix, len(pivots))
         build = partial(inverted_files, pivots, prefix)
         return cls(pivots, prefix, Shards.build(vectors, build, SHARD_SCHEMA, shard_rows))
@@ -140,8 +176,9 @@ class PermutationIndex:
     def search(self, queries: DataFrame, k: int = 5, rerank: int = 192) -> DataFrame:
         """``query_id, rank, vec_id, score``: each query's ``k`` nearest found, with their cosines.
 
-        ``rerank`` rows of each shard get an exact cosine; more raise the recall. A query never
-        finds its own id, ties go to the smaller id, and an empty index finds nothing.
+        At least ``rerank`` rows of each shard get an exact cosine, and more while neighbours turn
+        up late among them. A query never finds its own id, ties go to the smaller id, and an empty
+        index finds nothing.
         """
         search = partial(_search_shard, self.pivots, self.prefix, k, max(k, rerank))
         return self.shards.top_k(_directed_vectors(queries), search, "double", k)
