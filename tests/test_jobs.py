@@ -1,5 +1,6 @@
 """Whole jobs from files to files. All patients and broken lines are made up for the tests."""
 
+import gzip
 import logging
 from pathlib import Path
 
@@ -92,6 +93,19 @@ def test_cohort_report_writes_twelve_folders_and_the_views(spark, files, out):
     assert [spark.table(view).count() for view in views] == [6, 1, 3, 3]
 
 
+def test_compressed_stages_hold_the_same_lines_in_the_same_order(spark, files, out):
+    inputs = files["events"], files["mortality"]
+    sample_files.build_training_sets(spark, *inputs, f"{out}/plain")
+    sample_files.build_training_sets(spark, *inputs, f"{out}/packed", stage_compression="gzip")
+    for name, lines in written(f"{out}/plain").items():
+        folder = Path(out, "packed", name)
+        if name in ("samples", "training", "testing", "vocabulary"):
+            assert lines_of(folder) == lines
+        else:
+            parts = [gzip.decompress(part.read_bytes()) for part in sorted(folder.glob("part-*"))]
+            assert b"".join(parts).decode().splitlines() == lines != []
+
+
 def test_training_sets_replace_unfinished_output(spark, files, out):
     Path(out, "samples").mkdir(parents=True)
     Path(out, "samples", "part-99999").write_text("left by a stopped run\n")
