@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from wardline.operators import classifiers, validation
 from wardline.operators.classifiers import fit_random_forest
 from wardline.operators.forest import LEAF, grow_forest
 from wardline.operators.passes import Blocks
@@ -39,3 +40,19 @@ def test_partitions_from_which_no_tree_draws(samples):
     dead = samples.where("label = 1")
     forest = fit_random_forest(dead, WIDTH, trees=2, max_samples=3)
     assert {row.probability for row in forest.predict(samples).collect()} == {1.0}
+
+
+def test_leaf_sizes_share_their_samples_and_grow_as_they_would_alone(spark, samples, monkeypatch):
+    stored = []
+
+    def store(rows):
+        stored.append(Blocks(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(classifiers, "Blocks", store)
+    report, best = validation.search_leaf_size(samples, samples, (500, 40), 4, WIDTH)
+    assert len(stored) == 1
+    assert [(row.min_leaf, row.best) for row in report.collect()] == [(500, False), (40, True)]
+    alone = fit_random_forest(samples, WIDTH, 4, min_leaf=40)
+    shared, single = (sorted(spark.read.parquet(one.path).collect()) for one in (best, alone))
+    assert shared == single
