@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardline.operators import cohorts, sketches, statistics
 from wardline.sources.warehouse import hospital_tables, read_table
-from wardline.workspace import scratch_folder
+from wardline.workspace import scratch_folder, writing_unsorted
 
 COHORT_CTES = """
 dead AS (
@@ -58,7 +58,8 @@ def split_events_by_cohort(
     path = f"{output or scratch_folder(spark)}/events_by_cohort"
     labelled = cohorts.attach_outcome(*hospital_tables(spark, folder))
     events = labelled.select("*", cohorts.cohort_name()).drop("label")
-    events.write.parquet(path, mode="overwrite", partitionBy="cohort")
+    with writing_unsorted(spark, len(cohorts.COHORTS)):
+        events.write.parquet(path, mode="overwrite", partitionBy="cohort")
     stored = spark.read.schema(events.schema).parquet(path)
     return stored.select("cohort", "patient_id", "event_id", "event_date")
 
