@@ -106,6 +106,24 @@ def test_compaction_and_replays_count_every_event_once(spark, tmp_path):
     assert [path.name for path in tmp_path.glob("compacted_counts/*")] == ["batch=1"]
 
 
+def test_a_batch_finds_its_changes_without_reading_the_features_back(spark, tmp_path, monkeypatch):
+    def visits(*rows):
+        events = [(patient, code, None, day(days), 1.0) for patient, code, days in rows]
+        return workspace.materialize(spark.createDataFrame(events, schemas.EVENTS))
+
+    def deaths(*rows):
+        return spark.createDataFrame(list(rows), schemas.MORTALITY)
+
+    store = feature_store.FeatureStore(spark, str(tmp_path))
+    with monkeypatch.context() as patch:
+        patch.setattr(store._features, "read", None)
+        store.apply(0, visits((1, "A", 0), (1, "B", 9), (2, "A", 0)), deaths())
+        store.apply(1, visits((1, "C", 2001)), deaths((2, day(30), 1)))
+    assert_rows(store.changes(1), [(1, "A", 1, 0, "deleted"), (1, "C", 0, 1, "inserted")])
+    moved = [(1, "B", 0, day(2001), 1), (1, "C", 0, day(2001), 1), (2, "A", 1, day(0), 1)]
+    assert_rows(store.read(), moved)
+
+
 def test_partial_sums_of_many_tasks_add_up_in_a_tree(spark, monkeypatch):
     monkeypatch.setattr(passes, "ROWS_PER_TASK", 10)
     monkeypatch.setattr(passes, "SUMS_PER_TASK", 2)

@@ -14,7 +14,6 @@ BUCKETS = 4096
 MAX_LISTED_BUCKETS = 128
 
 _KEY = ["patient_id", "event_id"]
-_VALUES = ["label", "index_date", "event_count"]
 
 
 def _bucket() -> Column:
@@ -29,21 +28,27 @@ def _among(bucket: Column, buckets: list[int]) -> Column:
     return F.substring(F.lit(mask), bucket + 1, 1) == F.lit(b"\x01")
 
 
+def _bucketed(counts: DataFrame) -> DataFrame:
+    """The counts in the order that lets Parquet skip other buckets."""
+    return counts.withColumn("bucket", _bucket()).sortWithinPartitions("bucket")
+
+
 def _summed(counts: DataFrame) -> DataFrame:
-    """One row per patient, code and day, in the order that lets Parquet skip other buckets."""
-    daily = counts.groupBy(*_KEY, "event_date").agg(F.sum("events").alias("events"))
-    return daily.withColumn("bucket", _bucket()).sortWithinPartitions("bucket")
+    """One row per patient, code and day."""
+    return _bucketed(counts.groupBy(*_KEY, "event_date").agg(F.sum("events").alias("events")))
 
 
 class FeatureStore:
     """Stored counts per patient and code, under windows that move as events and deaths arrive.
 
     A late death can move a window back over events that had left it, so daily counts are kept for
-    good. A batch recounts the patients it touches, and writes only the features that differ.
+    good. A batch recounts the patients it touches, and writes only the features that differ. One
+    pass counts both their former and their present window, so the stored features are not read
+    back. A store must therefore keep its ``prediction_days`` and ``observation_days``.
 
-    Daily counts are stored in the order of their patient's hash bucket, and are summed up anew
-    every ``compact_every`` batches. A batch drops all buckets but those of its own patients as it
-    scans, before any shuffle.
+    Events are stored as counts of one, in the order of their patient's hash bucket, and are summed
+    up by day every ``compact_every`` batches. A batch drops all buckets but those of its own
+    patients as it scans, before any shuffle.
     """
 
     def __init__(
@@ -77,11 +82,12 @@ class FeatureStore:
     def apply(self, batch: int, events: DataFrame, mortality: DataFrame) -> None:
         """Take in a batch. Only state from earlier batches is read, so it can be applied again."""
         counted = windows.drop_missing(events).where(F.isnotnull("event_date"))
+        counted = _bucketed(counted.withColumn("events", F.lit(1).cast("bigint")))
         arrived, _ = concurrently(
             events.sparkSession,
             [
                 partial(materialize, windows.timelines(events, mortality)),
-                partial(self._daily.write, batch, _summed(counted.withColumn("events", F.lit(1)))),
+                partial(self._daily.write, batch, counted),
             ],
         )
         buckets = arrived.agg(F.collect_set(_bucket())).first()[0]
@@ -91,13 +97,13 @@ class FeatureStore:
         if len(self._history_parts(batch)[1]) >= self._compact_every:
             self._compacted.write(batch, _summed(self._history(batch)))
 
-        touched = self._patients.changes(batch)
-        old = self._features.read(batch, touched.select("patient_id"), nearby)
-        differing = (
-            self._recount(batch, touched, buckets)
-            .join(old.select(*_KEY, F.struct(*_VALUES).alias("old")), _KEY, "full")
-            .where(~F.struct(*_VALUES).eqNullSafe(F.col("old")))
-            .withColumn("old_count", F.zeroifnull("old.event_count"))
+        index = windows.index_date(self._prediction_days)
+        former = known.select("patient_id", F.struct("label", index).alias("old"))
+        touched = self._patients.changes(batch).join(former, "patient_id", "left")
+        moved = ~F.struct("label", index).eqNullSafe(F.col("old"))
+        touched = touched.withColumns({"moved": moved, "old_index_date": F.col("old.index_date")})
+        differing = self._recount(batch, touched.drop("old"), buckets).where(
+            F.col("moved") | ~F.col("event_count").eqNullSafe(F.col("old_count"))
         )
         self._features.merge(batch, differing, deleted=F.isnull("event_count"))
 
@@ -126,8 +132,13 @@ class FeatureStore:
         return compacted, [number for number in self._daily.batches(batch + 1) if number > covered]
 
     def _history(self, batch: int) -> DataFrame:
+        """The counts of a stored batch and, marked as ``earlier``, of all batches before it."""
         compacted, recent = self._history_parts(batch)
-        return self._daily.read(recent).unionByName(self._compacted.read(compacted))
+        history = self._daily.read([batch]).withColumn("earlier", F.lit(False))
+        for log, batches in (self._daily, recent[:-1]), (self._compacted, compacted):
+            if batches:
+                history = history.unionByName(log.read(batches).withColumn("earlier", F.lit(True)))
+        return history
 
     def _recount(self, batch: int, touched: DataFrame, buckets: list[int]) -> DataFrame:
         history = self._history(batch).where(_among(F.col("bucket"), buckets))
@@ -136,13 +147,17 @@ class FeatureStore:
         busy = self._patients.read(batch, where=F.col("key_rows") >= joins.MIN_HOT_KEY_ROWS)
         idle = busy.select("patient_id", "key_rows").join(touched, "patient_id", "left_anti")
         patients = touched.unionByName(idle, allowMissingColumns=True)
-        anchored = windows.anchor_to_timelines(history, patients, self._prediction_days)
+        carried = ["moved", "old_index_date"]
+        anchored = windows.anchor_to_timelines(history, patients, self._prediction_days, carried)
+
+        counts = windows.in_window(F.col("time_difference"), self._observation_days)
+        old_difference = F.datediff("old_index_date", "event_date")
+        counted = F.col("earlier") & windows.in_window(old_difference, self._observation_days)
         return (
-            windows.observation_window(anchored, self._observation_days)
-            .groupBy(*_KEY)
+            anchored.where(counts | counted)
+            .groupBy(*_KEY, "label", "index_date", "moved")
             .agg(
-                F.max("label").alias("label"),
-                F.max("index_date").alias("index_date"),
-                F.sum("events").alias("event_count"),
+                F.sum(F.when(counts, F.col("events"))).alias("event_count"),
+                F.zeroifnull(F.sum(F.when(counted, F.col("events")))).alias("old_count"),
             )
         )
