@@ -17,7 +17,12 @@ AS_AT_SCALE = {"autoBroadcastJoinThreshold": -1, "adaptive.coalescePartitions.en
 
 
 def local_session(folder: Path, cores: int = 4) -> SparkSession:
-    """A session that keeps all its files in ``folder``. Its time zone is deliberately not UTC."""
+    """A session that keeps all its files in ``folder``. Its time zone is deliberately not UTC.
+
+    A running session is used as it is, since its checkpoints would not follow a new folder.
+    """
+    if running := SparkSession.getActiveSession():
+        return running
     spark = (
         SparkSession.builder.master(f"local[{cores}]")
         .config("spark.ui.enabled", "false")
