@@ -43,3 +43,14 @@ def test_the_size_of_blocks_has_no_effect_on_the_trees(spark, blocks, tmp_path,
     monkeypatch.setattr(forest, "ROWS_PER_BLOCK", 400)
     monkeypatch.setattr(forest, "DRAWS_AT_ONCE", 50)
     assert levels("small") == large
+
+
+def test_the_size_of_working_arrays_has_no_effect(spark, blocks, tmp_path, monkeypatch):
+    def levels(name: str) -> list:
+        forest.grow_forest(blocks, str(tmp_path / name), [3, 2], WIDTH, 3, 1, 0.1, 7)
+        return sorted(spark.read.parquet(str(tmp_path / name)).collect())
+
+    large = levels("large")
+    monkeypatch.setattr(forest, "PLACES_AT_ONCE", 1)
+    monkeypatch.setattr(forest, "PLACES_PER_SLAB", 1)
+    assert levels("small") == large
